@@ -329,3 +329,70 @@ def category_hierarchy(spark, root):
 def category_subtree_revenue(spark, root):
     return categories.category_subtree_revenue(
         spark, *_x(spark, root, "category_edges", "order_items", "products"))
+
+
+# Loading, keys and publishing ------------------------------------------------
+# Jobs that write create their own database under the session's warehouse
+# folder (see ``warehouse.fresh_database``) and return what they wrote.
+
+def _catalog_extracts(spark, root):
+    from marketlens.schema import CATALOG_TABLES
+    return {n: read_extract(spark, root, n) for n in CATALOG_TABLES + ("discount_requests",)}
+
+
+def assign_geolocation_ids(spark, root):
+    from marketlens.operators.keys import assign_geolocation_ids as assign
+    return assign(*_x(spark, root, "geolocation"))
+
+
+def load_order_item_feed(spark, root):
+    from marketlens.plans.loading import load_order_item_feed as parse
+    return parse(*_x(spark, root, "order_item_feed"))
+
+
+def load_typed_extracts(spark, root):
+    from marketlens.plans.loading import load_typed_extracts as load
+    from marketlens.plans.warehouse import fresh_database
+    return load(spark, _catalog_extracts(spark, root), fresh_database(spark, "load"))
+
+
+def append_feed_batches(spark, root):
+    """Stage the order-line extract as the line table, then apply the landed feed files."""
+    from marketlens.plans.loading import append_feed_batches as append
+    from marketlens.plans.warehouse import fresh_database, save_table
+    db = fresh_database(spark, "feed")
+    save_table(read_extract(spark, root, "order_items"), db, "order_items")
+    return append(spark, read_extract(spark, root, "order_item_feed"), db)
+
+
+def audit_data_quality(spark, root):
+    from marketlens.plans.pipelines import audit_data_quality as audit
+    from marketlens.plans.warehouse import fresh_database
+    return audit(spark, _catalog_extracts(spark, root), fresh_database(spark, "audit"))
+
+
+def clean_marketplace(spark, root):
+    from marketlens.plans.pipelines import clean_marketplace as clean
+    from marketlens.plans.warehouse import fresh_database
+    return clean(spark, _catalog_extracts(spark, root), fresh_database(spark, "clean"))
+
+
+def publish_consolidated_geolocation(spark, root):
+    """Stage the geolocation extract as the current table, then swap in its consolidation."""
+    from marketlens.plans.pipelines import publish_consolidated_geolocation as publish
+    from marketlens.plans.warehouse import fresh_database, save_table
+    db = fresh_database(spark, "geo")
+    save_table(read_extract(spark, root, "geolocation"), db, "geolocation")
+    return publish(spark, db)
+
+
+def cluster_order_tables(spark, root):
+    from marketlens.plans.pipelines import cluster_order_tables as cluster
+    from marketlens.plans.warehouse import fresh_database
+    return cluster(spark, _catalog_extracts(spark, root), fresh_database(spark, "cluster"))
+
+
+def publish_analytics_reports(spark, root):
+    from marketlens.plans.pipelines import publish_analytics_reports as publish
+    from marketlens.plans.warehouse import fresh_database
+    return publish(spark, _catalog_extracts(spark, root), fresh_database(spark, "reports"))

@@ -9,14 +9,17 @@ import os
 
 import duckdb
 
-from marketlens.operators import categories, cleaning, customers, products, quality, sales
+from marketlens.operators import categories, cleaning, customers, keys, products, quality, sales
+from marketlens.plans import loading, pipelines
+from marketlens.sources import feed
 
 EXTRACTS = (
     "customers", "customer_orders", "order_items", "order_payments", "order_reviews",
     "products", "sellers", "geolocation", "category_edges", "discount_requests",
     "order_item_feed",
 )
-_MODULES = (quality, cleaning, sales, customers, products, categories)
+_MODULES = (quality, cleaning, sales, customers, products, categories, keys, loading,
+            pipelines, feed)
 
 
 def data_root() -> str:
