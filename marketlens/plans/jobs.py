@@ -396,3 +396,38 @@ def publish_analytics_reports(spark, root):
     from marketlens.plans.pipelines import publish_analytics_reports as publish
     from marketlens.plans.warehouse import fresh_database
     return publish(spark, _catalog_extracts(spark, root), fresh_database(spark, "reports"))
+
+
+# Streaming -------------------------------------------------------------------
+# The extract folder stands in for the landing folder: the feed extract is the
+# file that has landed.  Each job runs its streams until they have consumed
+# it, then reads the result from the streams' logs.
+
+def _run_feed(spark, root, which):
+    from marketlens.streaming import feed as fs
+    out = fs.new_stream_folder(spark, "feed")
+    raw = fs.feed_stream(spark, root, file_glob="order_item_feed.parquet")
+    fs.await_all(fs.run_feed_streams(raw, out, which=which))
+    return out
+
+
+def stream_order_item_feed(spark, root):
+    from marketlens.plans.warehouse import fresh_database
+    from marketlens.streaming import feed as fs
+    out = _run_feed(spark, root, ("parsed", "quarantine"))
+    return fs.publish_lines(spark, out, fresh_database(spark, "lines"))
+
+
+def streaming_seller_totals(spark, root):
+    from marketlens.streaming import feed as fs
+    return fs.seller_totals(spark, _run_feed(spark, root, ("seller_deltas",)))
+
+
+def streaming_feed_hourly_revenue(spark, root):
+    from marketlens.streaming import feed as fs
+    return fs.hourly_revenue(spark, _run_feed(spark, root, ("copy_deltas",)))
+
+
+def streaming_feed_file_stats(spark, root):
+    from marketlens.streaming import feed as fs
+    return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copy_deltas")))

@@ -49,13 +49,14 @@ def _parse_money(c: Column) -> Column:
     return F.when(c.rlike(_MONEY), c.cast(MONEY))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def parse_feed(feed: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed order-line columns plus ``reject_reason`` for every feed row.
 
     ``reject_reason`` names the first field, in column order, that is not of
     its form; order_id and order_item_id also fail when empty.  Typed
     columns hold NULL where the field is empty or fails.  ``feed_offset``,
-    ``received_at`` and ``file_name`` are copied.
+    ``received_at`` and ``file_name`` are copied.  With ``keep_text`` the raw
+    fields follow as ``text_<field>``.
     """
     raw = {f: F.col(f) for f in LINE_FIELDS}
 
@@ -91,6 +92,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         price.alias("price"),
         freight.alias("freight_value"),
         reason.cast("string").alias("reject_reason"),
+        *([F.col(f).alias(f"text_{f}") for f in LINE_FIELDS] if keep_text else []),
     )
 
 

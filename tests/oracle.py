@@ -12,6 +12,7 @@ import duckdb
 from marketlens.operators import categories, cleaning, customers, keys, products, quality, sales
 from marketlens.plans import loading, pipelines
 from marketlens.sources import feed
+from marketlens.streaming import feed as feed_stream
 
 EXTRACTS = (
     "customers", "customer_orders", "order_items", "order_payments", "order_reviews",
@@ -19,7 +20,7 @@ EXTRACTS = (
     "order_item_feed",
 )
 _MODULES = (quality, cleaning, sales, customers, products, categories, keys, loading,
-            pipelines, feed)
+            pipelines, feed, feed_stream)
 
 
 def data_root() -> str:
