@@ -431,3 +431,26 @@ def streaming_feed_hourly_revenue(spark, root):
 def streaming_feed_file_stats(spark, root):
     from marketlens.streaming import feed as fs
     return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copy_deltas")))
+
+
+# Approximate aggregates and the category model --------------------------------
+
+def approx_distinct_persons_per_month(spark, root):
+    from marketlens.operators import approx
+    return approx.approx_distinct_persons_per_month(*_x(spark, root, "customer_orders", "customers"))
+
+
+def approx_seller_distinct_buyers(spark, root):
+    from marketlens.operators import approx
+    return approx.approx_seller_distinct_buyers(
+        *_x(spark, root, "customer_orders", "order_items", "customers"))
+
+
+def approx_delivery_days_percentiles(spark, root):
+    from marketlens.operators import approx
+    return approx.approx_delivery_days_percentiles(*_x(spark, root, "customer_orders", "customers"))
+
+
+def impute_missing_categories(spark, root):
+    from marketlens.operators.imputation import impute_missing_categories as impute
+    return impute(*_x(spark, root, "products"))
