@@ -454,3 +454,8 @@ def approx_delivery_days_percentiles(spark, root):
 def impute_missing_categories(spark, root):
     from marketlens.operators.imputation import impute_missing_categories as impute
     return impute(*_x(spark, root, "products"))
+
+
+def streaming_feed_late_lines(spark, root):
+    from marketlens.streaming import feed as fs
+    return fs.late_lines(spark, _run_feed(spark, root, ("copy_deltas",)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.keys import assign_geolocation_ids
@@ -216,3 +216,40 @@ def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
             .alias("reason"),
         )
     )
+
+
+def append_batch(spark: SparkSession, database: str, table: str, rows: DataFrame,
+                 parents: dict[str, DataFrame] | None = None, commit: bool = True) -> DataFrame:
+    """Append ``rows`` to ``database.table`` only if the batch keeps the table's keys valid.
+
+    The batch is checked against the table's declared primary key (NULL or
+    repeated keys, within the batch or against the table) and, for each
+    declared reference whose parent is given in ``parents``, against that
+    parent.  Nothing is written when a check fails or ``commit`` is false.
+    Returns one row: ``rows, key_violations, orphans, committed``.
+    """
+    from marketlens.schema import FOREIGN_KEYS
+    target = spark.table(table_name(database, table))
+    batch = cut_lineage(rows.select(*target.columns))
+    keys = list(PRIMARY_KEYS.get(table, ()))
+    violations = batch.limit(0).select(F.lit(1).alias("x"))
+    if keys:
+        combined = target.select(*keys).unionByName(batch.select(*keys))
+        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        violations = combined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) \
+            .where((F.col("n") > 1) | any_null).select(F.lit(1).alias("x"))
+    orphan_parts = [batch.limit(0).select(F.lit(1).alias("x"))]
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        if child == table and parents and parent in parents:
+            orphan_parts.append(
+                batch.where(F.col(col).isNotNull())
+                .join(parents[parent].select(F.col(pcol).alias(col)), col, "left_anti")
+                .select(F.lit(1).alias("x")))
+    orphans = reduce(DataFrame.unionByName, orphan_parts)
+    n_rows, n_bad, n_orphans = batch.count(), violations.count(), orphans.count()
+    ok = commit and n_bad == 0 and n_orphans == 0
+    if ok:
+        batch.write.mode("append").insertInto(table_name(database, table))
+    return spark.createDataFrame(
+        [(n_rows, n_bad, n_orphans, ok)],
+        "rows bigint, key_violations bigint, orphans bigint, committed boolean")

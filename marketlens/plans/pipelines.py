@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, customers, products, quality, sales
 from marketlens.operators import categories
-from marketlens.plans.warehouse import cut_lineage, save_table, table_name
+from marketlens.plans.warehouse import cut_lineage, replace_table, save_table, table_name
 
 
 def _count(df: DataFrame, label: str) -> DataFrame:
@@ -126,15 +126,11 @@ def publish_consolidated_geolocation(spark: SparkSession, database: str,
     renamed into place.  A failure before the swap leaves the current table
     as it was.
     """
-    current = table_name(database, table)
-    staging = f"{table}__staging"
-    save_table(cleaning.clean_consolidate_geolocation(
-        spark.table(current).select(*[c for c in spark.table(current).columns
-                                      if c != "geolocation_id"])), database, staging)
-    backup = table_name(database, f"{table}_{backup_suffix}")
-    spark.sql(f"ALTER TABLE {current} RENAME TO {backup}")
-    spark.sql(f"ALTER TABLE {table_name(database, staging)} RENAME TO {current}")
-    return spark.table(current)
+    current = spark.table(table_name(database, table))
+    consolidated = cleaning.clean_consolidate_geolocation(
+        current.select(*[c for c in current.columns if c != "geolocation_id"]))
+    name = replace_table(spark, consolidated, database, table, f"{table}_{backup_suffix}")
+    return spark.table(name)
 
 
 CLUSTERED_COPIES = (

@@ -56,3 +56,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         spark.sparkContext.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
+
+
+def create_catalog_tables(spark: SparkSession, database: str) -> list[str]:
+    """Create the eight declared tables, empty, with column descriptions; return their names.
+
+    Existing tables are left as they are, so the call is safe to repeat.
+    """
+    from marketlens.schema import CATALOG_TABLES, EXTRACT_SCHEMAS, GEOLOCATION
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for t in CATALOG_TABLES:
+        schema = GEOLOCATION if t == "geolocation" else EXTRACT_SCHEMAS[t]
+        name = table_name(database, t)
+        if not spark.catalog.tableExists(f"{database}.{t}"):
+            spark.catalog.createTable(f"{database}.{t}", source="parquet", schema=schema)
+        names.append(name)
+    return names
+
+
+def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
+                  backup: str) -> str:
+    """Swap ``df`` in as ``database.table``, keeping the current table as ``backup``.
+
+    The new rows are written under a staging name first; only a complete
+    write is renamed into place, so a failure leaves the current table as it
+    was.  The two renames are catalog operations, done one after the other.
+    """
+    staging = f"{table}__staging"
+    save_table(df, database, staging)
+    current = table_name(database, table)
+    spark.sql(f"ALTER TABLE {current} RENAME TO {table_name(database, backup)}")
+    spark.sql(f"ALTER TABLE {table_name(database, staging)} RENAME TO {current}")
+    return current

@@ -321,6 +321,12 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(*) FILTER (WHERE late) AS late_lines
 FROM shop_w GROUP BY window_start""")
 
+STREAMING_FEED_LATE_LINES_SQL = _over_parsed("""
+SELECT feed_offset, file_name, date_trunc('hour', shipping_limit_date) AS window_start
+FROM shop_rows WHERE copy_rank = 1 AND reject_reason IS NULL
+  AND shipping_limit_date IS NOT NULL
+  AND received_at > date_trunc('hour', shipping_limit_date) + INTERVAL 49 HOUR""")
+
 STREAMING_FEED_FILE_STATS_SQL = _over_parsed("""
 SELECT file_name, count(*) AS rows, count(*) FILTER (WHERE reject_reason IS NULL) AS valid_rows,
        count(*) FILTER (WHERE reject_reason IS NOT NULL) AS invalid_rows,
