@@ -24,6 +24,7 @@ PERCENTILE_ACCURACY = 10_000
 def _orders_with_person(orders: DataFrame, customers: DataFrame, columns: list[str]) -> DataFrame:
     o = distinct_rows(orders, "customer_orders", ["customer_id", *columns])
     c = distinct_rows(customers, "customers", ["customer_unique_id"])
+    # Orders and customers are keyed, so the join keeps one row per distinct order.
     return o.join(c, "customer_id").where(F.col("customer_unique_id").isNotNull())
 
 

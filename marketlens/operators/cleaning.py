@@ -32,18 +32,26 @@ def person_ids(customers: DataFrame) -> DataFrame:
     ).select(records["customer_id"], first["person_id"])
 
 
+def rekey_to_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``orders`` (any columns with customer_id) with customer_id replaced by the person id.
+
+    Rows are neither added nor removed; a NULL or unknown customer_id is kept.
+    """
+    cols = orders.columns
+    return (
+        orders.join(person_ids(customers), "customer_id", "left")
+        .withColumn("customer_id", F.coalesce(F.col("person_id"), F.col("customer_id")))
+        .select(*cols)
+    )
+
+
 def orders_by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders with customer_id replaced by the person id of that record.
 
     Orders with a NULL or unknown customer_id keep it unchanged.
     """
-    ids = person_ids(customers)
-    return (
-        distinct_rows(orders, "customer_orders")
-        .join(ids, "customer_id", "left")
-        .withColumn("customer_id", F.coalesce(F.col("person_id"), F.col("customer_id")))
+    return rekey_to_persons(distinct_rows(orders, "customer_orders"), customers) \
         .select(*ORDER_COLUMNS)
-    )
 
 
 ORDERS_BY_PERSON_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import days_between, month_text
 from marketlens.functions.text import clean_state
-from marketlens.operators.cleaning import orders_by_person
+from marketlens.operators.cleaning import orders_by_person, rekey_to_persons
 from marketlens.operators.quality import CUSTOMER_COLUMNS
 from marketlens.operators.sales import paid_orders
 from marketlens.schema import MONEY_TOTAL
@@ -123,15 +123,16 @@ def _category_buyers(orders: DataFrame, items: DataFrame, products: DataFrame,
     """
     cats = products.where(F.col("product_category_name").isin(a, b)) \
         .select("product_id", "product_category_name")
+    # Only which customers bought which category matters, so repeated lines
+    # and orders need no de-duplication: the flags below are maxima.
     order_cats = (
-        distinct_rows(items, "order_items", ["product_id"])
+        items.select("order_id", "product_id")
         .join(cats, "product_id")
         .select("order_id", "product_category_name")
         .distinct()
     )
-    o = distinct_rows(orders, "customer_orders", ["customer_id"])
     return (
-        order_cats.join(o, "order_id")
+        order_cats.join(orders.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id")
         .agg(F.max((F.col("product_category_name") == a).cast("int")).alias("has_a"),
              F.max((F.col("product_category_name") == b).cast("int")).alias("has_b"))
@@ -149,16 +150,13 @@ def bought_a_never_b(orders: DataFrame, items: DataFrame, products: DataFrame,
     scalar summaries of the ``b`` side.
     """
     flags = _category_buyers(orders, items, products, a, b)
-    b_side = flags.where(F.col("has_b") == 1)
-    b_summary = b_side.agg(
-        F.count(F.lit(1)).alias("n_b"),
-        F.count(F.when(F.col("customer_id").isNull(), F.lit(1))).alias("null_b"),
-    )
-    n_b = b_summary.select("n_b").scalar()
-    null_b = b_summary.select("null_b").scalar()
+    b_summary = flags.where(F.col("has_b") == 1).agg(F.struct(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("customer_id").isNull(), F.lit(1))).alias("nulls"),
+    ).alias("s")).scalar()
     return flags.where(
-        (F.col("has_a") == 1) & (F.col("has_b") == 0) & (null_b == 0)
-        & (F.col("customer_id").isNotNull() | (n_b == 0))
+        (F.col("has_a") == 1) & (F.col("has_b") == 0) & (b_summary["nulls"] == 0)
+        & (F.col("customer_id").isNotNull() | (b_summary["n"] == 0))
     ).select("customer_id")
 
 
@@ -182,7 +180,8 @@ def person_bought_a_never_b(orders: DataFrame, items: DataFrame, products: DataF
                             customers: DataFrame, a: str = "electronics",
                             b: str = "books") -> DataFrame:
     """Persons who bought category ``a`` and never ``b``; orders without a customer ignored."""
-    flags = _category_buyers(orders_by_person(orders, customers), items, products, a, b)
+    flags = _category_buyers(rekey_to_persons(orders.select("order_id", "customer_id"), customers),
+                             items, products, a, b)
     return flags.where(
         F.col("customer_id").isNotNull() & (F.col("has_a") == 1) & (F.col("has_b") == 0)
     ).select("customer_id")
@@ -241,9 +240,10 @@ def active_months(orders: DataFrame, min_months: int = 3) -> DataFrame:
     A NULL purchase time is a month of its own, so months are counted as
     distinct rows rather than with ``count_distinct``, which skips NULL.
     """
+    # Copies of an order share its month, so the (customer, month) pairs need
+    # no order de-duplication.
     return (
-        distinct_rows(orders, "customer_orders", ["customer_id", "order_purchase_timestamp"])
-        .select("customer_id", month_text(F.col("order_purchase_timestamp")).alias("ym"))
+        orders.select("customer_id", month_text(F.col("order_purchase_timestamp")).alias("ym"))
         .distinct()
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("months"))
@@ -267,8 +267,7 @@ def consecutive_month_streaks(orders: DataFrame, min_months: int = 3) -> DataFra
     rank is constant (gaps and islands), so each run is one group.
     """
     months = (
-        distinct_rows(orders, "customer_orders", ["customer_id", "order_purchase_timestamp"])
-        .where(F.col("order_purchase_timestamp").isNotNull())
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
         .select("customer_id",
                 (F.year("order_purchase_timestamp") * 12
                  + F.month("order_purchase_timestamp")).alias("m"))
@@ -461,7 +460,7 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     to persons; orders without customer or purchase time are ignored.
     """
     person_months = (
-        orders_by_person(orders, customers)
+        rekey_to_persons(orders.select("customer_id", "order_purchase_timestamp"), customers)
         .where(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
         .select("customer_id",
                 (F.year("order_purchase_timestamp") * 12

@@ -321,7 +321,7 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame,
     its order's lines.  Reviews without a score are ignored.
     """
     order_cats = (
-        distinct_rows(items, "order_items", ["product_id"])
+        items.select("order_id", "product_id")
         .join(products.select("product_id", "product_category_name"), "product_id")
         .select("order_id", "product_category_name")
         .distinct()

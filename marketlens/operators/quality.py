@@ -238,8 +238,8 @@ def dq_payment_mismatch_joined(orders: DataFrame, items: DataFrame, payments: Da
     n times.  The totals are computed from per-order sums and counts, so the
     n * m pairs are never materialised.
     """
-    lines, pays = _order_sides(orders, items, payments, null_freight_as_zero)
-    joined = lines.join(pays, "order_id")
+    known, lines, pays = order_sides(orders, items, payments, null_freight_as_zero)
+    joined = lines.join(pays, "order_id").join(known, "order_id", "left_semi")
     return joined.select(
         "order_id",
         (F.col("line_sum") * F.col("m")).cast(MONEY_TOTAL).alias("item_total"),
@@ -250,14 +250,17 @@ def dq_payment_mismatch_joined(orders: DataFrame, items: DataFrame, payments: Da
     )
 
 
-def _order_sides(orders: DataFrame, items: DataFrame, payments: DataFrame,
-                 null_freight_as_zero: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Per-order line and payment sums and counts, for orders on file.
+def order_sides(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                 null_freight_as_zero: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order keys on file, per-order line sums and per-order payment sums.
 
     Lines: ``order_id, line_sum`` (price plus freight), ``price_sum``, ``n``.
-    Payments: ``order_id, pay_sum`` (NULL values skipped), ``m``.
+    Payments: ``order_id, pay_sum`` (NULL values skipped), ``m``.  The sums
+    are partial aggregates, so only one row per order and task reaches the
+    shuffle; all three come out hash-partitioned by order_id and join
+    without a further exchange.
     """
-    known = distinct_rows(orders, "customer_orders", []).select("order_id")
+    known = distinct_rows(orders, "customer_orders", [])
     freight = F.coalesce(F.col("freight_value"), F.lit(0)) if null_freight_as_zero \
         else F.col("freight_value")
     lines = (
@@ -266,15 +269,13 @@ def _order_sides(orders: DataFrame, items: DataFrame, payments: DataFrame,
         .agg(F.sum(F.col("price") + freight).alias("line_sum"),
              F.sum("price").alias("price_sum"),
              F.count(F.lit(1)).alias("n"))
-        .join(known, "order_id", "left_semi")
     )
     pays = (
         distinct_rows(payments, "order_payments", ["payment_value"])
         .groupBy("order_id")
         .agg(F.sum("payment_value").alias("pay_sum"), F.count(F.lit(1)).alias("m"))
-        .join(known, "order_id", "left_semi")
     )
-    return lines, pays
+    return known, lines, pays
 
 
 DQ_PAYMENT_MISMATCH_JOINED_SQL = """
@@ -386,9 +387,9 @@ def identity_conflicts(customers: DataFrame,
                        attrs: tuple[str, ...] = ("customer_zip_code_prefix", "customer_city",
                                                  "customer_state")) -> DataFrame:
     """Persons whose records disagree on place: ``customer_unique_id, variants``."""
+    # Copies of a record share its place, so the tuples need no record de-duplication.
     return (
-        distinct_rows(customers, "customers", ["customer_unique_id", *attrs])
-        .select("customer_unique_id", *attrs)
+        customers.select("customer_unique_id", *attrs)
         .distinct()
         .groupBy("customer_unique_id")
         .agg(F.count(F.lit(1)).alias("variants"))

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_text, week_monday, week_sunday
-from marketlens.operators.quality import _order_sides
+from marketlens.operators.quality import order_sides
 from marketlens.schema import MONEY_TOTAL
 from marketlens.sources.extracts import distinct_rows
 
 
-def paid_orders(orders: DataFrame, payments: DataFrame, columns: list[str]) -> DataFrame:
+def paid_orders(orders: DataFrame, payments: DataFrame, columns: list[str],
+                payment_columns: tuple[str, ...] = ("payment_value",)) -> DataFrame:
     """Distinct payments joined to their distinct order, with order ``columns`` attached."""
     o = distinct_rows(orders, "customer_orders", columns)
-    p = distinct_rows(payments, "order_payments",
-                      ["payment_type", "payment_installments", "payment_value"])
+    p = distinct_rows(payments, "order_payments", list(payment_columns))
     return p.join(o, "order_id")
 
 
@@ -283,8 +283,8 @@ def order_totals_joined(orders: DataFrame, items: DataFrame, payments: DataFrame
     With n lines and m payments each price counts m times and each payment n
     times; the totals are formed from per-order sums, never from the pairs.
     """
-    lines, pays = _order_sides(orders, items, payments)
-    return lines.join(pays, "order_id").select(
+    known, lines, pays = order_sides(orders, items, payments)
+    return lines.join(pays, "order_id").join(known, "order_id", "left_semi").select(
         "order_id",
         (F.col("price_sum") * F.col("m")).cast(MONEY_TOTAL).alias("price_total"),
         (F.col("pay_sum") * F.col("n")).cast(MONEY_TOTAL).alias("payment_total"),
@@ -304,8 +304,7 @@ GROUP BY o.order_id
 def order_balances(orders: DataFrame, items: DataFrame, payments: DataFrame,
                    null_freight_as_zero: bool = True) -> DataFrame:
     """Every distinct order with ``item_total`` (lines plus freight) and ``paid``."""
-    lines, pays = _order_sides(orders, items, payments, null_freight_as_zero)
-    known = distinct_rows(orders, "customer_orders", []).select("order_id")
+    known, lines, pays = order_sides(orders, items, payments, null_freight_as_zero)
     return (
         known.join(lines, "order_id", "left")
         .join(pays, "order_id", "left")
@@ -389,7 +388,8 @@ LEFT JOIN shop_l l ON l.order_id = o.order_id LEFT JOIN shop_p p ON p.order_id =
 def payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments per purchase month and type: count, value and mean instalments."""
     return (
-        paid_orders(orders, payments, ["order_purchase_timestamp"])
+        paid_orders(orders, payments, ["order_purchase_timestamp"],
+                    ("payment_type", "payment_installments", "payment_value"))
         .groupBy(month_text(F.col("order_purchase_timestamp")).alias("month"), "payment_type")
         .agg(F.count(F.lit(1)).alias("payments"),
              F.sum("payment_value").cast(MONEY_TOTAL).alias("value"),

@@ -414,23 +414,23 @@ def _run_feed(spark, root, which):
 def stream_order_item_feed(spark, root):
     from marketlens.plans.warehouse import fresh_database
     from marketlens.streaming import feed as fs
-    out = _run_feed(spark, root, ("parsed", "quarantine"))
+    out = _run_feed(spark, root, ("quarantine", "lines"))
     return fs.publish_lines(spark, out, fresh_database(spark, "lines"))
 
 
 def streaming_seller_totals(spark, root):
     from marketlens.streaming import feed as fs
-    return fs.seller_totals(spark, _run_feed(spark, root, ("seller_deltas",)))
+    return fs.seller_totals(spark, _run_feed(spark, root, ("lines",)))
 
 
 def streaming_feed_hourly_revenue(spark, root):
     from marketlens.streaming import feed as fs
-    return fs.hourly_revenue(spark, _run_feed(spark, root, ("copy_deltas",)))
+    return fs.hourly_revenue(spark, _run_feed(spark, root, ("copies",)))
 
 
 def streaming_feed_file_stats(spark, root):
     from marketlens.streaming import feed as fs
-    return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copy_deltas")))
+    return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copies")))
 
 
 # Approximate aggregates and the category model --------------------------------
@@ -458,4 +458,4 @@ def impute_missing_categories(spark, root):
 
 def streaming_feed_late_lines(spark, root):
     from marketlens.streaming import feed as fs
-    return fs.late_lines(spark, _run_feed(spark, root, ("copy_deltas",)))
+    return fs.late_lines(spark, _run_feed(spark, root, ("copies",)))

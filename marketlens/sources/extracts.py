@@ -55,17 +55,21 @@ def distinct_rows(df: DataFrame, table: str | None = None,
 
     For keyed extracts the key is kept next to ``columns``: copies agree on
     the key, so de-duplicating the projection equals de-duplicating whole
-    rows while reading only the needed columns.  Extracts that never repeat a
-    row are only projected.  Any other table is de-duplicated whole before
-    the projection, which may then hold repeats.  ``distinct`` aggregates
-    partially before its exchange, so even a huge group of copies collapses
-    on the map side.
+    rows while reading only the needed columns.  A single-column key is
+    de-duplicated on the key alone, which hash-partitions the result by the
+    column the next join uses (orders by order_id, customers by
+    customer_id).  Either way the aggregate combines partially before its
+    exchange, so even a huge group of copies collapses on the map side.
+    Extracts that never repeat a row are only projected; any other table is
+    de-duplicated whole before the projection, which may then hold repeats.
     """
     cols = list(columns) if columns is not None else None
     if table in COPY_KEYS:
         key = list(COPY_KEYS[table])
         if cols is not None:
             df = df.select(*(key + [c for c in cols if c not in key]))
+        if len(key) == 1:
+            return df.dropDuplicates(key)
         return df.distinct()
     if table in ROWS_ONCE:
         return df.select(*cols) if cols is not None else df

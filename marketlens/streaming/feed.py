@@ -1,44 +1,38 @@
 """Streaming ingestion of the order-line feed.
 
-Landed feed files are read as a stream.  Every output is written by one of
-Spark's exactly-once file sinks (a checkpoint records the files read, and
-the sink's metadata log the files committed), so a stopped stream restarts
-where it left off with no row lost or doubled.  Three streaming queries run
-over the same source:
-
-* ``ingest``: every parsed row, with ``reject_reason``, to ``parsed/``;
-  invalid rows also to ``quarantine/``.
-* ``line versions``: a state per line key holding the current (highest
-  feed_offset) valid row.  When a later row replaces it, the operator emits
-  a retraction of the old row and the new row as signed per-seller deltas.
-* ``copies``: a state per distinct text of the seven line fields holding the
-  lowest-offset copy.  It emits signed deltas per hourly event window
-  (counted or late) and +1 re-deliveries per file.  A lower offset arriving
-  after a higher one retracts the earlier contribution, so the results do
-  not depend on arrival order.
-
-The reports are sums over these append-only logs, read back with the
-sinks' metadata so only committed files count.
+Landed feed files are read as a stream, and every result survives a stop
+and restart with no row lost or doubled:
+
+* ``parsed`` and ``quarantine``: every parsed row (with ``reject_reason``)
+  and the invalid rows alone, written by Spark's exactly-once file sink (the
+  checkpoint records the files read, the sink's log the files committed).
+* ``lines``: a streaming aggregation keeping, per (order_id, order_item_id),
+  the valid row with the highest feed_offset.  A later row replaces the
+  earlier one in the state store, so it stops counting for its former
+  seller.
+* ``copies``: a streaming aggregation keeping, per distinct text of the
+  seven line fields, the copy with the lowest feed_offset; the others are
+  re-deliveries.
+
+The two aggregations run in update mode: each micro-batch appends only the
+groups it changed.  Their values only ever move one way (the highest offset
+grows, the lowest shrinks), so readers take the maximum or minimum per group
+over everything appended, and a micro-batch replayed after a failure adds
+nothing new.  Results therefore do not depend on batch boundaries or on the
+order in which files land.  State lives in Spark's state store, in the JVM.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import decimal
-import sys
 import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    LongType, StringType, StructField, StructType, TimestampNTZType,
-)
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from marketlens.schema import MONEY, MONEY_TOTAL
+from marketlens.schema import MONEY_TOTAL
 from marketlens.sources.feed import LINE_FIELDS, parse_feed
 
 FEED_SCHEMA = StructType(
@@ -47,12 +41,10 @@ FEED_SCHEMA = StructType(
     + [StructField(f, StringType()) for f in LINE_FIELDS]
 )
 
-# The per-key state functions below run in Python workers; ship them with the
-# task by value so executors need no copy of this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Lines count for their event hour when they arrive at most this long after the hour ends.
 ALLOWED_LATENESS = dt.timedelta(hours=48)
+TEXT_FIELDS = [f"text_{f}" for f in LINE_FIELDS]
+LINE_VALUES = ["product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -64,145 +56,64 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
     return reader.parquet(folder)
 
 
-def _sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> StreamingQuery:
+def _file_sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> StreamingQuery:
     writer = (df.writeStream.format("parquet")
               .option("path", f"{out}/{name}")
               .option("checkpointLocation", f"{out}/_checkpoints/{name}")
               .queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
-
-
-# State per line key ---------------------------------------------------------
-
-_SELLER_DELTA = StructType([
-    StructField("seller_id", StringType()), StructField("d_lines", LongType()),
-    StructField("d_revenue", MONEY),
-])
-_LINE_STATE = StructType([
-    StructField("feed_offset", LongType()), StructField("seller_id", StringType()),
-    StructField("price", MONEY),
-])
-
-
-def _line_versions(key, batches, state):
-    """Keep the highest-offset row of one line key; emit seller deltas when it changes."""
-    cur = state.get if state.exists else None
-    out = []
-    for pdf in batches:
-        for row in pdf.sort_values("feed_offset").itertuples(index=False):
-            if cur is not None and row.feed_offset <= cur[0]:
-                continue
-            if cur is not None:
-                out.append((cur[1], -1, -cur[2] if cur[2] is not None else None))
-            price = row.price if isinstance(row.price, decimal.Decimal) else None
-            seller = row.seller_id if isinstance(row.seller_id, str) else None
-            out.append((seller, 1, price))
-            cur = (int(row.feed_offset), seller, price)
-    if cur is not None:
-        state.update(cur)
-    if out:
-        yield pd.DataFrame(out, columns=["seller_id", "d_lines", "d_revenue"])
-
-
-def seller_deltas(parsed: DataFrame) -> DataFrame:
-    """Signed per-seller line and revenue changes as valid rows replace each other."""
-    valid = parsed.where(F.col("reject_reason").isNull()).select(
-        "order_id", "order_item_id", "feed_offset", "seller_id", "price")
-    return valid.groupBy("order_id", "order_item_id").applyInPandasWithState(
-        _line_versions, _SELLER_DELTA, _LINE_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-# State per copy -------------------------------------------------------------
-
-_COPY_DELTA = StructType([
-    StructField("kind", StringType()), StructField("file_name", StringType()),
-    StructField("window_start", TimestampNTZType()), StructField("feed_offset", LongType()),
-    StructField("d_lines", LongType()), StructField("d_revenue", MONEY),
-    StructField("d_late", LongType()), StructField("d_redelivered", LongType()),
-])
-_COPY_STATE = StructType([
-    StructField("feed_offset", LongType()), StructField("file_name", StringType()),
-    StructField("received_at", TimestampNTZType()),
-])
-
-
-def _present(v) -> bool:
-    return v is not None and not (isinstance(v, float) and v != v) and v is not pd.NaT
-
-
-def _window_entries(row, sign: int) -> list[tuple]:
-    """The window contribution of the first copy of a valid row, with ``sign``."""
-    if _present(row["reject_reason"]) or not _present(row["shipping_limit_date"]):
-        return []
-    start = pd.Timestamp(row["shipping_limit_date"]).floor("h").to_pydatetime()
-    late = pd.Timestamp(row["received_at"]).to_pydatetime() > start + dt.timedelta(hours=1) \
-        + ALLOWED_LATENESS
-    price = row["price"] if isinstance(row["price"], decimal.Decimal) else None
-    if late:
-        return [("window", None, start, None, 0, decimal.Decimal("0.00"), sign, 0),
-                ("late_line", row["file_name"], start, int(row["feed_offset"]), 0, None, sign, 0)]
-    rev = None if price is None else (price if sign > 0 else -price)
-    return [("window", None, start, None, sign, rev, 0, 0)]
-
-
-def _copies(key, batches, state):
-    """Track the lowest-offset copy of one seven-field text; emit window and file deltas."""
-    first = None
-    if state.exists:
-        off, fname, rec = state.get
-        first = {"feed_offset": off, "file_name": fname, "received_at": rec}
-    out = []
-    for pdf in batches:
-        for row in pdf.sort_values("feed_offset").to_dict("records"):
-            if first is None:
-                first = row
-                out += _window_entries(row, 1)
-            elif row["feed_offset"] > first["feed_offset"]:
-                out.append(("file", row["file_name"], None, None, 0, None, 0, 1))
-            elif row["feed_offset"] < first["feed_offset"]:
-                previous = dict(row, feed_offset=first["feed_offset"],
-                                file_name=first["file_name"], received_at=first["received_at"])
-                out += _window_entries(previous, -1)
-                out.append(("file", first["file_name"], None, None, 0, None, 0, 1))
-                out += _window_entries(row, 1)
-                first = row
-    if first is not None:
-        state.update((int(first["feed_offset"]), first["file_name"],
-                      pd.Timestamp(first["received_at"]).to_pydatetime()))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _COPY_DELTA.fields])
-
-
-def copy_deltas(raw: DataFrame) -> DataFrame:
-    """Window and re-delivery deltas, keyed by the raw text of the seven line fields."""
-    text = [f"text_{f}" for f in LINE_FIELDS]
-    rows = parse_feed(raw, keep_text=True).select(
-        "feed_offset", "received_at", "file_name", "shipping_limit_date", "price",
-        "reject_reason", *text)
-    return rows.groupBy(*text).applyInPandasWithState(
-        _copies, _COPY_DELTA, _COPY_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-# Running the streams and reading the results -----------------------------------
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def _update_sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> StreamingQuery:
+    """Append each micro-batch's changed groups under ``out/name``."""
+    path = f"{out}/{name}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+
+    writer = (df.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", f"{out}/_checkpoints/{name}")
+              .queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def current_lines(parsed: DataFrame) -> DataFrame:
+    """Per line key, the valid row with the highest feed_offset (streaming or batch)."""
+    return (
+        parsed.where(F.col("reject_reason").isNull())
+        .groupBy("order_id", "order_item_id")
+        .agg(F.max(F.struct("feed_offset", *LINE_VALUES, "received_at")).alias("cur"))
+    )
+
+
+def first_copies(parsed_with_text: DataFrame) -> DataFrame:
+    """Per distinct text of the seven line fields, the copy with the lowest feed_offset."""
+    return (
+        parsed_with_text.groupBy(*TEXT_FIELDS)
+        .agg(F.min(F.struct("feed_offset", "received_at", "file_name", "shipping_limit_date",
+                            "price", "reject_reason")).alias("first"))
+    )
+
 
 def run_feed_streams(raw: DataFrame, out: str, trigger_once: bool = True,
-                     which: tuple[str, ...] = ("parsed", "quarantine", "seller_deltas",
-                                               "copy_deltas")) -> list[StreamingQuery]:
-    """Start the feed's streaming queries, each writing its own log under ``out``.
+                     which: tuple[str, ...] = ("parsed", "quarantine", "lines", "copies"),
+                     ) -> list[StreamingQuery]:
+    """Start the feed's streaming queries, each writing under ``out``.
 
     With ``trigger_once`` every query processes what has landed and stops;
     otherwise they keep running until stopped.  Restarting with the same
     ``out`` resumes from the checkpoints kept there.
     """
-    parsed = parse_feed(raw)
-    streams = {
-        "parsed": lambda: parsed,
-        "quarantine": lambda: parsed.where(F.col("reject_reason").isNotNull()),
-        "seller_deltas": lambda: seller_deltas(parsed),
-        "copy_deltas": lambda: copy_deltas(raw),
+    parsed = parse_feed(raw, keep_text=True)
+    plain = parsed.drop(*TEXT_FIELDS)
+    starters = {
+        "parsed": lambda: _file_sink(plain, out, "parsed", trigger_once),
+        "quarantine": lambda: _file_sink(plain.where(F.col("reject_reason").isNotNull()), out,
+                                         "quarantine", trigger_once),
+        "lines": lambda: _update_sink(current_lines(plain), out, "lines", trigger_once),
+        "copies": lambda: _update_sink(first_copies(parsed), out, "copies", trigger_once),
     }
-    return [_sink(streams[name](), out, name, trigger_once) for name in which]
+    return [starters[name]() for name in which]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -210,61 +121,83 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def _latest_lines(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/lines").groupBy("order_id", "order_item_id") \
+        .agg(F.max("cur").alias("cur"))
+
+
+def _first_copies(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/copies").groupBy(*TEXT_FIELDS) \
+        .agg(F.min("first").alias("first")).select("first.*")
+
+
 def order_item_lines(spark: SparkSession, out: str) -> DataFrame:
     """Current line table: per (order_id, order_item_id) the valid row with the highest offset."""
-    valid = spark.read.parquet(f"{out}/parsed").where(F.col("reject_reason").isNull())
-    latest = valid.groupBy("order_id", "order_item_id").agg(
-        F.max_by(F.struct(*[c for c in LINE_FIELDS if c not in ("order_id", "order_item_id")],
-                          "feed_offset", "received_at"), "feed_offset").alias("_r"))
-    return latest.select(
-        "order_id", "order_item_id", "_r.product_id", "_r.seller_id", "_r.shipping_limit_date",
-        "_r.price", "_r.freight_value", "_r.feed_offset", "_r.received_at")
+    return _latest_lines(spark, out).select(
+        "order_id", "order_item_id", *[f"cur.{c}" for c in LINE_VALUES],
+        "cur.feed_offset", "cur.received_at")
 
 
 def seller_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Per seller in the current line table: line count and price revenue."""
+    """Per seller in the current line table: line count and price revenue.
+
+    Only each key's current row counts, so a replaced row no longer counts
+    for its former seller.
+    """
+    return _latest_lines(spark, out).groupBy(F.col("cur.seller_id").alias("seller_id")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("cur.price").cast(MONEY_TOTAL).alias("revenue"))
+
+
+def _event_hours(spark: SparkSession, out: str) -> DataFrame:
+    start = F.date_trunc("hour", F.col("shipping_limit_date")).cast("timestamp_ntz")
+    limit = F.expr(f"INTERVAL {int(ALLOWED_LATENESS.total_seconds() // 3600) + 1} HOURS")
     return (
-        spark.read.parquet(f"{out}/seller_deltas")
-        .groupBy("seller_id")
-        .agg(F.sum("d_lines").alias("lines"), F.sum("d_revenue").cast(MONEY_TOTAL).alias("revenue"))
-        .where(F.col("lines") > 0)
+        _first_copies(spark, out)
+        .where(F.col("reject_reason").isNull() & F.col("shipping_limit_date").isNotNull())
+        .withColumn("window_start", start)
+        .withColumn("late", F.col("received_at") > F.col("window_start") + limit)
     )
 
 
 def hourly_revenue(spark: SparkSession, out: str) -> DataFrame:
-    """Per event hour: counted lines, their revenue and late lines."""
-    w = spark.read.parquet(f"{out}/copy_deltas").where(F.col("kind") == "window")
-    agg = w.groupBy("window_start").agg(
-        F.sum("d_lines").alias("lines"),
-        F.coalesce(F.sum("d_revenue"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"),
-        F.sum("d_late").alias("late_lines"))
-    return agg.where((F.col("lines") > 0) | (F.col("late_lines") > 0)).select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "lines", "revenue", "late_lines")
+    """Per event hour: counted lines, their revenue, and lines set aside as late."""
+    return (
+        _event_hours(spark, out)
+        .groupBy("window_start")
+        .agg(F.count(F.when(~F.col("late"), F.lit(1))).alias("lines"),
+             F.coalesce(F.sum(F.when(~F.col("late"), F.col("price"))), F.lit(0))
+             .cast(MONEY_TOTAL).alias("revenue"),
+             F.count(F.when(F.col("late"), F.lit(1))).alias("late_lines"))
+        .select("window_start",
+                (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                "lines", "revenue", "late_lines")
+    )
 
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
     """The lines set aside as late: first copies that arrived after their hour plus 48 hours."""
-    d = spark.read.parquet(f"{out}/copy_deltas").where(F.col("kind") == "late_line")
-    return d.groupBy("feed_offset", "file_name", "window_start") \
-        .agg(F.sum("d_late").alias("_n")).where(F.col("_n") > 0).drop("_n")
+    return _event_hours(spark, out).where(F.col("late")) \
+        .select("feed_offset", "file_name", "window_start")
 
 
 def file_stats(spark: SparkSession, out: str) -> DataFrame:
-    """Per landed file: rows, valid, invalid, re-delivered rows and arrival span."""
-    parsed = spark.read.parquet(f"{out}/parsed")
-    base = parsed.groupBy("file_name").agg(
+    """Per landed file: rows, valid, invalid and re-delivered rows, and arrival span.
+
+    A file's re-deliveries are its rows minus the first copies it holds.
+    """
+    base = spark.read.parquet(f"{out}/parsed").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("reject_reason").isNull(), F.lit(1))).alias("valid_rows"),
         F.count(F.when(F.col("reject_reason").isNotNull(), F.lit(1))).alias("invalid_rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    redelivered = spark.read.parquet(f"{out}/copy_deltas").where(F.col("kind") == "file") \
-        .groupBy("file_name").agg(F.sum("d_redelivered").alias("redelivered_rows"))
-    return base.join(redelivered, "file_name", "left").select(
+    firsts = _first_copies(spark, out).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("_first"))
+    return base.join(firsts, "file_name", "left").select(
         "file_name", "rows", "valid_rows", "invalid_rows",
-        F.coalesce(F.col("redelivered_rows"), F.lit(0)).cast("bigint").alias("redelivered_rows"),
+        (F.col("rows") - F.coalesce(F.col("_first"), F.lit(0))).alias("redelivered_rows"),
         "first_received", "last_received")
 
 

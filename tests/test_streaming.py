@@ -59,7 +59,7 @@ def test_late_lines_are_set_aside(spark, feed_parts, odd_root, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _land(pd.concat(parts), landing, "all.parquet")
     raw = fs.feed_stream(spark, landing, file_glob="*.parquet")
-    fs.await_all(fs.run_feed_streams(raw, out, which=("copy_deltas",)))
+    fs.await_all(fs.run_feed_streams(raw, out, which=("copies",)))
     hourly = fs.hourly_revenue(spark, out)
     late = fs.late_lines(spark, out)
     assert late.count() == hourly.groupBy().sum("late_lines").collect()[0][0]
