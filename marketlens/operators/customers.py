@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import days_between, month_text
+from marketlens.functions.calendar import month_text
 from marketlens.functions.text import clean_state
 from marketlens.operators.cleaning import orders_by_person, rekey_to_persons
+from marketlens.operators.keys import assign_surrogate_ids
 from marketlens.operators.quality import CUSTOMER_COLUMNS
 from marketlens.operators.sales import paid_orders
 from marketlens.schema import MONEY_TOTAL
@@ -25,8 +26,11 @@ from marketlens.sources.extracts import distinct_rows
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct customer records whose customer_id appears on no order."""
+    # The order side is reduced to distinct ids first: an account with a huge
+    # number of orders then costs one row in the anti join.
+    ordering = orders.select("customer_id").distinct()
     return distinct_rows(customers, "customers") \
-        .join(orders.select("customer_id"), "customer_id", "left_anti") \
+        .join(ordering, "customer_id", "left_anti") \
         .select(*CUSTOMER_COLUMNS)
 
 
@@ -298,17 +302,24 @@ GROUP BY customer_id HAVING max(run) >= 3
 def order_gaps(orders: DataFrame) -> DataFrame:
     """Calendar days since the same customer_id's previous order, per order.
 
-    Orders are ordered by purchase time (NULL first) then order_id; the gap
-    ignores time of day and is NULL for the first order or a NULL time.
+    Orders are ordered by customer, purchase time (NULL first) and order_id;
+    the gap ignores time of day and is NULL for a customer's first order or
+    a NULL time.  Rather than a window per customer, which would put an
+    account with a large share of all orders in one task, every order gets
+    its position in that global order (range-partitioned dense ids) and
+    meets its predecessor through an equi-join on position, which spreads
+    evenly whatever the customers look like.
     """
     o = distinct_rows(orders, "customer_orders", ["customer_id", "order_purchase_timestamp"])
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("order_purchase_timestamp").asc_nulls_first(), "order_id")
-    prev = F.lag("order_purchase_timestamp", 1).over(w)
-    return o.select(
-        "customer_id", "order_id",
-        F.datediff(F.to_date("order_purchase_timestamp"), F.to_date(prev)).alias("gap_days"),
-    )
+    placed = assign_surrogate_ids(o, "_pos", ["customer_id", "order_purchase_timestamp",
+                                              "order_id"])
+    prev = placed.select((F.col("_pos") + 1).alias("_pos"),
+                         F.col("customer_id").alias("_prev_customer"),
+                         F.col("order_purchase_timestamp").alias("_prev_ts"))
+    same = F.col("customer_id").eqNullSafe(F.col("_prev_customer"))
+    gap = F.datediff(F.to_date("order_purchase_timestamp"), F.to_date("_prev_ts"))
+    return placed.join(prev, "_pos", "left").select(
+        "customer_id", "order_id", F.when(same, gap).cast("int").alias("gap_days"))
 
 
 ORDER_GAPS_SQL = """
@@ -361,11 +372,12 @@ CUSTOMER_360_COLUMNS = [
 
 
 def _wide_join(customers: DataFrame, orders: DataFrame, items: DataFrame,
-               products: DataFrame, reviews: DataFrame, prefixed: bool) -> DataFrame:
+               products: DataFrame, reviews: DataFrame) -> DataFrame:
     """customers ⟕ orders ⟕ lines ⟕ reviews ⟕ products with every column renamed apart.
 
-    The two joins on order_id come first so they share one partitioning; the
-    product join, the only one on a skewed key, comes last.
+    The two joins on order_id come after the customer join so they share one
+    partitioning; the product join, on a skewed key, comes last with the
+    lines on its preserved side, which adaptive execution can split.
     """
     def tag(df: DataFrame, table: str) -> DataFrame:
         return df.select(*[F.col(c).alias(f"{table}__{c}") for c in df.columns])
@@ -375,8 +387,17 @@ def _wide_join(customers: DataFrame, orders: DataFrame, items: DataFrame,
     i = tag(distinct_rows(items, "order_items"), "order_items")
     p = tag(distinct_rows(products, "products"), "products")
     r = tag(distinct_rows(reviews, "order_reviews"), "order_reviews")
+    # customers ⟕ orders is written as the inner join plus the customers
+    # without orders: adaptive execution can split a hot customer on either
+    # side of an inner join, but only the preserved side of an outer join.
+    with_orders = c.join(o, F.col("customers__customer_id") == F.col("customer_orders__customer_id"))
+    order_ids = o.select(F.col("customer_orders__customer_id").alias("customers__customer_id")) \
+        .distinct()
+    without = c.join(order_ids, "customers__customer_id", "left_anti")
+    for col in o.columns:
+        without = without.withColumn(col, F.lit(None).cast(o.schema[col].dataType))
     return (
-        c.join(o, F.col("customers__customer_id") == F.col("customer_orders__customer_id"), "left")
+        with_orders.unionByName(without)
         .join(i, F.col("customer_orders__order_id") == F.col("order_items__order_id"), "left")
         .join(r, F.col("customer_orders__order_id") == F.col("order_reviews__order_id"), "left")
         .join(p, F.col("order_items__product_id") == F.col("products__product_id"), "left")
@@ -399,7 +420,7 @@ def customer_360(customers: DataFrame, orders: DataFrame, items: DataFrame,
         "product_id": "products", "product_category_name": "products",
         "review_score": "order_reviews", "review_comment_message": "order_reviews",
     }
-    wide = _wide_join(customers, orders, items, products, reviews, prefixed=False)
+    wide = _wide_join(customers, orders, items, products, reviews)
     return wide.select(*[F.col(f"{source[c]}__{c}").alias(c) for c in CUSTOMER_360_COLUMNS])
 
 
@@ -429,7 +450,7 @@ def customer_360_wide(customers: DataFrame, orders: DataFrame, items: DataFrame,
     """
     frames = {"customers": customers, "customer_orders": orders, "order_items": items,
               "products": products, "order_reviews": reviews}
-    wide = _wide_join(customers, orders, items, products, reviews, prefixed=True)
+    wide = _wide_join(customers, orders, items, products, reviews)
     cols = []
     for t in _WIDE_TABLES:
         for c in frames[t].columns:

@@ -29,9 +29,12 @@ def assign_surrogate_ids(df: DataFrame, id_col: str, order_by: list[str],
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in order_by]
+    # The input position breaks ties, so even a huge run of identical rows is
+    # split across range partitions; identical rows may take their ids in any order.
+    salted = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_tie")]
     placed = cut_lineage(
-        df.repartitionByRange(n, *keys)
+        salted.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pos", F.monotonically_increasing_id())
     )

@@ -309,7 +309,8 @@ WHERE order_delivered_customer_date < order_purchase_timestamp
 
 def dq_idle_sellers(sellers: DataFrame, items: DataFrame) -> DataFrame:
     """Sellers that appear on no order line."""
-    return sellers.join(items.select("seller_id"), "seller_id", "left_anti") \
+    # One seller may hold a large share of all lines: reduce to distinct ids first.
+    return sellers.join(items.select("seller_id").distinct(), "seller_id", "left_anti") \
         .select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
 
 

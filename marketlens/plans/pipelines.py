@@ -8,6 +8,7 @@ it wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,15 @@ from pyspark.sql import functions as F
 from marketlens.operators import cleaning, customers, products, quality, sales
 from marketlens.operators import categories
 from marketlens.plans.warehouse import cut_lineage, replace_table, save_table, table_name
+from marketlens.sources.extracts import distinct_rows
+
+# Keyed extracts and the key their reports join on.
+STAGED_LAYOUT = (
+    ("customer_orders", "order_id"),
+    ("order_items", "order_id"),
+    ("order_payments", "order_id"),
+    ("customers", "customer_id"),
+)
 
 
 def _count(df: DataFrame, label: str) -> DataFrame:
@@ -201,15 +211,48 @@ def analytics_reports(spark: SparkSession, t: dict[str, DataFrame]) -> dict[str,
     }
 
 
+def stage_extracts(spark: SparkSession, tables: dict[str, DataFrame], database: str,
+                   buckets: int | None = None) -> dict[str, DataFrame]:
+    """De-duplicate the keyed extracts once and store them bucketed by their join key.
+
+    Reports over the staged tables find them already free of copies and
+    hash-laid-out by order_id (customer_id for customers): their own
+    de-duplication and their joins on that key then plan without an exchange,
+    so a suite of reports shuffles each large extract once instead of once
+    per report.  Copies are collapsed before the bucketing shuffle, with a
+    map-side combine.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = dict(tables)
+    for name, key in STAGED_LAYOUT:
+        rows = distinct_rows(tables[name], name)
+        staged[name] = spark.table(save_table(rows.repartition(n, key), database,
+                                              f"staged_{name}", bucket_by=(n, key)))
+    return staged
+
+
+def write_tables(frames: dict[str, DataFrame], database: str, parallel: int = 4) -> list[str]:
+    """Write each frame as a table named by its key; up to ``parallel`` jobs at once.
+
+    Small reports leave most executors idle; submitting several jobs from a
+    few driver threads keeps the cluster busy.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(lambda item: save_table(item[1], database, item[0]),
+                             frames.items()))
+
+
 def publish_analytics_reports(spark: SparkSession, tables: dict[str, DataFrame],
-                              database: str) -> DataFrame:
+                              database: str, parallel: int = 8) -> DataFrame:
     """Write each report as a table named after it, replacing an earlier run's.
 
-    Returns ``report, rows`` with the row count of each written table.
+    The keyed extracts are staged once (see ``stage_extracts``), then the
+    reports are written, several at a time.  Returns ``report, rows`` with
+    the row count of each written table.
     """
-    out = []
-    for report, df in analytics_reports(spark, tables).items():
-        name = save_table(df, database, report)
-        out.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(report).alias("report"), "rows"))
+    reports = analytics_reports(spark, stage_extracts(spark, tables, database))
+    written = write_tables(reports, database, parallel)
+    out = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
+           .select(F.lit(report).alias("report"), "rows")
+           for report, name in zip(reports, written)]
     return reduce(DataFrame.unionByName, out)
