@@ -31,8 +31,8 @@ def _orders_with_person(orders: DataFrame, customers: DataFrame, columns: list[s
 def approx_distinct_persons_per_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated distinct persons buying in each purchase month."""
     return (
-        _orders_with_person(orders, customers, ["order_purchase_timestamp"])
-        .where(F.col("order_purchase_timestamp").isNotNull())
+        _orders_with_person(orders.where(F.col("order_purchase_timestamp").isNotNull()),
+                            customers, ["order_purchase_timestamp"])
         .groupBy(F.substring(F.col("order_purchase_timestamp").cast("string"), 1, 7).alias("month"))
         .agg(F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("persons"))
     )
@@ -53,16 +53,16 @@ def approx_seller_distinct_buyers(orders: DataFrame, items: DataFrame,
 def approx_delivery_days_percentiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: delivered orders and approximate 50th, 90th and 99th
     percentiles of days from purchase to delivery."""
-    o = distinct_rows(orders, "customer_orders", [
+    delivered = orders.where(F.col("order_purchase_timestamp").isNotNull()
+                             & F.col("order_delivered_customer_date").isNotNull())
+    o = distinct_rows(delivered, "customer_orders", [
         "customer_id", "order_purchase_timestamp", "order_delivered_customer_date"])
     c = distinct_rows(customers, "customers", ["customer_state"])
     days = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
                             F.col("order_delivered_customer_date")).cast("double") / F.lit(86400e6)
     q = F.percentile_approx(days, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
-        o.where(F.col("order_purchase_timestamp").isNotNull()
-                & F.col("order_delivered_customer_date").isNotNull())
-        .join(c, "customer_id")
+        o.join(c, "customer_id")
         .groupBy(clean_state(F.col("customer_state")).alias("state"))
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("state", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

@@ -524,11 +524,12 @@ def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     Means are formed from exact integer sums (microseconds, late counts)
     divided once, so the figures do not depend on summation order.
     """
-    o = distinct_rows(orders, "customer_orders", [
+    delivered = orders.where(F.col("order_purchase_timestamp").isNotNull()
+                             & F.col("order_delivered_customer_date").isNotNull())
+    o = distinct_rows(delivered, "customer_orders", [
         "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
         "order_estimated_delivery_date",
-    ]).where(F.col("order_purchase_timestamp").isNotNull()
-             & F.col("order_delivered_customer_date").isNotNull())
+    ])
     c = distinct_rows(customers, "customers", ["customer_state"])
     # Summed as decimal(38,0): a sum of microseconds overflows a long
     # after some billions of orders.

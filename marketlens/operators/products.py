@@ -267,8 +267,8 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame,
     )
     seller_orders = lines.select("seller_id", "order_id").distinct()
     order_stats = seller_orders.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"))
-    scores = distinct_rows(reviews, "order_reviews", ["order_id", "review_score"]) \
-        .where(F.col("review_score").isNotNull())
+    scores = distinct_rows(reviews.where(F.col("review_score").isNotNull()), "order_reviews",
+                           ["order_id", "review_score"])
     review_stats = seller_orders.join(scores, "order_id").groupBy("seller_id").agg(
         F.sum("review_score").alias("_s"), F.count(F.lit(1)).alias("_n"))
     zero = F.lit(0)
@@ -326,8 +326,8 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame,
         .select("order_id", "product_category_name")
         .distinct()
     )
-    scores = distinct_rows(reviews, "order_reviews") \
-        .where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    scores = distinct_rows(reviews.where(F.col("review_score").isNotNull()), "order_reviews") \
+        .select("order_id", "review_score")
     return (
         scores.join(order_cats, "order_id")
         .groupBy("product_category_name")

@@ -86,7 +86,7 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
-        rows = distinct_rows(tables[child], child).where(F.col(col).isNotNull())
+        rows = distinct_rows(tables[child].where(F.col(col).isNotNull()), child, [col])
         parent_keys = tables[parent].select(F.col(pcol).alias(col))
         orphans = rows.join(parent_keys, col, "left_anti")
         parts.append(
@@ -111,7 +111,7 @@ GROUP BY c.{col}"""
 def dq_duplicate_customers(customers: DataFrame) -> DataFrame:
     """Persons (customer_unique_id, NULL as one) holding more than one distinct record."""
     return (
-        distinct_rows(customers, "customers")
+        distinct_rows(customers, "customers", ["customer_unique_id"])
         .groupBy("customer_unique_id")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt") > 1)
@@ -178,7 +178,7 @@ WHERE NOT EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = i.order_id)
 
 def dq_null_categories(products: DataFrame, rows: bool = False) -> DataFrame:
     """Products without a category: one row ``null_category_count``, or the rows themselves."""
-    missing = distinct_rows(products, "products").where(F.col("product_category_name").isNull())
+    missing = distinct_rows(products.where(F.col("product_category_name").isNull()), "products")
     if rows:
         return missing
     return missing.agg(F.count(F.lit(1)).alias("null_category_count"))
@@ -192,7 +192,8 @@ FROM (SELECT DISTINCT * FROM products) WHERE product_category_name IS NULL
 
 def dq_reviews_without_comment(reviews: DataFrame, rows: bool = False) -> DataFrame:
     """Reviews whose message is NULL (empty text is a comment): a count or the rows."""
-    missing = distinct_rows(reviews, "order_reviews").where(F.col("review_comment_message").isNull())
+    missing = distinct_rows(reviews.where(F.col("review_comment_message").isNull()),
+                            "order_reviews")
     if rows:
         return missing
     return missing.agg(F.count(F.lit(1)).alias("reviews_null_comments"))
@@ -296,9 +297,9 @@ WHERE item_total IS NOT NULL AND payment_total IS NOT NULL AND item_total <> pay
 
 def dq_delivery_before_purchase(orders: DataFrame) -> DataFrame:
     """Distinct orders delivered strictly before purchase (NULL times never qualify)."""
-    return distinct_rows(orders, "customer_orders").where(
-        F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")
-    ).select(*ORDER_COLUMNS)
+    # Copies pass or fail a row filter together, so filter before de-duplicating.
+    early = orders.where(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"))
+    return distinct_rows(early, "customer_orders").select(*ORDER_COLUMNS)
 
 
 DQ_DELIVERY_BEFORE_PURCHASE_SQL = """
@@ -339,9 +340,8 @@ GROUP BY 1 HAVING count(*) > 1
 
 def dq_incomplete_geolocation(geo: DataFrame) -> DataFrame:
     """Distinct geolocation samples with a NULL city or state (blank text is not NULL)."""
-    return distinct_rows(geo, "geolocation").where(
-        F.col("geolocation_city").isNull() | F.col("geolocation_state").isNull()
-    ).select(*GEO_COLUMNS)
+    incomplete = geo.where(F.col("geolocation_city").isNull() | F.col("geolocation_state").isNull())
+    return distinct_rows(incomplete, "geolocation").select(*GEO_COLUMNS)
 
 
 DQ_INCOMPLETE_GEOLOCATION_SQL = """

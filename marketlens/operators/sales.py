@@ -258,9 +258,12 @@ FROM shop_f ORDER BY dt
 
 def late_deliveries(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Lines of orders delivered strictly after their estimate, with each line's seller."""
-    late = distinct_rows(orders, "customer_orders", [
+    # Copies pass or fail a row filter together, so filter before de-duplicating.
+    late_rows = orders.where(
+        F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    late = distinct_rows(late_rows, "customer_orders", [
         "customer_id", "order_estimated_delivery_date", "order_delivered_customer_date",
-    ]).where(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    ])
     lines = distinct_rows(items, "order_items", ["seller_id"])
     return late.join(lines, "order_id").select(
         "order_id", "customer_id", "seller_id",
