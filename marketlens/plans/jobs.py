@@ -459,3 +459,15 @@ def impute_missing_categories(spark, root):
 def streaming_feed_late_lines(spark, root):
     from marketlens.streaming import feed as fs
     return fs.late_lines(spark, _run_feed(spark, root, ("copies",)))
+
+
+# Delivery ----------------------------------------------------------------------
+
+def seller_delivery_performance(spark, root):
+    from marketlens.operators import delivery
+    return delivery.seller_delivery_performance(*_x(spark, root, "customer_orders", "order_items"))
+
+
+def review_score_by_delay(spark, root):
+    from marketlens.operators import delivery
+    return delivery.review_score_by_delay(*_x(spark, root, "customer_orders", "order_reviews"))

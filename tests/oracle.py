@@ -9,7 +9,9 @@ import os
 
 import duckdb
 
-from marketlens.operators import categories, cleaning, customers, keys, products, quality, sales
+from marketlens.operators import (
+    categories, cleaning, customers, delivery, keys, products, quality, sales,
+)
 from marketlens.plans import loading, pipelines
 from marketlens.sources import feed
 from marketlens.streaming import feed as feed_stream
@@ -19,7 +21,7 @@ EXTRACTS = (
     "products", "sellers", "geolocation", "category_edges", "discount_requests",
     "order_item_feed",
 )
-_MODULES = (quality, cleaning, sales, customers, products, categories, keys, loading,
+_MODULES = (quality, cleaning, sales, customers, products, categories, keys, delivery, loading,
             pipelines, feed, feed_stream)
 
 
