@@ -25,13 +25,3 @@ def week_sunday(day: Column) -> Column:
     floor((day_of_year + 7 - w) / 7) with w = 1 for Sunday to 7 for Saturday.
     """
     return F.floor((F.dayofyear(day) + F.lit(7) - F.dayofweek(day)) / 7).cast("int")
-
-
-def days_between(start: Column, end: Column) -> Column:
-    """end - start in days, with fractions, as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(86400e6)
-
-
-def hours_between(start: Column, end: Column) -> Column:
-    """end - start in hours, with fractions, as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3600e6)

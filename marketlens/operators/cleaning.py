@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import city_key
-from marketlens.operators.quality import CUSTOMER_COLUMNS, GEO_COLUMNS, ORDER_COLUMNS
+from marketlens.operators.quality import CUSTOMER_COLUMNS, ORDER_COLUMNS
 from marketlens.sources.extracts import distinct_rows
 
 

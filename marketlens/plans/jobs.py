@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import categories, cleaning, customers, products, quality, sales
-from marketlens.schema import PRIMARY_KEYS
+from marketlens.operators import (
+    approx, categories, cleaning, customers, delivery, imputation, keys, products, quality, sales,
+)
+from marketlens.plans import loading, pipelines
+from marketlens.plans.warehouse import fresh_database, save_table
+from marketlens.schema import CATALOG_TABLES, PRIMARY_KEYS
 from marketlens.sources.extracts import read_extract
+from marketlens.streaming import feed as fs
 
 
 def _x(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -336,66 +341,54 @@ def category_subtree_revenue(spark, root):
 # folder (see ``warehouse.fresh_database``) and return what they wrote.
 
 def _catalog_extracts(spark, root):
-    from marketlens.schema import CATALOG_TABLES
     return {n: read_extract(spark, root, n) for n in CATALOG_TABLES + ("discount_requests",)}
 
 
 def assign_geolocation_ids(spark, root):
-    from marketlens.operators.keys import assign_geolocation_ids as assign
-    return assign(*_x(spark, root, "geolocation"))
+    return keys.assign_geolocation_ids(*_x(spark, root, "geolocation"))
 
 
 def load_order_item_feed(spark, root):
-    from marketlens.plans.loading import load_order_item_feed as parse
-    return parse(*_x(spark, root, "order_item_feed"))
+    return loading.load_order_item_feed(*_x(spark, root, "order_item_feed"))
 
 
 def load_typed_extracts(spark, root):
-    from marketlens.plans.loading import load_typed_extracts as load
-    from marketlens.plans.warehouse import fresh_database
-    return load(spark, _catalog_extracts(spark, root), fresh_database(spark, "load"))
+    return loading.load_typed_extracts(spark, _catalog_extracts(spark, root),
+                                       fresh_database(spark, "load"))
 
 
 def append_feed_batches(spark, root):
     """Stage the order-line extract as the line table, then apply the landed feed files."""
-    from marketlens.plans.loading import append_feed_batches as append
-    from marketlens.plans.warehouse import fresh_database, save_table
     db = fresh_database(spark, "feed")
     save_table(read_extract(spark, root, "order_items"), db, "order_items")
-    return append(spark, read_extract(spark, root, "order_item_feed"), db)
+    return loading.append_feed_batches(spark, read_extract(spark, root, "order_item_feed"), db)
 
 
 def audit_data_quality(spark, root):
-    from marketlens.plans.pipelines import audit_data_quality as audit
-    from marketlens.plans.warehouse import fresh_database
-    return audit(spark, _catalog_extracts(spark, root), fresh_database(spark, "audit"))
+    return pipelines.audit_data_quality(spark, _catalog_extracts(spark, root),
+                                        fresh_database(spark, "audit"))
 
 
 def clean_marketplace(spark, root):
-    from marketlens.plans.pipelines import clean_marketplace as clean
-    from marketlens.plans.warehouse import fresh_database
-    return clean(spark, _catalog_extracts(spark, root), fresh_database(spark, "clean"))
+    return pipelines.clean_marketplace(spark, _catalog_extracts(spark, root),
+                                       fresh_database(spark, "clean"))
 
 
 def publish_consolidated_geolocation(spark, root):
     """Stage the geolocation extract as the current table, then swap in its consolidation."""
-    from marketlens.plans.pipelines import publish_consolidated_geolocation as publish
-    from marketlens.plans.warehouse import fresh_database, save_table
     db = fresh_database(spark, "geo")
     save_table(read_extract(spark, root, "geolocation"), db, "geolocation")
-    return publish(spark, db)
+    return pipelines.publish_consolidated_geolocation(spark, db)
 
 
 def cluster_order_tables(spark, root):
-    from marketlens.plans.pipelines import cluster_order_tables as cluster
-    from marketlens.plans.warehouse import fresh_database
-    return cluster(spark, _catalog_extracts(spark, root), fresh_database(spark, "cluster"))
+    return pipelines.cluster_order_tables(spark, _catalog_extracts(spark, root),
+                                          fresh_database(spark, "cluster"))
 
 
 def publish_analytics_reports(spark, root):
-    from marketlens.plans.pipelines import publish_analytics_reports as publish
-    from marketlens.plans.warehouse import fresh_database
-    return publish(spark, _catalog_extracts(spark, root), fresh_database(spark, "reports"))
+    return pipelines.publish_analytics_reports(spark, _catalog_extracts(spark, root),
+                                               fresh_database(spark, "reports"))
 
 
 # Streaming -------------------------------------------------------------------
@@ -404,7 +397,6 @@ def publish_analytics_reports(spark, root):
 # it, then reads the result from the streams' logs.
 
 def _run_feed(spark, root, which):
-    from marketlens.streaming import feed as fs
     out = fs.new_stream_folder(spark, "feed")
     raw = fs.feed_stream(spark, root, file_glob="order_item_feed.parquet")
     fs.await_all(fs.run_feed_streams(raw, out, which=which))
@@ -412,62 +404,50 @@ def _run_feed(spark, root, which):
 
 
 def stream_order_item_feed(spark, root):
-    from marketlens.plans.warehouse import fresh_database
-    from marketlens.streaming import feed as fs
     out = _run_feed(spark, root, ("quarantine", "lines"))
     return fs.publish_lines(spark, out, fresh_database(spark, "lines"))
 
 
 def streaming_seller_totals(spark, root):
-    from marketlens.streaming import feed as fs
     return fs.seller_totals(spark, _run_feed(spark, root, ("lines",)))
 
 
 def streaming_feed_hourly_revenue(spark, root):
-    from marketlens.streaming import feed as fs
     return fs.hourly_revenue(spark, _run_feed(spark, root, ("copies",)))
 
 
 def streaming_feed_file_stats(spark, root):
-    from marketlens.streaming import feed as fs
     return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copies")))
 
 
 # Approximate aggregates and the category model --------------------------------
 
 def approx_distinct_persons_per_month(spark, root):
-    from marketlens.operators import approx
     return approx.approx_distinct_persons_per_month(*_x(spark, root, "customer_orders", "customers"))
 
 
 def approx_seller_distinct_buyers(spark, root):
-    from marketlens.operators import approx
     return approx.approx_seller_distinct_buyers(
         *_x(spark, root, "customer_orders", "order_items", "customers"))
 
 
 def approx_delivery_days_percentiles(spark, root):
-    from marketlens.operators import approx
     return approx.approx_delivery_days_percentiles(*_x(spark, root, "customer_orders", "customers"))
 
 
 def impute_missing_categories(spark, root):
-    from marketlens.operators.imputation import impute_missing_categories as impute
-    return impute(*_x(spark, root, "products"))
+    return imputation.impute_missing_categories(*_x(spark, root, "products"))
 
 
 def streaming_feed_late_lines(spark, root):
-    from marketlens.streaming import feed as fs
     return fs.late_lines(spark, _run_feed(spark, root, ("copies",)))
 
 
 # Delivery ----------------------------------------------------------------------
 
 def seller_delivery_performance(spark, root):
-    from marketlens.operators import delivery
     return delivery.seller_delivery_performance(*_x(spark, root, "customer_orders", "order_items"))
 
 
 def review_score_by_delay(spark, root):
-    from marketlens.operators import delivery
     return delivery.review_score_by_delay(*_x(spark, root, "customer_orders", "order_reviews"))
