@@ -131,39 +131,51 @@ def _batch_verdicts(parsed: DataFrame, existing_keys: DataFrame) -> DataFrame:
     )
 
 
-def resolve_batch_order(candidates: DataFrame, overlaps: DataFrame,
+def resolve_batch_order(candidates: DataFrame, holdings: DataFrame,
                         max_rounds: int = 10_000) -> DataFrame:
     """Decide, in batch order, which candidate batches commit.
 
-    A candidate commits unless an earlier *committed* batch shares a key with
-    it.  ``overlaps`` holds one row per pair (``earlier``, ``later``) of
-    candidates sharing a key.  Each round decides every batch whose earlier
-    neighbours are all decided: rejected if one of them committed, committed
-    otherwise.  The earliest undecided batch is always decidable, so the loop
-    ends; a round touches only the small per-batch tables, and each round's
+    A candidate commits unless an earlier *committed* batch holds one of its
+    keys.  ``candidates`` is ``file_name, first_offset``; ``holdings`` is one
+    row per (file_name, first_offset, order_id, order_item_id) for the keys
+    held by two or more candidates; other keys never block anything.
+
+    Each round works per key, never per pair of files: for every contested
+    key it finds the earliest committed holder and the earliest undecided
+    holder.  An undecided file is rejected when an earlier holder of one of
+    its keys has committed, and commits when it is the earliest undecided
+    holder of each of its keys (everything before it was rejected).  The
+    earliest undecided file is always decided, so the loop ends; the round
+    count is the longest chain of files blocking each other.  Each round's
     state is checkpointed to keep the plan short.
     """
-    state = candidates.select("file_name", F.lit(None).cast("boolean").alias("committed"))
+    key = ["order_id", "order_item_id"]
+    contested = holdings.select("file_name").distinct().withColumn("_contested", F.lit(True))
+    state = cut_lineage(
+        candidates.join(contested, "file_name", "left").select(
+            "file_name", "first_offset",
+            F.when(F.col("_contested").isNull(), F.lit(True)).alias("committed")))
     for _ in range(max_rounds):
-        pending = state.where(F.col("committed").isNull())
-        if pending.isEmpty():
+        if state.where(F.col("committed").isNull()).isEmpty():
             break
-        prior = overlaps.join(
-            state.select(F.col("file_name").alias("earlier"), F.col("committed").alias("_c")),
-            "earlier",
-        ).groupBy(F.col("later").alias("file_name")).agg(
-            F.max(F.col("_c").cast("int")).alias("_any_committed"),
-            F.max(F.col("_c").isNull().cast("int")).alias("_any_pending"),
+        held = holdings.join(state.select("file_name", "committed"), "file_name")
+        per_key = held.groupBy(*key).agg(
+            F.min(F.when(F.col("committed"), F.col("first_offset"))).alias("_c"),
+            F.min(F.when(F.col("committed").isNull(), F.col("first_offset"))).alias("_u"),
         )
-        decided = state.join(prior, "file_name", "left").select(
-            "file_name",
-            F.when(F.col("committed").isNotNull(), F.col("committed"))
-            .when(F.col("_any_committed") == 1, F.lit(False))
-            .when(F.coalesce(F.col("_any_pending"), F.lit(0)) == 0, F.lit(True))
-            .alias("committed"),
+        per_file = held.where(F.col("committed").isNull()).join(per_key, key).groupBy(
+            "file_name").agg(
+            F.max((F.col("_c") < F.col("first_offset")).cast("int")).alias("_blocked"),
+            F.min((F.col("_u") == F.col("first_offset")).cast("int")).alias("_first"),
         )
-        state = cut_lineage(decided)
-    return state
+        state = cut_lineage(
+            state.join(per_file, "file_name", "left").select(
+                "file_name", "first_offset",
+                F.when(F.col("committed").isNotNull(), F.col("committed"))
+                .when(F.col("_blocked") == 1, F.lit(False))
+                .when(F.col("_first") == 1, F.lit(True))
+                .alias("committed")))
+    return state.select("file_name", "committed")
 
 
 def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
@@ -177,8 +189,8 @@ def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
 
     The per-file checks are set operations over all files at once.  Only the
     dependence on earlier *committed* batches is resolved in rounds, over the
-    pairs of candidate files that share a key (a set bounded by the number
-    of files, not rows); all committed rows are then appended in one write.
+    keys that two or more candidate files hold; all committed rows are then
+    appended in one write.
     """
     target = table_name(database, table)
     existing = spark.table(target).select("order_id", "order_item_id").distinct()
@@ -188,17 +200,13 @@ def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
     cand_keys = (
         parsed.join(candidates, "file_name", "left_semi")
         .select("file_name", "order_id", "order_item_id").distinct()
-        .join(candidates, "file_name")
-    )
-    a = cand_keys.select(F.col("file_name").alias("earlier"),
-                         F.col("first_offset").alias("_ea"), "order_id", "order_item_id")
-    b = cand_keys.select(F.col("file_name").alias("later"),
-                         F.col("first_offset").alias("_lb"), "order_id", "order_item_id")
-    overlaps = cut_lineage(
-        a.join(b, ["order_id", "order_item_id"]).where(F.col("_ea") < F.col("_lb"))
-        .select("earlier", "later").distinct()
     )
-    decided = resolve_batch_order(candidates, overlaps)
+    shared = cand_keys.groupBy("order_id", "order_item_id").agg(
+        F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1).drop("_holders")
+    holdings = cut_lineage(
+        cand_keys.join(shared, ["order_id", "order_item_id"], "left_semi")
+        .join(candidates, "file_name"))
+    decided = resolve_batch_order(candidates, holdings)
     committed = decided.where(F.col("committed")).select("file_name")
     rows = (
         parsed.join(committed, "file_name", "left_semi")
