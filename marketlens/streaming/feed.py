@@ -41,6 +41,12 @@ FEED_SCHEMA = StructType(
     + [StructField(f, StringType()) for f in LINE_FIELDS]
 )
 
+CSV_FEED_SCHEMA = StructType(
+    [StructField("feed_offset", LongType()), StructField("received_at", TimestampNTZType()),
+     StructField("file_name", StringType())]
+    + [StructField(f, StringType()) for f in LINE_FIELDS]
+)
+
 # Lines count for their event hour when they arrive at most this long after the hour ends.
 ALLOWED_LATENESS = dt.timedelta(hours=48)
 TEXT_FIELDS = [f"text_{f}" for f in LINE_FIELDS]
@@ -48,12 +54,30 @@ LINE_VALUES = ["product_id", "seller_id", "shipping_limit_date", "price", "freig
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw feed rows from the Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+                max_files_per_trigger: int | None = None, file_format: str = "parquet",
+                ) -> DataFrame:
+    """Stream of raw feed rows from the files landing in ``folder``.
+
+    ``file_format`` is 'parquet' or 'csv'.  CSV files carry a header and the
+    feed columns; every line field is read as text (an empty field stays an
+    empty string, as the parser expects), and each row takes the landed
+    file's name when the file has no ``file_name`` column of its own.
+    """
+    reader = spark.readStream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_format == "parquet":
+        return reader.schema(FEED_SCHEMA).parquet(folder)
+    if file_format != "csv":
+        raise ValueError(f"unsupported feed format: {file_format}")
+    text = (reader.schema(CSV_FEED_SCHEMA).option("header", True).option("escape", '"')
+            .option("nullValue", "\u0000").option("emptyValue", "")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(folder))
+    landed = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return text.select(
+        "feed_offset", "received_at",
+        F.coalesce(F.col("file_name"), landed).alias("file_name"),
+        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in LINE_FIELDS])
 
 
 def _file_sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> StreamingQuery:

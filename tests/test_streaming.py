@@ -63,3 +63,20 @@ def test_late_lines_are_set_aside(spark, feed_parts, odd_root, tmp_path):
     hourly = fs.hourly_revenue(spark, out)
     late = fs.late_lines(spark, out)
     assert late.count() == hourly.groupBy().sum("late_lines").collect()[0][0]
+
+
+def test_csv_landing_folder(spark, feed_parts, odd_root, tmp_path):
+    parts, _ = feed_parts
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    for k, part in enumerate(parts):
+        frame = part.copy()
+        frame["received_at"] = frame["received_at"].dt.strftime("%Y-%m-%d %H:%M:%S.%f")
+        frame.to_csv(os.path.join(landing, f"part-{k}.csv"), index=False)
+    raw = fs.feed_stream(spark, landing, file_glob="*.csv", file_format="csv",
+                         max_files_per_trigger=2)
+    fs.await_all(fs.run_feed_streams(raw, out, which=("parsed", "lines")))
+    for name in ("order_item_lines", "seller_totals"):
+        read, sql = REPORTS[name]
+        ok, msg = oracle.compare(read(spark, out), odd_root, sql)
+        assert ok, f"{name}: {msg}"
