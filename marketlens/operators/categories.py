@@ -14,12 +14,17 @@ from marketlens.schema import MONEY_TOTAL
 from marketlens.sources.extracts import distinct_rows
 
 
-def category_roots(products: DataFrame) -> DataFrame:
-    """Each distinct product category (NULL included) as a root: ``category, parent_category``."""
-    return products.select(
+def category_roots(products: DataFrame, distinct: bool = True) -> DataFrame:
+    """Each product category (NULL included) as a root: ``category, parent_category``.
+
+    With ``distinct=False`` there is one row per product, as a listing of the
+    products' categories rather than of the categories themselves.
+    """
+    roots = products.select(
         F.col("product_category_name").alias("category"),
         F.lit(None).cast("string").alias("parent_category"),
-    ).distinct()
+    )
+    return roots.distinct() if distinct else roots
 
 
 CATEGORY_ROOTS_SQL = """

@@ -405,13 +405,16 @@ def _wide_join(customers: DataFrame, orders: DataFrame, items: DataFrame,
 
 
 def customer_360(customers: DataFrame, orders: DataFrame, items: DataFrame,
-                 products: DataFrame, reviews: DataFrame) -> DataFrame:
+                 products: DataFrame, reviews: DataFrame, wide: bool = False) -> DataFrame:
     """One row per customer, order, line and review, customers without orders kept.
 
     Lines repeat once per review of their order, so prices must not be summed
     from this view.  ``product_id`` comes from products: NULL for an unknown
-    product.
+    product.  ``wide=True`` returns every column of the five tables
+    (``customer_360_wide``).
     """
+    if wide:
+        return customer_360_wide(customers, orders, items, products, reviews)
     source = {
         "customer_unique_id": "customers", "customer_city": "customers",
         "customer_state": "customers", "order_id": "customer_orders",

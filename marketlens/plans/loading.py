@@ -93,7 +93,7 @@ def load_order_item_feed(feed: DataFrame) -> DataFrame:
     return parse_feed(feed)
 
 
-def _batch_verdicts(parsed: DataFrame, existing_keys: DataFrame) -> DataFrame:
+def _batch_checks(parsed: DataFrame, existing_keys: DataFrame) -> DataFrame:
     """Per batch: raw rows, its order, and the first reason found in the batch alone.
 
     Reasons: 'invalid_row', then 'conflicting_rows' (two rows of the batch
@@ -195,8 +195,8 @@ def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
     target = table_name(database, table)
     existing = spark.table(target).select("order_id", "order_item_id").distinct()
     parsed = cut_lineage(parse_feed(feed))
-    verdicts = cut_lineage(_batch_verdicts(parsed, existing))
-    candidates = verdicts.where(F.col("reason").isNull()).select("file_name", "first_offset")
+    checks = cut_lineage(_batch_checks(parsed, existing))
+    candidates = checks.where(F.col("reason").isNull()).select("file_name", "first_offset")
     cand_keys = (
         parsed.join(candidates, "file_name", "left_semi")
         .select("file_name", "order_id", "order_item_id").distinct()
@@ -215,7 +215,7 @@ def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
     cols = spark.table(target).columns
     rows.select(*cols).write.mode("append").insertInto(target)
     return (
-        verdicts.join(decided, "file_name", "left")
+        checks.join(decided, "file_name", "left")
         .select(
             "file_name", "rows",
             F.coalesce(F.col("committed"), F.lit(False)).alias("committed"),

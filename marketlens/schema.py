@@ -84,8 +84,8 @@ ORDER_REVIEWS = StructType([
     _f("review_score", IntegerType(), "Score, meant to be 1 to 5"),
     _f("review_comment_title", StringType(), "Title"),
     _f("review_comment_message", StringType(), "Free text"),
-    _f("review_creation_date", TimestampNTZType(), "Day the survey was sent"),
-    _f("review_answer_timestamp", TimestampNTZType(), "Time the survey was answered"),
+    _f("review_creation_date", TimestampNTZType(), "Day the review request was sent"),
+    _f("review_answer_timestamp", TimestampNTZType(), "Time the review was answered"),
 ])
 
 GEOLOCATION_RAW = StructType([
