@@ -277,3 +277,28 @@ def reconcile_marketplace_orphans(orders: DataFrame, items: DataFrame,
         .select(F.lit("order_items").alias("table_name"), "order_id", "order_item_id",
                 "missing_key", "recoverable")
     return o.unionByName(i)
+
+
+CLEAN_RECONCILE_ORPHANS_SQL = """
+WITH shop_c AS (SELECT DISTINCT * FROM customers),
+shop_keep AS (
+  SELECT customer_id FROM (
+    SELECT customer_id, row_number() OVER (PARTITION BY customer_unique_id
+                                           ORDER BY customer_id) AS rn FROM shop_c)
+  WHERE rn = 1),
+shop_o AS (SELECT DISTINCT order_id, customer_id FROM customer_orders),
+shop_kept_orders AS (
+  SELECT order_id FROM shop_o o
+  WHERE o.customer_id IN (SELECT customer_id FROM customers)),
+shop_i AS (SELECT DISTINCT order_id, order_item_id FROM order_items)
+SELECT 'customer_orders' AS table_name, o.order_id, CAST(NULL AS INTEGER) AS order_item_id,
+       o.customer_id AS missing_key,
+       o.customer_id IN (SELECT customer_id FROM customers) AS recoverable
+FROM shop_o o
+WHERE o.customer_id IS NOT NULL AND o.customer_id NOT IN (SELECT customer_id FROM shop_keep)
+UNION ALL
+SELECT 'order_items', i.order_id, i.order_item_id, i.order_id,
+       i.order_id IN (SELECT order_id FROM customer_orders)
+FROM shop_i i
+WHERE i.order_id NOT IN (SELECT order_id FROM shop_kept_orders)
+"""

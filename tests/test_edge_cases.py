@@ -217,3 +217,44 @@ def test_cleaning_is_idempotent(spark):
     assert rows[2] == (Decimal("0"), Decimal("0"), None, None)
     again = {r[0]: tuple(r)[1:] for r in cleaning.clean_consolidate_geolocation(first).collect()}
     assert again == rows
+
+
+def test_seller_customer_distance_matches_haversine(spark, data_dir):
+    import math
+    import os
+
+    import pandas as pd
+
+    from marketlens.sources.extracts import read_extract
+    root = os.path.join(data_dir, "odd")
+    names = ("customer_orders", "order_items", "customers", "sellers", "geolocation")
+    t = {n: read_extract(spark, root, n) for n in names}
+    got = {(r["order_id"], r["order_item_id"]): r for r in products.seller_customer_distance(
+        t["customer_orders"], t["order_items"], t["customers"], t["sellers"],
+        t["geolocation"]).collect()}
+    pts = cleaning.clean_consolidate_geolocation(t["geolocation"]).toPandas() \
+        .set_index("geolocation_zip_code_prefix")
+    o = t["customer_orders"].toPandas().drop_duplicates("order_id")
+    c = t["customers"].toPandas().drop_duplicates("customer_id")
+    lines = t["order_items"].toPandas().drop_duplicates(["order_id", "order_item_id"]) \
+        .merge(o[["order_id", "customer_id"]], on="order_id") \
+        .merge(c[["customer_id", "customer_zip_code_prefix"]], on="customer_id") \
+        .merge(t["sellers"].toPandas()[["seller_id", "seller_zip_code_prefix"]], on="seller_id")
+    assert len(lines) == len(got)
+
+    def point(prefix):
+        if pd.isna(prefix) or prefix not in pts.index:
+            return None
+        row = pts.loc[prefix]
+        return float(row["geolocation_lat"]), float(row["geolocation_lng"])
+
+    for r in lines.itertuples():
+        a, b = point(r.seller_zip_code_prefix), point(r.customer_zip_code_prefix)
+        d = got[(r.order_id, r.order_item_id)]["distance_km"]
+        if a is None or b is None:
+            assert d is None
+            continue
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * \
+            math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        assert d == pytest.approx(2 * 6371 * math.asin(math.sqrt(h)), rel=1e-9, abs=1e-9)

@@ -71,3 +71,12 @@ def test_append_batch_is_all_or_nothing(spark):
                        parents={"customers": spark.table(target)}).collect()[0]
     assert (out["orphans"], out["committed"]) == (1, False)
     assert spark.table(table_name(db, "customer_orders")).count() == 0
+
+
+def test_scale_settings_size_partitions():
+    from marketlens.session import scale_settings
+    small = scale_settings(10 << 20, cores=8)
+    big = scale_settings(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
