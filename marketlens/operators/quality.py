@@ -4,6 +4,9 @@ Each check returns the offending rows (or a single count) so that it can be
 read on its own or counted by the audit job.  Anti joins are written as
 ``left_anti`` joins: Catalyst keeps ``LEFT JOIN ... IS NULL`` as an outer join,
 while an anti join streams the child side and never materialises the match.
+The parent side of an anti join is first reduced to its distinct keys: the
+exchange that does so is the one the join needs anyway, and a key repeated
+very often then costs one row instead of a skewed join partition.
 
 Every check has a DuckDB statement beside it that states the same result over
 views named after the extracts; the tests compare the two.
@@ -87,7 +90,7 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         rows = distinct_rows(tables[child].where(F.col(col).isNotNull()), child, [col])
-        parent_keys = tables[parent].select(F.col(pcol).alias(col))
+        parent_keys = tables[parent].select(F.col(pcol).alias(col)).distinct()
         orphans = rows.join(parent_keys, col, "left_anti")
         parts.append(
             orphans.groupBy(col).agg(F.count(F.lit(1)).alias("cnt")).select(
@@ -127,7 +130,7 @@ GROUP BY customer_unique_id HAVING count(*) > 1
 
 def dq_orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders whose customer_id is NULL or names no customer."""
-    ids = customers.select("customer_id")
+    ids = customers.select("customer_id").distinct()
     return distinct_rows(orders, "customer_orders").join(ids, "customer_id", "left_anti") \
         .select(*ORDER_COLUMNS)
 
@@ -142,7 +145,7 @@ WHERE o.customer_id IS NULL
 def dq_orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct orders of any status that have no order line."""
     return distinct_rows(orders, "customer_orders") \
-        .join(items.select("order_id"), "order_id", "left_anti").select(*ORDER_COLUMNS)
+        .join(items.select("order_id").distinct(), "order_id", "left_anti").select(*ORDER_COLUMNS)
 
 
 DQ_ORDERS_WITHOUT_ITEMS_SQL = """
@@ -154,7 +157,8 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)
 def dq_items_missing_product(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines whose product_id is NULL or unknown."""
     return distinct_rows(items, "order_items") \
-        .join(products.select("product_id"), "product_id", "left_anti").select(*ITEM_COLUMNS)
+        .join(products.select("product_id").distinct(), "product_id", "left_anti") \
+        .select(*ITEM_COLUMNS)
 
 
 DQ_ITEMS_MISSING_PRODUCT_SQL = """
@@ -167,7 +171,8 @@ WHERE i.product_id IS NULL
 def dq_items_missing_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct order lines whose order_id is missing from the order extract."""
     return distinct_rows(items, "order_items") \
-        .join(orders.select("order_id"), "order_id", "left_anti").select(*ITEM_COLUMNS)
+        .join(orders.select("order_id").distinct(), "order_id", "left_anti") \
+        .select(*ITEM_COLUMNS)
 
 
 DQ_ITEMS_MISSING_ORDER_SQL = """
