@@ -43,19 +43,27 @@ def save_table(df: DataFrame, database: str, table: str, mode: str = "overwrite"
     return name
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``)."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    return folder.rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and return the reloaded frame.
+    """Write ``df`` once under the session's checkpoint folder and return it read back.
 
-    The checkpoint folder is the shared location the cluster names in
-    ``spark.checkpoint.dir``; reliable checkpoints survive lost executors.
+    The written files cut the lineage: later stages, and any task re-run
+    after a lost executor, read them instead of recomputing the plan.  A
+    reliable ``checkpoint()`` does the same but stores uncompressed
+    serialized rows; compressed Parquet costs less I/O on large inputs and is
+    read back column-pruned.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_folder(spark)}/marketlens/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def create_catalog_tables(spark: SparkSession, database: str) -> list[str]:
