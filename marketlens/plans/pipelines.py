@@ -256,3 +256,94 @@ def publish_analytics_reports(spark: SparkSession, tables: dict[str, DataFrame],
            .select(F.lit(report).alias("report"), "rows")
            for report, name in zip(reports, written)]
     return reduce(DataFrame.unionByName, out)
+
+
+def _counted(label: str, sql: str, column: str = "check_name", value: str = "violations") -> str:
+    return f"SELECT '{label}' AS {column}, count(*) AS {value} FROM ({sql.strip()}) shop_x"
+
+
+def _audit_sql() -> str:
+    from marketlens.operators import quality as q
+    row_checks = {
+        "primary_key_violations": q.PRIMARY_KEY_VIOLATIONS_SQL,
+        "foreign_key_violations": q.FOREIGN_KEY_VIOLATIONS_SQL,
+        "dq_duplicate_customers": q.DQ_DUPLICATE_CUSTOMERS_SQL,
+        "dq_orphan_orders": q.DQ_ORPHAN_ORDERS_SQL,
+        "dq_orders_without_items": q.DQ_ORDERS_WITHOUT_ITEMS_SQL,
+        "dq_items_missing_product": q.DQ_ITEMS_MISSING_PRODUCT_SQL,
+        "dq_distinct_cities": q.DQ_DISTINCT_CITIES_SQL.replace("LIMIT 200", ""),
+        "dq_payment_mismatch_joined": q.DQ_PAYMENT_MISMATCH_JOINED_SQL,
+        "dq_delivery_before_purchase": q.DQ_DELIVERY_BEFORE_PURCHASE_SQL,
+        "dq_idle_sellers": q.DQ_IDLE_SELLERS_SQL,
+        "dq_duplicate_zip_prefixes": q.DQ_DUPLICATE_ZIP_PREFIXES_SQL,
+        "dq_incomplete_geolocation": q.DQ_INCOMPLETE_GEOLOCATION_SQL,
+        "dq_items_missing_order": q.DQ_ITEMS_MISSING_ORDER_SQL,
+        "city_spelling_variants": q.CITY_SPELLING_VARIANTS_SQL,
+        "identity_conflicts": q.IDENTITY_CONFLICTS_SQL,
+    }
+    parts = [_counted(k, v) for k, v in row_checks.items()]
+    parts.append("SELECT 'dq_null_categories', null_category_count FROM ("
+                 + q.DQ_NULL_CATEGORIES_SQL.strip() + ") shop_n")
+    parts.append("SELECT 'dq_reviews_without_comment', reviews_null_comments FROM ("
+                 + q.DQ_REVIEWS_WITHOUT_COMMENT_SQL.strip() + ") shop_r")
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_DATA_QUALITY_SQL = _audit_sql()
+
+PUBLISH_CONSOLIDATED_GEOLOCATION_SQL = cleaning.CLEAN_CONSOLIDATE_GEOLOCATION_SQL
+
+CLEAN_MARKETPLACE_SQL = """
+WITH shop_c AS (SELECT DISTINCT * FROM customers),
+shop_pid AS (SELECT customer_id,
+                    min(customer_id) OVER (PARTITION BY customer_unique_id) AS person_id
+             FROM shop_c),
+shop_people AS (SELECT DISTINCT person_id AS customer_id FROM shop_pid),
+shop_o AS (
+  SELECT o.order_id, coalesce(p.person_id, o.customer_id) AS customer_id
+  FROM (SELECT DISTINCT order_id, customer_id FROM customer_orders) o
+  LEFT JOIN shop_pid p ON p.customer_id = o.customer_id),
+shop_of AS (
+  SELECT order_id, customer_id IS NULL
+         OR customer_id NOT IN (SELECT customer_id FROM shop_people) AS bad FROM shop_o),
+shop_if AS (
+  SELECT CASE WHEN f.order_id IS NULL THEN true
+              WHEN f.bad THEN true
+              WHEN i.product_id IS NULL
+                OR i.product_id NOT IN (SELECT product_id FROM products) THEN true
+              ELSE false END AS bad
+  FROM (SELECT DISTINCT * FROM order_items) i LEFT JOIN shop_of f ON f.order_id = i.order_id)
+SELECT 'customers' AS table_name, 'kept' AS outcome, count(*) AS rows FROM shop_people
+UNION ALL SELECT 'customer_orders', 'kept', count(*) FILTER (WHERE NOT bad) FROM shop_of
+UNION ALL SELECT 'order_items', 'kept', count(*) FILTER (WHERE NOT bad) FROM shop_if
+UNION ALL SELECT 'products', 'kept', count(*) FROM products
+UNION ALL SELECT 'geolocation', 'kept', count(DISTINCT geolocation_zip_code_prefix)
+          + max(CASE WHEN geolocation_zip_code_prefix IS NULL THEN 1 ELSE 0 END) FROM geolocation
+UNION ALL SELECT 'customer_orders', 'exception', count(*) FILTER (WHERE bad) FROM shop_of
+          HAVING count(*) FILTER (WHERE bad) > 0
+UNION ALL SELECT 'order_items', 'exception', count(*) FILTER (WHERE bad) FROM shop_if
+          HAVING count(*) FILTER (WHERE bad) > 0
+"""
+
+
+def _reports_sql() -> str:
+    from marketlens.operators import categories as cat_ops
+    from marketlens.operators import customers as cust_ops
+    from marketlens.operators import products as prod_ops
+    from marketlens.operators import sales as sales_ops
+    names = ["customers_without_orders", "payment_mismatch", "monthly_revenue_growth",
+             "top_products_per_category", "customer_lifetime_value", "sales_rollup",
+             "category_seasonality", "customer_360", "bought_a_never_b", "seller_best_product",
+             "product_pairs", "late_deliveries", "above_state_average",
+             "nth_product_per_category", "category_roots", "active_months",
+             "daily_orders_moving_avg", "order_gaps", "top_sellers_per_state", "running_revenue",
+             "discount_tiers", "order_totals_joined", "product_revenue", "customer_order_counts"]
+    parts = []
+    for n in names:
+        for m in (cat_ops, cust_ops, prod_ops, sales_ops):
+            if hasattr(m, f"{n.upper()}_SQL"):
+                parts.append(_counted(n, getattr(m, f"{n.upper()}_SQL"), "report", "rows"))
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_ANALYTICS_REPORTS_SQL = _reports_sql()
