@@ -565,3 +565,72 @@ JOIN (SELECT DISTINCT * FROM customers) c ON c.customer_id = o.customer_id
 WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
 GROUP BY 1
 """
+
+
+def repeat_purchase_rate_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
+                                     customers: DataFrame, days: int = 90) -> DataFrame:
+    """Share of purchases followed by another purchase in the same category within ``days``.
+
+    A purchase is a distinct (person, product category, purchase date), with
+    orders re-keyed to persons; orders without customer or purchase time and
+    lines of unknown products are left out, and a NULL category is one
+    category.  A purchase repeats when the person's next purchase date in
+    that category falls 1 to ``days`` days later.  Returns, per category and
+    purchase month: ``product_category_name, month, purchases, repeated,
+    repeat_rate``.
+
+    The next purchase is found by position in the global (person, category,
+    date) order and an equi-join on position, so one very active person
+    never lands whole in one task.
+    """
+    o = rekey_to_persons(
+        orders.where(F.col("customer_id").isNotNull()
+                     & F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp"), customers)
+    bought = (
+        items.select("order_id", "product_id")
+        .join(products.select("product_id", "product_category_name"), "product_id")
+        .join(o, "order_id")
+        .select("customer_id", "product_category_name",
+                F.to_date("order_purchase_timestamp").alias("dt"))
+        .distinct()
+    )
+    placed = assign_surrogate_ids(bought, "_pos",
+                                  ["customer_id", "product_category_name", "dt"])
+    following = placed.select((F.col("_pos") - 1).alias("_pos"),
+                              F.col("customer_id").alias("_next_customer"),
+                              F.col("product_category_name").alias("_next_category"),
+                              F.col("dt").alias("_next_dt"))
+    same = (F.col("customer_id") == F.col("_next_customer")) & \
+        F.col("product_category_name").eqNullSafe(F.col("_next_category"))
+    gap = F.datediff(F.col("_next_dt"), F.col("dt"))
+    repeat = F.coalesce(same & (gap >= 1) & (gap <= days), F.lit(False))
+    return (
+        placed.join(following, "_pos", "left")
+        .groupBy("product_category_name",
+                 F.date_format(F.col("dt"), "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("purchases"),
+             F.count(F.when(repeat, F.lit(1))).alias("repeated"))
+        .select("product_category_name", "month", "purchases", "repeated",
+                (F.col("repeated").cast("double") / F.col("purchases").cast("double"))
+                .alias("repeat_rate"))
+    )
+
+
+REPEAT_PURCHASE_RATE_BY_CATEGORY_SQL = "WITH " + _person_orders_cte() + """,
+shop_b AS (
+  SELECT DISTINCT o.customer_id, p.product_category_name,
+         CAST(o.order_purchase_timestamp AS DATE) AS dt
+  FROM order_items i JOIN products p ON p.product_id = i.product_id
+  JOIN shop_orders o ON o.order_id = i.order_id
+  WHERE o.customer_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+shop_n AS (
+  SELECT *, lead(dt) OVER (PARTITION BY customer_id, product_category_name ORDER BY dt)
+              AS next_dt
+  FROM shop_b)
+SELECT product_category_name, strftime(dt, '%Y-%m') AS month, count(*) AS purchases,
+       count(*) FILTER (WHERE next_dt - dt BETWEEN 1 AND 90) AS repeated,
+       CAST(count(*) FILTER (WHERE next_dt - dt BETWEEN 1 AND 90) AS DOUBLE)
+         / CAST(count(*) AS DOUBLE) AS repeat_rate
+FROM shop_n GROUP BY 1, 2
+"""

@@ -451,3 +451,8 @@ def seller_delivery_performance(spark, root):
 
 def review_score_by_delay(spark, root):
     return delivery.review_score_by_delay(*_x(spark, root, "customer_orders", "order_reviews"))
+
+
+def repeat_purchase_rate_by_category(spark, root):
+    return customers.repeat_purchase_rate_by_category(
+        *_x(spark, root, "customer_orders", "order_items", "products", "customers"))
