@@ -391,8 +391,7 @@ def _wide_join(customers: DataFrame, orders: DataFrame, items: DataFrame,
     # without orders: adaptive execution can split a hot customer on either
     # side of an inner join, but only the preserved side of an outer join.
     with_orders = c.join(o, F.col("customers__customer_id") == F.col("customer_orders__customer_id"))
-    order_ids = o.select(F.col("customer_orders__customer_id").alias("customers__customer_id")) \
-        .distinct()
+    order_ids = orders.select(F.col("customer_id").alias("customers__customer_id")).distinct()
     without = c.join(order_ids, "customers__customer_id", "left_anti")
     for col in o.columns:
         without = without.withColumn(col, F.lit(None).cast(o.schema[col].dataType))
