@@ -27,25 +27,29 @@ STAGED_LAYOUT = (
     ("customers", "customer_id"),
 )
 
+# Below this estimated size of the keyed extracts, staging costs more in
+# writes than it saves in repeated shuffles.
+STAGE_ABOVE_BYTES = 8 << 30
+
 
 def _count(df: DataFrame, label: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(label).alias("check_name"), "violations")
 
 
-def audit_checks(t: dict[str, DataFrame]) -> DataFrame:
+def audit_checks(t: dict[str, DataFrame], raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per data-quality check: ``check_name, violations``.
 
     Row-returning checks count their rows; the two counting checks report
     their count; the city list counts every distinct city (no limit).  The
-    checks share their de-duplicated inputs, and Spark reuses identical
-    exchanges across them within the one job.
+    key check counts raw rows, so it reads ``raw`` (default ``t``); every
+    other check counts distinct rows and may read de-duplicated copies.
     """
     o, i, p = t["customer_orders"], t["order_items"], t["order_payments"]
     c, pr, s, g, r = t["customers"], t["products"], t["sellers"], t["geolocation"], \
         t["order_reviews"]
     counted = [
-        ("primary_key_violations", quality.primary_key_violations(t)),
+        ("primary_key_violations", quality.primary_key_violations(raw or t)),
         ("foreign_key_violations", quality.foreign_key_violations(t)),
         ("dq_duplicate_customers", quality.dq_duplicate_customers(c)),
         ("dq_orphan_orders", quality.dq_orphan_orders(o, c)),
@@ -71,10 +75,16 @@ def audit_checks(t: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def audit_data_quality(spark: SparkSession, tables: dict[str, DataFrame],
-                       database: str) -> DataFrame:
-    """Run every check, write the report as table ``audit_data_quality`` and return it."""
-    name = save_table(audit_checks(tables), database, "audit_data_quality")
+def audit_data_quality(spark: SparkSession, tables: dict[str, DataFrame], database: str,
+                       stage_above_bytes: int = STAGE_ABOVE_BYTES) -> DataFrame:
+    """Run every check, write the report as table ``audit_data_quality`` and return it.
+
+    On large extracts the keyed tables are first de-duplicated and laid out
+    by their join key once (``stage_extracts``), so the checks share those
+    copies instead of each shuffling the raw extracts again.
+    """
+    staged = stage_if_large(spark, tables, database, stage_above_bytes)
+    name = save_table(audit_checks(staged, raw=tables), database, "audit_data_quality")
     return spark.table(name)
 
 
@@ -231,6 +241,23 @@ def stage_extracts(spark: SparkSession, tables: dict[str, DataFrame], database:
     return staged
 
 
+def estimated_bytes(tables: dict[str, DataFrame]) -> int:
+    """Catalyst's size estimate of the keyed extracts (from file sizes; runs no job)."""
+    total = 0
+    for name, _ in STAGED_LAYOUT:
+        stats = tables[name]._jdf.queryExecution().optimizedPlan().stats()
+        total += int(str(stats.sizeInBytes()))
+    return total
+
+
+def stage_if_large(spark: SparkSession, tables: dict[str, DataFrame], database: str,
+                   stage_above_bytes: int = STAGE_ABOVE_BYTES) -> dict[str, DataFrame]:
+    """``stage_extracts`` when the keyed extracts are larger than ``stage_above_bytes``."""
+    if estimated_bytes(tables) > stage_above_bytes:
+        return stage_extracts(spark, tables, database)
+    return tables
+
+
 def write_tables(frames: dict[str, DataFrame], database: str, parallel: int = 4) -> list[str]:
     """Write each frame as a table named by its key; up to ``parallel`` jobs at once.
 
@@ -243,14 +270,16 @@ def write_tables(frames: dict[str, DataFrame], database: str, parallel: int = 4)
 
 
 def publish_analytics_reports(spark: SparkSession, tables: dict[str, DataFrame],
-                              database: str, parallel: int = 8) -> DataFrame:
+                              database: str, parallel: int = 8,
+                              stage_above_bytes: int = STAGE_ABOVE_BYTES) -> DataFrame:
     """Write each report as a table named after it, replacing an earlier run's.
 
-    The keyed extracts are staged once (see ``stage_extracts``), then the
-    reports are written, several at a time.  Returns ``report, rows`` with
-    the row count of each written table.
+    On large extracts the keyed tables are staged once (``stage_extracts``);
+    the reports are then written, several at a time.  Returns ``report,
+    rows`` with the row count of each written table.
     """
-    reports = analytics_reports(spark, stage_extracts(spark, tables, database))
+    reports = analytics_reports(spark, stage_if_large(spark, tables, database,
+                                                      stage_above_bytes))
     written = write_tables(reports, database, parallel)
     out = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
            .select(F.lit(report).alias("report"), "rows")

@@ -19,10 +19,12 @@ def extracts(spark, small_root):
             for n in CATALOG_TABLES + ("discount_requests",)}
 
 
-def test_audit_report_counts_every_check(spark, extracts):
+@pytest.mark.parametrize("stage_above", [0, 1 << 60])
+def test_audit_report_counts_every_check(spark, extracts, stage_above):
     db = fresh_database(spark, "test_audit")
     report = {r["check_name"]: r["violations"]
-              for r in pipelines.audit_data_quality(spark, extracts, db).collect()}
+              for r in pipelines.audit_data_quality(spark, extracts, db,
+                                                    stage_above_bytes=stage_above).collect()}
     assert len(report) == 17
     t = extracts
     assert report["dq_orphan_orders"] == quality.dq_orphan_orders(
@@ -108,10 +110,12 @@ def test_clustered_copies_join_without_exchange(spark, extracts):
                    .collect()), key=str)
 
 
-def test_reports_are_replaced_on_rerun(spark, extracts):
+def test_reports_are_replaced_on_rerun(spark, extracts, small_root):
     db = fresh_database(spark, "test_reports")
-    first = {r["report"]: r["rows"]
-             for r in pipelines.publish_analytics_reports(spark, extracts, db).collect()}
+    report_df = pipelines.publish_analytics_reports(spark, extracts, db, stage_above_bytes=0)
+    ok, msg = oracle.compare(report_df, small_root, pipelines.PUBLISH_ANALYTICS_REPORTS_SQL)
+    assert ok, msg
+    first = {r["report"]: r["rows"] for r in report_df.collect()}
     assert len(first) == 24
     assert first["payment_mismatch"] == sales.payment_mismatch(
         extracts["customer_orders"], extracts["order_items"], extracts["order_payments"]).count()
