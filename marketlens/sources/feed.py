@@ -31,13 +31,13 @@ def _blank(c: Column) -> Column:
 def _parse_line_number(c: Column) -> Column:
     digits = F.regexp_replace(c, "^0+", "")
     small = c.rlike(_DIGITS) & (F.length(digits) <= 10) & (F.length(digits) > 0)
-    value = F.when(small, digits.cast("bigint"))
+    value = F.when(small, digits.try_cast("bigint"))
     return F.when((value >= 1) & (value <= 2147483647), value.cast("int"))
 
 
 def _parse_time(c: Column) -> Column:
     def part(start: int, n: int) -> Column:
-        return F.substring(c, start, n).cast("int")
+        return F.substring(c, start, n).try_cast("int")
 
     ok = c.rlike(_TIME) & (part(18, 2) <= 59)
     ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
@@ -46,7 +46,7 @@ def _parse_time(c: Column) -> Column:
 
 
 def _parse_money(c: Column) -> Column:
-    return F.when(c.rlike(_MONEY), c.cast(MONEY))
+    return F.when(c.rlike(_MONEY), c.try_cast(MONEY))
 
 
 def parse_feed(feed: DataFrame, keep_text: bool = False) -> DataFrame:
