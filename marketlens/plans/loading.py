@@ -49,21 +49,22 @@ def load_typed_extracts(spark: SparkSession, tables: dict[str, DataFrame],
     geolocation rows get dense ``geolocation_id`` values.  Returns
     ``table_name, reason, rejected`` for every table and reason with a reject.
     """
-    rejects = []
+    from marketlens.plans.pipelines import write_tables
+    rejects, accepted = [], {}
     for name in CATALOG_TABLES:
         raw = tables[name]
         cols = [f.name for f in EXTRACT_SCHEMAS[name].fields]
         tagged = raw.select(*cols).withColumn("_reason", reject_reason(name, cols))
-        accepted = tagged.where(F.col("_reason").isNull()).drop("_reason")
+        accepted[name] = tagged.where(F.col("_reason").isNull()).drop("_reason")
         if name == "geolocation":
-            accepted = assign_geolocation_ids(accepted)
-        save_table(accepted, database, name)
+            accepted[name] = assign_geolocation_ids(accepted[name])
         rejects.append(
             tagged.where(F.col("_reason").isNotNull()).select(
                 F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
                 F.to_json(F.struct(*cols)).alias("row_json"))
         )
-    quarantine = save_table(reduce(DataFrame.unionByName, rejects), database, "load_rejects")
+    accepted["load_rejects"] = reduce(DataFrame.unionByName, rejects)
+    quarantine = write_tables(accepted, database)[-1]
     return spark.table(quarantine).groupBy("table_name", "reason") \
         .agg(F.count(F.lit(1)).alias("rejected"))
 

@@ -108,24 +108,22 @@ def clean_marketplace(spark: SparkSession, tables: dict[str, DataFrame],
             flagged_orders.select("order_id", "reason"), "order_id"))
     flagged_lines = cut_lineage(flagged_lines)
 
-    written = {
-        "customers": save_table(people, database, "customers"),
-        "customer_orders": save_table(
-            flagged_orders.where(F.col("reason").isNull()).drop("reason"),
-            database, "customer_orders"),
-        "order_items": save_table(
-            flagged_lines.where(F.col("reason").isNull()).drop("reason"),
-            database, "order_items"),
-        "products": save_table(cleaning.clean_fill_categories(prods), database, "products"),
-        "geolocation": save_table(cleaning.clean_consolidate_geolocation(geo), database,
-                                  "geolocation"),
-    }
     exceptions = flagged_orders.where(F.col("reason").isNotNull()).select(
         F.lit("customer_orders").alias("table_name"), "order_id",
         F.lit(None).cast("int").alias("order_item_id"), "reason",
     ).unionByName(flagged_lines.where(F.col("reason").isNotNull()).select(
         F.lit("order_items").alias("table_name"), "order_id", "order_item_id", "reason"))
-    exc = save_table(exceptions, database, "exceptions")
+    frames = {
+        "customers": people,
+        "customer_orders": flagged_orders.where(F.col("reason").isNull()).drop("reason"),
+        "order_items": flagged_lines.where(F.col("reason").isNull()).drop("reason"),
+        "products": cleaning.clean_fill_categories(prods),
+        "geolocation": cleaning.clean_consolidate_geolocation(geo),
+        "exceptions": exceptions,
+    }
+    names = dict(zip(frames, write_tables(frames, database)))
+    exc = names.pop("exceptions")
+    written = names
 
     kept = [spark.table(n).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(t).alias("table_name"), F.lit("kept").alias("outcome"), "rows")
@@ -174,12 +172,16 @@ def cluster_order_tables(spark: SparkSession, tables: dict[str, DataFrame], data
     Returns ``copy_name, cluster_key, rows``.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = []
-    for copy, source, key in CLUSTERED_COPIES:
-        df = tables[source]
-        name = save_table(df.repartition(n, key), database, copy, bucket_by=(n, key))
-        out.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(copy).alias("copy_name"), F.lit(key).alias("cluster_key"), "rows"))
+
+    def write(copy: tuple[str, str, str]) -> str:
+        name, source, key = copy
+        return save_table(tables[source].repartition(n, key), database, name, bucket_by=(n, key))
+
+    with ThreadPoolExecutor(max_workers=len(CLUSTERED_COPIES)) as pool:
+        names = list(pool.map(write, CLUSTERED_COPIES))
+    out = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+               F.lit(copy).alias("copy_name"), F.lit(key).alias("cluster_key"), "rows")
+           for name, (copy, _, key) in zip(names, CLUSTERED_COPIES)]
     return reduce(DataFrame.unionByName, out)
 
 
