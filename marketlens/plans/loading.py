@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.keys import assign_geolocation_ids
+from marketlens.plans.pipelines import write_tables
 from marketlens.plans.warehouse import cut_lineage, save_table, table_name
-from marketlens.schema import CATALOG_TABLES, EXTRACT_SCHEMAS, PRIMARY_KEYS, TEXT_LIMITS
+from marketlens.schema import (
+    CATALOG_TABLES, EXTRACT_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS,
+)
 from marketlens.sources.feed import LINE_FIELDS, parse_feed
 
 
@@ -49,7 +52,6 @@ def load_typed_extracts(spark: SparkSession, tables: dict[str, DataFrame],
     geolocation rows get dense ``geolocation_id`` values.  Returns
     ``table_name, reason, rejected`` for every table and reason with a reject.
     """
-    from marketlens.plans.pipelines import write_tables
     rejects, accepted = [], {}
     for name in CATALOG_TABLES:
         raw = tables[name]
@@ -237,7 +239,6 @@ def append_batch(spark: SparkSession, database: str, table: str, rows: DataFrame
     parent.  Nothing is written when a check fails or ``commit`` is false.
     Returns one row: ``rows, key_violations, orphans, committed``.
     """
-    from marketlens.schema import FOREIGN_KEYS
     target = spark.table(table_name(database, table))
     batch = cut_lineage(rows.select(*target.columns))
     keys = list(PRIMARY_KEYS.get(table, ()))

@@ -294,7 +294,7 @@ def _counted(label: str, sql: str, column: str = "check_name", value: str = "vio
 
 
 def _audit_sql() -> str:
-    from marketlens.operators import quality as q
+    q = quality
     row_checks = {
         "primary_key_violations": q.PRIMARY_KEY_VIOLATIONS_SQL,
         "foreign_key_violations": q.FOREIGN_KEY_VIOLATIONS_SQL,
@@ -358,10 +358,6 @@ UNION ALL SELECT 'order_items', 'exception', count(*) FILTER (WHERE bad) FROM sh
 
 
 def _reports_sql() -> str:
-    from marketlens.operators import categories as cat_ops
-    from marketlens.operators import customers as cust_ops
-    from marketlens.operators import products as prod_ops
-    from marketlens.operators import sales as sales_ops
     names = ["customers_without_orders", "payment_mismatch", "monthly_revenue_growth",
              "top_products_per_category", "customer_lifetime_value", "sales_rollup",
              "category_seasonality", "customer_360", "bought_a_never_b", "seller_best_product",
@@ -371,7 +367,7 @@ def _reports_sql() -> str:
              "discount_tiers", "order_totals_joined", "product_revenue", "customer_order_counts"]
     parts = []
     for n in names:
-        for m in (cat_ops, cust_ops, prod_ops, sales_ops):
+        for m in (categories, customers, products, sales):
             if hasattr(m, f"{n.upper()}_SQL"):
                 parts.append(_counted(n, getattr(m, f"{n.upper()}_SQL"), "report", "rows"))
     return "\nUNION ALL\n".join(parts)
