@@ -144,10 +144,15 @@ FROM products
 """
 
 
-def clean_flag_timestamps(orders: DataFrame) -> DataFrame:
-    """Every distinct order plus ``invalid_timestamps``: delivered before purchase."""
+def clean_flag_timestamps(orders: DataFrame, distinct: bool = False) -> DataFrame:
+    """Every distinct order plus ``invalid_timestamps``: delivered before purchase.
+
+    ``distinct=True`` says the orders hold no copies, which skips the
+    de-duplication.
+    """
     bad = F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")
-    return distinct_rows(orders, "customer_orders").select(
+    rows = orders if distinct else distinct_rows(orders, "customer_orders")
+    return rows.select(
         *ORDER_COLUMNS, F.coalesce(bad, F.lit(False)).alias("invalid_timestamps")
     )
 
@@ -160,7 +165,8 @@ FROM (SELECT DISTINCT * FROM customer_orders)
 
 
 def quarantine_flags(orders: DataFrame, items: DataFrame, customers: DataFrame,
-                     products: DataFrame) -> tuple[DataFrame, DataFrame]:
+                     products: DataFrame, distinct_orders: bool = False,
+                     ) -> tuple[DataFrame, DataFrame]:
     """Distinct orders and lines, each with ``reason`` (NULL when kept).
 
     Orders: 'missing_customer' when customer_id is NULL or unknown.  Lines:
@@ -170,7 +176,7 @@ def quarantine_flags(orders: DataFrame, items: DataFrame, customers: DataFrame,
     """
     known_customers = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
     order_rows = (
-        distinct_rows(orders, "customer_orders")
+        (orders if distinct_orders else distinct_rows(orders, "customer_orders"))
         .join(known_customers, "customer_id", "left")
         .withColumn("reason", F.when(F.col("_c").isNull(), F.lit("missing_customer")))
         .drop("_c")

@@ -100,11 +100,13 @@ def clean_marketplace(spark: SparkSession, tables: dict[str, DataFrame],
     raw_orders, items, raw_customers = (tables["customer_orders"], tables["order_items"],
                                         tables["customers"])
     prods, geo = tables["products"], tables["geolocation"]
-    rekeyed = cleaning.orders_by_person(raw_orders, raw_customers)
+    # Re-keyed orders are written once and are free of copies from then on.
+    rekeyed = cut_lineage(cleaning.orders_by_person(raw_orders, raw_customers))
     people = cleaning.clean_dedup_customers(raw_customers)
-    flagged_orders, flagged_lines = cleaning.quarantine_flags(rekeyed, items, people, prods)
+    flagged_orders, flagged_lines = cleaning.quarantine_flags(rekeyed, items, people, prods,
+                                                              distinct_orders=True)
     flagged_orders = cut_lineage(
-        cleaning.clean_flag_timestamps(rekeyed).join(
+        cleaning.clean_flag_timestamps(rekeyed, distinct=True).join(
             flagged_orders.select("order_id", "reason"), "order_id"))
     flagged_lines = cut_lineage(flagged_lines)
 
