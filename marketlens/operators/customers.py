@@ -150,8 +150,8 @@ def bought_a_never_b(orders: DataFrame, items: DataFrame, products: DataFrame,
     NOT IN is NULL-aware: a NULL buyer of ``b`` empties the result, and a
     NULL buyer of ``a`` survives only when nobody bought ``b``.  Spark plans
     NOT IN as a broadcast null-aware anti join, which would broadcast every
-    buyer of ``b``; instead the per-customer flags are filtered with two
-    scalar summaries of the ``b`` side.
+    buyer of ``b``; instead the per-customer flags are filtered with one
+    scalar summary of the ``b`` side (how many buyers, how many NULL).
     """
     flags = _category_buyers(orders, items, products, a, b)
     b_summary = flags.where(F.col("has_b") == 1).agg(F.struct(
