@@ -4,8 +4,8 @@ Weight and size depend on the category, so a random forest over the four
 measurements (log-scaled) learns the category of the products that have
 one.  Training and scoring are Spark ML jobs: the forest is grown from
 per-partition statistics and applied row by row on the executors.
-Products whose id ends in '0' or '1' are held out from training to measure
-accuracy.
+Labelled products whose id ends in '0' or '1' are held out from training to
+measure accuracy.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def _features(products: DataFrame) -> DataFrame:
         "product_id", "product_category_name",
         *[F.coalesce(F.log1p(F.col(c).cast("double")), F.lit(-1.0)).alias(f"f_{c}")
           for c in DIMENSIONS],
-        F.substring(F.col("product_id"), -1, 1).isin("0", "1").alias("in_holdout"),
+        (F.col("product_category_name").isNotNull()
+         & F.substring(F.col("product_id"), -1, 1).isin("0", "1")).alias("in_holdout"),
     )
 
 

@@ -94,6 +94,9 @@ def test_category_model_form_and_accuracy(spark, data_dir):
         expected = prods.where("product_category_name IS NULL OR substring(product_id, -1, 1) "
                                "IN ('0', '1')").count()
         assert len(rows) == expected == len({r["product_id"] for r in rows})
+        labelled = {r[0] for r in prods.where("product_category_name IS NOT NULL")
+                    .select("product_id").collect()}
+        assert all(r["in_holdout"] == (r["product_id"] in labelled) for r in rows)
         acc = holdout_accuracy(pred, prods).collect()[0]
         if acc["n"] >= 500:
             assert acc["accuracy"] >= 0.5
