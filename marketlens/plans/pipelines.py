@@ -246,11 +246,16 @@ def stage_extracts(spark: SparkSession, tables: dict[str, DataFrame], database:
 
 
 def estimated_bytes(tables: dict[str, DataFrame]) -> int:
-    """Catalyst's size estimate of the keyed extracts (from file sizes; runs no job)."""
+    """Catalyst's size estimate of the keyed extracts (from file sizes; runs no job).
+
+    Sessions without a JVM handle (Spark Connect) report 0, so nothing is staged.
+    """
     total = 0
     for name, _ in STAGED_LAYOUT:
-        stats = tables[name]._jdf.queryExecution().optimizedPlan().stats()
-        total += int(str(stats.sizeInBytes()))
+        jdf = getattr(tables[name], "_jdf", None)
+        if jdf is None:
+            return 0
+        total += int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return total
 
 
