@@ -18,6 +18,7 @@ from marketlens.functions.calendar import month_text
 from marketlens.functions.text import clean_state
 from marketlens.operators.cleaning import orders_by_person, rekey_to_persons
 from marketlens.operators.keys import assign_surrogate_ids
+from marketlens.plans.warehouse import cut_lineage
 from marketlens.operators.quality import CUSTOMER_COLUMNS
 from marketlens.operators.sales import paid_orders
 from marketlens.schema import MONEY_TOTAL
@@ -206,9 +207,12 @@ def above_state_average(customers: DataFrame, orders: DataFrame,
     The comparison is exact: ``total * n > sum`` with the state's sum and
     count of non-NULL totals, so no rounded average is involved.  Per-state
     figures come from an aggregate joined back (states are few), never from
-    a window over a state, which would put a large state in one task.
+    a window over a state, which would put a large state in one task.  The
+    per-customer totals feed both sides, so they are written once (one row
+    per customer, far less than the payments and orders they come from)
+    instead of joining payments, orders and customers twice.
     """
-    totals = (
+    totals = cut_lineage(
         paid_orders(orders, payments, ["customer_id"])
         .groupBy("customer_id")
         .agg(F.sum("payment_value").alias("total"))
