@@ -3,8 +3,8 @@
 The patterns find addresses, IPs, card and phone numbers in their standard
 form.  The model scores whole candidate spans and jointly chooses boundaries
 and kinds, which also finds other ways of writing them: phone numbers without
-a country code, ``name at mail dot com``.  It only looks around digits and
-``@``, since every kind has some.
+a country code, ``name at mail dot com``.  It only looks around digits, ``@``
+and ``dot``, since every kind has some.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
 _TRIGGER = re.compile(r"[0-9@]")
 
-#: Tokens of the longest entity, and tokens of context on each side of a digit or ``@``.
+#: Tokens of the longest entity, and tokens of context on each side of these.
 LONGEST, CONTEXT = 16, 6
 
 
@@ -115,12 +115,12 @@ def _segment(text: str, tokens: Sequence[tuple[int, int]], words: Sequence[str],
 
 
 def _regions(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Token sequences around digits and ``@``."""
+    """Token sequences around digits, ``@`` and ``dot``."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     region: list[tuple[int, int]] = []
     reach = taken = 0
     for i, (a, _) in enumerate(tokens):
-        if _TRIGGER.match(text, a):
+        if _TRIGGER.match(text, a) or text.startswith(" dot ", a - 1):
             first = max(i - CONTEXT, taken)
             if first > reach and region:
                 yield region + tokens[taken:reach]
@@ -136,7 +136,7 @@ def _regions(text: str) -> Iterator[list[tuple[int, int]]]:
 def model_spans(text: str, model: SegmentModel) -> list[Span]:
     """Spans that the model finds."""
     found: list[Span] = []
-    if _TRIGGER.search(text):
+    if _TRIGGER.search(text) or " dot " in text:
         for tokens in _regions(text):
             for begin, end, kind in model.decode(len(tokens), _candidates(text, tokens)):
                 found.append((kind, tokens[begin][0], tokens[end - 1][1]))
