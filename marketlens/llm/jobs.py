@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, mixing, pii, quality, simhash
+from marketlens.llm import (
+    decontamination, embeddings, language_model, mixing, pii, quality, simhash, toxicity,
+)
 from marketlens.llm.labelled import fold
 
 #: A document counts as of the predicted class from this score on.
@@ -43,6 +45,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select("document.doc_id", "source", "phase", "block", "slot", "position")
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out for evaluation."""
+    documents, held_out = _table(spark, root, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = toxicity.fit_toxicity(documents, _table(spark, root, "labels"), ~held_out)
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             toxicity.toxicity_score(spark, model, F.col("text")).alias("score"))
+            .withColumn("predicted", _decided(F.col("score"))))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document under a model trained on all of them."""
+    documents = _table(spark, root, "documents")
+    vocabulary = language_model.build_vocabulary(documents)
+    network = language_model.fit_network(documents, vocabulary)
+    scored = documents.select("doc_id", language_model.likelihood(
+        documents, network, vocabulary, F.col("text")).alias("score"))
+    return scored.select("doc_id", "score.n_tokens", "score.log_likelihood",
+                         F.try_divide("score.log_likelihood", "score.n_tokens").alias("per_token"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how much of it consists of benchmark passages, and of which items."""
     found = decontamination.benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
@@ -57,6 +79,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
                         "component_id")
 
 
+def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and its group."""
+    return embeddings.duplicate_vectors(_table(spark, root, "embeddings"))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = _table(spark, root, "documents").select(
