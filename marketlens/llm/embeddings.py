@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.tiles import TILE_ROWS, across, compare_cells, spanning_links, tile_cells
+from marketlens.llm.tiles import TILE_ROWS, across, compare_cells, smallest_reached, tile_cells
 from marketlens.plans.warehouse import cut_lineage
 
 #: Vectors that the rotation is learned from, at most.
@@ -100,7 +100,7 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, band_b
         F.xxhash64(F.lit(i), "width", F.col("code").bitwiseAND(F.lit(m)))
         for i, m in enumerate(signed)))).alias("band", "bucket"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame | None:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
         rows = _unit(np.frombuffer(b"".join(group["vector"]), dtype=kind)
                      .reshape(len(group), -1).astype(np.float64))
         near = rows @ rows.T >= min_cosine
@@ -112,16 +112,14 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, band_b
         for mask in signed[:band]:      # another table has compared these
             met = differ & mask == 0
             near[a[met], b[met]] = False
-        some = np.flatnonzero(near.any(axis=1))
-        if not len(some):
-            return None
         nodes = group["node"].to_numpy()
-        links = pd.DataFrame({"node": nodes[some], "links": near[some] @ group["copies"].to_numpy()})
-        return links.merge(spanning_links(nodes, near), on="node", how="left").astype({"target": "Int64"})
+        places, targets = smallest_reached(nodes, near)
+        return pd.DataFrame({"node": nodes[places], "links": near[places] @ group["copies"].to_numpy(),
+                             "target": targets})
 
     found = cut_lineage(compare_cells(tile_cells(tables, "node", 0, tile_rows), compare,
                                       "node long, links long, target long"))
-    roots = connected_components(found.where("target is not null").select("node", "target"))
+    roots = connected_components(found.select("node", "target"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = (distinct.select("node", "first_id", "copies").join(links, "node", "left")
                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))

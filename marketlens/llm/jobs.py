@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontamination, embeddings, language_model, mixing, pii, quality, simhash, toxicity,
+    decontamination, embeddings, language_model, main_text, mixing, pii, quality, secret_scan,
+    simhash, toxicity,
 )
 from marketlens.llm.labelled import fold
 
@@ -79,6 +80,31 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
                         "component_id")
 
 
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    documents = _table(spark, root, "documents")
+    ratios = secret_scan.fit_ratios(secret_scan.labelled_strings(documents))
+    found = secret_scan.find_secrets(documents, ratios)
+    kinds = [p[0] for p in secret_scan.PATTERNS]
+
+    def by_start(spans: Column) -> Column:
+        order = F.array(*map(F.lit, [*kinds, secret_scan.RANDOM]))
+        placed = F.array_sort(F.transform(spans, lambda s: F.struct(
+            s["start"], F.array_position(order, s["kind"]), s["end"], s["kind"])))
+        return _digest(placed)
+
+    return found.select("doc_id", *(_count(F.col("known"), k).alias(f"n_{k}") for k in kinds),
+                        F.sha2(by_start(F.col("known")), 256).alias("base_sha256"),
+                        by_start(F.concat("known", "random")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages")
+    return (pages.select("page_id", "url", main_text.extracted_text(spark, F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
 def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's number of near-duplicates and its group."""
     return embeddings.duplicate_vectors(_table(spark, root, "embeddings"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.tiles import TILE_ROWS, across, compare_cells, spanning_links, tile_cells
+from marketlens.llm.tiles import TILE_ROWS, across, compare_cells, smallest_reached, tile_cells
 from marketlens.plans.warehouse import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -80,11 +80,12 @@ def similar_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, parts: i
         F.explode(F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m)))
                             for i, m in enumerate(signed)))).alias("bucket"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame | None:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
         values = group["fingerprint"].to_numpy()
         near = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= max_distance
         np.fill_diagonal(near, False)
-        return spanning_links(values, across(group, near))
+        places, targets = smallest_reached(values, across(group, near))
+        return pd.DataFrame({"node": values[places], "target": targets})
 
     cells = tile_cells(rows, "fingerprint", max_distance, tile_rows)
     return connected_components(compare_cells(cells, compare, "node long, target long"))

@@ -50,12 +50,11 @@ def tile_cells(rows: DataFrame, node: str, radius: int, tile_rows: int = TILE_RO
             .drop("level", "first", "last", "from", "to", "_other"))
 
 
-def compare_cells(cells: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame | None],
-                  schema: str) -> DataFrame:
-    """Run ``compare`` on the rows of each cell; it may return None."""
+def compare_cells(cells: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Run ``compare`` on the rows of each cell that has two or more."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches):
-            if len(group) > 1 and (found := compare(group)) is not None and len(found):
+            if len(group) > 1 and len(found := compare(group)):
                 yield found
 
     return (cells.repartition(*CELL).sortWithinPartitions(*CELL)
@@ -95,23 +94,18 @@ def across(group: pd.DataFrame, linked: np.ndarray) -> np.ndarray:
     return linked
 
 
-def spanning_links(nodes: np.ndarray, linked: np.ndarray) -> pd.DataFrame | None:
-    """For each linked node, one link to the smallest node that it reaches inside ``linked``.
+def smallest_reached(nodes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of linked nodes, and for each the smallest node that it reaches inside ``linked``.
 
-    It joins the same nodes as all pairs do, with one row a node.
+    Links from each node to that one join the same nodes as all pairs do, with one row a node.
     """
-    some = np.flatnonzero(linked.any(axis=1))
-    if not len(some):
-        return None
-    nodes, linked = nodes[some], linked[np.ix_(some, some)]
-    order = np.argsort(nodes)
-    nodes, linked = nodes[order], linked[np.ix_(order, order)]
-    label = np.arange(len(nodes))
+    places = np.flatnonzero(linked.any(axis=1))
+    places = places[np.argsort(nodes[places])]
+    linked = linked[np.ix_(places, places)]
+    label = np.arange(len(places))
     while True:
-        reached = np.minimum(label, np.where(linked, label, len(nodes)).min(axis=1))
+        reached = np.minimum(label, np.where(linked, label, len(places)).min(axis=1, initial=len(places)))
         reached = reached[reached]
         if (reached == label).all():
-            break
+            return places, nodes[places[label]]
         label = reached
-    other = label != np.arange(len(nodes))
-    return pd.DataFrame({"node": nodes[other], "target": nodes[label[other]]})
