@@ -125,9 +125,14 @@ FROM geolocation GROUP BY geolocation_zip_code_prefix
 
 
 def clean_fill_categories(products: DataFrame, fill: str = "unknown") -> DataFrame:
-    """Fill NULL categories with ``fill`` and mark them in ``category_missing``."""
+    """Fill NULL categories with ``fill`` and mark them in ``category_missing``.
+
+    Products that an earlier run has filled keep their mark.
+    """
     missing = F.col("product_category_name").isNull()
-    cols = [c for c in products.columns]
+    if "category_missing" in products.columns:
+        missing = F.col("category_missing") | missing
+    cols = [c for c in products.columns if c != "category_missing"]
     return products.select(
         *[F.coalesce(F.col(c), F.lit(fill)).alias(c) if c == "product_category_name" else F.col(c)
           for c in cols],

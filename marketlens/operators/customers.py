@@ -397,14 +397,14 @@ def _wide_join(customers: DataFrame, orders: DataFrame, items: DataFrame,
     with_orders = c.join(o, F.col("customers__customer_id") == F.col("customer_orders__customer_id"))
     order_ids = orders.select(F.col("customer_id").alias("customers__customer_id")).distinct()
     without = c.join(order_ids, "customers__customer_id", "left_anti")
-    for col in o.columns:
-        without = without.withColumn(col, F.lit(None).cast(o.schema[col].dataType))
-    return (
-        with_orders.unionByName(without)
+    joined = (
+        with_orders
         .join(i, F.col("customer_orders__order_id") == F.col("order_items__order_id"), "left")
         .join(r, F.col("customer_orders__order_id") == F.col("order_reviews__order_id"), "left")
         .join(p, F.col("order_items__product_id") == F.col("products__product_id"), "left")
     )
+    # Added last: without an order id, they would all meet in one task of the joins above.
+    return joined.unionByName(without, allowMissingColumns=True)
 
 
 def customer_360(customers: DataFrame, orders: DataFrame, items: DataFrame,

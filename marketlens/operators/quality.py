@@ -90,10 +90,10 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         rows = distinct_rows(tables[child].where(F.col(col).isNotNull()), child, [col])
-        parent_keys = tables[parent].select(F.col(pcol).alias(col)).distinct()
-        orphans = rows.join(parent_keys, col, "left_anti")
+        # Counted before the join, so that a key with very many rows is one row in it.
+        counted = rows.groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
         parts.append(
-            orphans.groupBy(col).agg(F.count(F.lit(1)).alias("cnt")).select(
+            counted.join(tables[parent].select(F.col(pcol).alias(col)), col, "left_anti").select(
                 F.lit(f"{child}.{col}").alias("reference"),
                 F.col(col).alias("key_value"),
                 F.col("cnt"),
@@ -157,7 +157,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)
 def dq_items_missing_product(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines whose product_id is NULL or unknown."""
     return distinct_rows(items, "order_items") \
-        .join(products.select("product_id").distinct(), "product_id", "left_anti") \
+        .join(products.select("product_id"), "product_id", "left_anti") \
         .select(*ITEM_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from marketlens.operators import (
     approx, categories, cleaning, customers, delivery, imputation, keys, products, quality, sales,
 )
 from marketlens.plans import loading, pipelines
-from marketlens.plans.warehouse import fresh_database
+from marketlens.plans.warehouse import fresh_database, lasting_database
 from marketlens.schema import CATALOG_TABLES, PRIMARY_KEYS
 from marketlens.sources.extracts import read_extract
 from marketlens.streaming import feed as fs
@@ -120,8 +120,8 @@ def clean_flag_timestamps(spark, root):
 
 
 def clean_quarantine_orphans(spark, root):
-    return cleaning.clean_quarantine_orphans(
-        *_x(spark, root, "customer_orders", "order_items", "customers", "products"))
+    return pipelines.quarantine_orphans(spark, _catalog_extracts(spark, root),
+                                        fresh_database(spark, "quarantine"))
 
 
 def clean_reconcile_orphans(spark, root):
@@ -374,7 +374,7 @@ def cluster_order_tables(spark, root):
 
 def publish_analytics_reports(spark, root):
     return pipelines.publish_analytics_reports(spark, _catalog_extracts(spark, root),
-                                               fresh_database(spark, "reports"))
+                                               lasting_database(spark, "reports"))
 
 
 # Streaming -------------------------------------------------------------------
@@ -384,7 +384,8 @@ def publish_analytics_reports(spark, root):
 
 def _run_feed(spark, root, which):
     out = fs.new_stream_folder(spark, "feed")
-    raw = fs.feed_stream(spark, root, file_glob="order_item_feed.parquet")
+    # As a pattern, the path may name one file or a folder of files.
+    raw = fs.feed_stream(spark, f"{root}/order_item_feed.parque[t]")
     fs.await_all(fs.run_feed_streams(raw, out, which=which))
     return out
 

@@ -134,8 +134,7 @@ def _batch_checks(parsed: DataFrame, existing_keys: DataFrame) -> DataFrame:
     )
 
 
-def resolve_batch_order(candidates: DataFrame, holdings: DataFrame,
-                        max_rounds: int = 10_000) -> DataFrame:
+def resolve_batch_order(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
     """Decide, in batch order, which candidate batches commit.
 
     A candidate commits unless an earlier *committed* batch holds one of its
@@ -158,9 +157,8 @@ def resolve_batch_order(candidates: DataFrame, holdings: DataFrame,
         candidates.join(contested, "file_name", "left").select(
             "file_name", "first_offset",
             F.when(F.col("_contested").isNull(), F.lit(True)).alias("committed")))
-    for _ in range(max_rounds):
-        if state.where(F.col("committed").isNull()).isEmpty():
-            break
+    undecided = state.where(F.col("committed").isNull()).count()
+    while undecided:
         held = holdings.join(state.select("file_name", "committed"), "file_name")
         per_key = held.groupBy(*key).agg(
             F.min(F.when(F.col("committed"), F.col("first_offset"))).alias("_c"),
@@ -178,6 +176,10 @@ def resolve_batch_order(candidates: DataFrame, holdings: DataFrame,
                 .when(F.col("_blocked") == 1, F.lit(False))
                 .when(F.col("_first") == 1, F.lit(True))
                 .alias("committed")))
+        left = state.where(F.col("committed").isNull()).count()
+        if left >= undecided:
+            raise RuntimeError(f"{left} feed files cannot be ordered; their first offsets are not distinct")
+        undecided = left
     return state.select("file_name", "committed")
 
 

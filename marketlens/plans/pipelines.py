@@ -9,6 +9,7 @@ it wrote.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, customers, products, quality, sales
 from marketlens.operators import categories
+from marketlens.operators.quality import ITEM_COLUMNS, ORDER_COLUMNS
 from marketlens.plans.warehouse import cut_lineage, replace_table, save_table, table_name
-from marketlens.sources.extracts import distinct_rows
-
-# Keyed extracts and the key their reports join on.
-STAGED_LAYOUT = (
-    ("customer_orders", "order_id"),
-    ("order_items", "order_id"),
-    ("order_payments", "order_id"),
-    ("customers", "customer_id"),
-)
-
-# Below this estimated size of the keyed extracts, staging costs more in
-# writes than it saves in repeated shuffles.
-STAGE_ABOVE_BYTES = 8 << 30
 
 
 def _count(df: DataFrame, label: str) -> DataFrame:
@@ -37,19 +26,18 @@ def _count(df: DataFrame, label: str) -> DataFrame:
         F.lit(label).alias("check_name"), "violations")
 
 
-def audit_checks(t: dict[str, DataFrame], raw: dict[str, DataFrame] | None = None) -> DataFrame:
+def audit_checks(t: dict[str, DataFrame]) -> DataFrame:
     """One row per data-quality check: ``check_name, violations``.
 
     Row-returning checks count their rows; the two counting checks report
     their count; the city list counts every distinct city (no limit).  The
-    key check counts raw rows, so it reads ``raw`` (default ``t``); every
-    other check counts distinct rows and may read de-duplicated copies.
+    key check counts raw rows, every other check distinct ones.
     """
     o, i, p = t["customer_orders"], t["order_items"], t["order_payments"]
     c, pr, s, g, r = t["customers"], t["products"], t["sellers"], t["geolocation"], \
         t["order_reviews"]
     counted = [
-        ("primary_key_violations", quality.primary_key_violations(raw or t)),
+        ("primary_key_violations", quality.primary_key_violations(t)),
         ("foreign_key_violations", quality.foreign_key_violations(t)),
         ("dq_duplicate_customers", quality.dq_duplicate_customers(c)),
         ("dq_orphan_orders", quality.dq_orphan_orders(o, c)),
@@ -75,16 +63,10 @@ def audit_checks(t: dict[str, DataFrame], raw: dict[str, DataFrame] | None = Non
     return reduce(DataFrame.unionByName, parts)
 
 
-def audit_data_quality(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                       stage_above_bytes: int = STAGE_ABOVE_BYTES) -> DataFrame:
-    """Run every check, write the report as table ``audit_data_quality`` and return it.
-
-    On large extracts the keyed tables are first de-duplicated and laid out
-    by their join key once (``stage_extracts``), so the checks share those
-    copies instead of each shuffling the raw extracts again.
-    """
-    staged = stage_if_large(spark, tables, database, stage_above_bytes)
-    name = save_table(audit_checks(staged, raw=tables), database, "audit_data_quality")
+def audit_data_quality(spark: SparkSession, tables: dict[str, DataFrame],
+                       database: str) -> DataFrame:
+    """Run every check, write the report as table ``audit_data_quality`` and return it."""
+    name = save_table(audit_checks(tables), database, "audit_data_quality")
     return spark.table(name)
 
 
@@ -118,7 +100,7 @@ def clean_marketplace(spark: SparkSession, tables: dict[str, DataFrame],
     frames = {
         "customers": people,
         "customer_orders": flagged_orders.where(F.col("reason").isNull()).drop("reason"),
-        "order_items": flagged_lines.where(F.col("reason").isNull()).drop("reason"),
+        "order_items": flagged_lines.where(F.col("reason").isNull()).select(*ITEM_COLUMNS),
         "products": cleaning.clean_fill_categories(prods),
         "geolocation": cleaning.clean_consolidate_geolocation(geo),
         "exceptions": exceptions,
@@ -136,16 +118,43 @@ def clean_marketplace(spark: SparkSession, tables: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, kept + [quarantined])
 
 
+def quarantine_orphans(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
+    """Write kept ``customer_orders`` and ``order_items``, and the rest as ``exceptions`` with reasons.
+
+    Returns one row per distinct order and line, read back from the three
+    tables: ``table_name, order_id, order_item_id, kept, reason``.
+    """
+    orders, lines = (cut_lineage(f) for f in cleaning.quarantine_flags(
+        tables["customer_orders"], tables["order_items"], tables["customers"], tables["products"]))
+    listed = {
+        "customer_orders": orders.select("order_id", F.lit(None).cast("int").alias("order_item_id"), "reason"),
+        "order_items": lines.select("order_id", "order_item_id", "reason"),
+    }
+    exceptions = reduce(DataFrame.unionByName, (
+        rows.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*")
+        for t, rows in listed.items()))
+    kept = {"customer_orders": orders.where(F.col("reason").isNull()).select(*ORDER_COLUMNS),
+            "order_items": lines.where(F.col("reason").isNull()).select(*ITEM_COLUMNS)}
+    *written, audit = write_tables({**kept, "exceptions": exceptions}, database)
+    columns = ["table_name", "order_id", "order_item_id", "kept", "reason"]
+    item = {"customer_orders": F.lit(None).cast("int"), "order_items": F.col("order_item_id")}
+    parts = [spark.table(name).select(F.lit(t).alias("table_name"), "order_id", item[t].alias("order_item_id"),
+                                      F.lit(True).alias("kept"), F.lit(None).cast("string").alias("reason"))
+             for t, name in zip(kept, written, strict=True)]
+    return reduce(DataFrame.unionByName, [*parts, spark.table(audit).withColumn("kept", F.lit(False)).select(*columns)])
+
+
 def publish_consolidated_geolocation(spark: SparkSession, database: str,
                                      table: str = "geolocation",
-                                     backup_suffix: str = "backup") -> DataFrame:
+                                     backup_suffix: str | None = None) -> DataFrame:
     """Swap ``database.table`` for its one-row-per-prefix consolidation, keeping a backup.
 
     The consolidation is written under a staging name first; only then is the
     current table renamed to ``<table>_<backup_suffix>`` and the staging table
-    renamed into place.  A failure before the swap leaves the current table
-    as it was.
+    renamed into place.  By default every run names its backup after the time
+    it began.  A failure leaves the current table as it was.
     """
+    backup_suffix = backup_suffix or f"backup_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
     current = spark.table(table_name(database, table))
     consolidated = cleaning.clean_consolidate_geolocation(
         current.select(*[c for c in current.columns if c != "geolocation_id"]))
@@ -225,48 +234,6 @@ def analytics_reports(spark: SparkSession, t: dict[str, DataFrame]) -> dict[str,
     }
 
 
-def stage_extracts(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                   buckets: int | None = None) -> dict[str, DataFrame]:
-    """De-duplicate the keyed extracts once and store them bucketed by their join key.
-
-    Reports over the staged tables find them already free of copies and
-    hash-laid-out by order_id (customer_id for customers): their own
-    de-duplication and their joins on that key then plan without an exchange,
-    so a suite of reports shuffles each large extract once instead of once
-    per report.  Copies are collapsed before the bucketing shuffle, with a
-    map-side combine.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = dict(tables)
-    for name, key in STAGED_LAYOUT:
-        rows = distinct_rows(tables[name], name)
-        staged[name] = spark.table(save_table(rows.repartition(n, key), database,
-                                              f"staged_{name}", bucket_by=(n, key)))
-    return staged
-
-
-def estimated_bytes(tables: dict[str, DataFrame]) -> int:
-    """Catalyst's size estimate of the keyed extracts (from file sizes; runs no job).
-
-    Sessions without a JVM handle (Spark Connect) report 0, so nothing is staged.
-    """
-    total = 0
-    for name, _ in STAGED_LAYOUT:
-        jdf = getattr(tables[name], "_jdf", None)
-        if jdf is None:
-            return 0
-        total += int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return total
-
-
-def stage_if_large(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                   stage_above_bytes: int = STAGE_ABOVE_BYTES) -> dict[str, DataFrame]:
-    """``stage_extracts`` when the keyed extracts are larger than ``stage_above_bytes``."""
-    if estimated_bytes(tables) > stage_above_bytes:
-        return stage_extracts(spark, tables, database)
-    return tables
-
-
 def write_tables(frames: dict[str, DataFrame], database: str, parallel: int = 4) -> list[str]:
     """Write each frame as a table named by its key; up to ``parallel`` jobs at once.
 
@@ -279,16 +246,13 @@ def write_tables(frames: dict[str, DataFrame], database: str, parallel: int = 4)
 
 
 def publish_analytics_reports(spark: SparkSession, tables: dict[str, DataFrame],
-                              database: str, parallel: int = 8,
-                              stage_above_bytes: int = STAGE_ABOVE_BYTES) -> DataFrame:
+                              database: str, parallel: int = 8) -> DataFrame:
     """Write each report as a table named after it, replacing an earlier run's.
 
-    On large extracts the keyed tables are staged once (``stage_extracts``);
-    the reports are then written, several at a time.  Returns ``report,
-    rows`` with the row count of each written table.
+    Several reports are written at a time.  Returns ``report, rows`` with the
+    row count of each written table.
     """
-    reports = analytics_reports(spark, stage_if_large(spark, tables, database,
-                                                      stage_above_bytes))
+    reports = analytics_reports(spark, tables)
     written = write_tables(reports, database, parallel)
     out = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
            .select(F.lit(report).alias("report"), "rows")

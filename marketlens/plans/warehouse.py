@@ -25,6 +25,18 @@ def fresh_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+def lasting_database(spark: SparkSession, purpose: str) -> str:
+    """The database that every run for ``purpose`` writes to, created by the first one.
+
+    Its folder is a new one each time the catalog does not know the database,
+    so files of an earlier catalog are never touched.
+    """
+    name = f"ml_{purpose}"
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{base}/marketlens/{name}_{uuid.uuid4().hex[:12]}'")
+    return name
+
+
 def table_name(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
@@ -90,11 +102,16 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
 
     The new rows are written under a staging name first; only a complete
     write is renamed into place, so a failure leaves the current table as it
-    was.  The two renames are catalog operations, done one after the other.
+    was.  The two renames are catalog operations, done one after the other;
+    if the second fails, the first is undone.
     """
     staging = f"{table}__staging"
     save_table(df, database, staging)
     current = table_name(database, table)
     spark.sql(f"ALTER TABLE {current} RENAME TO {table_name(database, backup)}")
-    spark.sql(f"ALTER TABLE {table_name(database, staging)} RENAME TO {current}")
+    try:
+        spark.sql(f"ALTER TABLE {table_name(database, staging)} RENAME TO {current}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {table_name(database, backup)} RENAME TO {current}")
+        raise
     return current

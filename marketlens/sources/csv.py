@@ -25,12 +25,21 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     ``reject_reason`` is 'malformed' for a line that does not fit the schema
     and 'too_long:COLUMN' for the first column over its declared length;
     NULL otherwise.  An empty field reads as NULL.
+
+    Columns are found by their names in the header, in any order; columns that
+    the schema lacks are left out.  All files under ``path`` must have the same
+    header, else the read fails instead of mixing up columns.
     """
     schema = EXTRACT_SCHEMAS[table]
-    with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    if missing := sorted(set(schema.names) - set(header)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    found = [schema[c] if c in schema.names else StructField(c, StringType()) for c in header]
+    with_corrupt = StructType([*found, StructField(CORRUPT, StringType())])
     df = (
         spark.read.schema(with_corrupt)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)

@@ -19,12 +19,10 @@ def extracts(spark, small_root):
             for n in CATALOG_TABLES + ("discount_requests",)}
 
 
-@pytest.mark.parametrize("stage_above", [0, 1 << 60])
-def test_audit_report_counts_every_check(spark, extracts, stage_above):
+def test_audit_report_counts_every_check(spark, extracts):
     db = fresh_database(spark, "test_audit")
     report = {r["check_name"]: r["violations"]
-              for r in pipelines.audit_data_quality(spark, extracts, db,
-                                                    stage_above_bytes=stage_above).collect()}
+              for r in pipelines.audit_data_quality(spark, extracts, db).collect()}
     assert len(report) == 17
     t = extracts
     assert report["dq_orphan_orders"] == quality.dq_orphan_orders(
@@ -56,8 +54,6 @@ def test_clean_marketplace_loses_nothing_and_is_stable(spark, extracts):
     again_db = fresh_database(spark, "test_clean_again")
     cleaned = {n: spark.table(table_name(db, n)) for n in
                ("customers", "customer_orders", "order_items", "products", "geolocation")}
-    cleaned["customer_orders"] = cleaned["customer_orders"].drop("invalid_timestamps")
-    cleaned["products"] = cleaned["products"].drop("category_missing")
     summary2 = {(r["table_name"], r["outcome"]): r["rows"]
                 for r in pipelines.clean_marketplace(spark, cleaned, again_db).collect()}
     assert {k: v for k, v in summary2.items() if k[1] == "kept"} == \
@@ -69,14 +65,16 @@ def test_geolocation_swap_keeps_backup(spark, extracts):
     db = fresh_database(spark, "test_geo")
     raw = extracts["geolocation"]
     save_table(raw, db, "geolocation")
-    swapped = pipelines.publish_consolidated_geolocation(spark, db)
+    swapped = pipelines.publish_consolidated_geolocation(spark, db, backup_suffix="backup")
     expected = cleaning.clean_consolidate_geolocation(raw)
     assert sorted(map(tuple, swapped.collect())) == sorted(map(tuple, expected.collect()))
     backup = spark.table(table_name(db, "geolocation_backup"))
     assert backup.exceptAll(raw).count() == 0 and raw.exceptAll(backup).count() == 0
     # A second run keeps the rows; its backup gets a new name.
-    again = pipelines.publish_consolidated_geolocation(spark, db, backup_suffix="backup2")
+    again = pipelines.publish_consolidated_geolocation(spark, db)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, expected.collect()))
+    pipelines.publish_consolidated_geolocation(spark, db)
+    assert spark.sql(f"SHOW TABLES IN {db}").count() == 4
 
 
 def test_clustered_copies_join_without_exchange(spark, extracts):
@@ -112,7 +110,7 @@ def test_clustered_copies_join_without_exchange(spark, extracts):
 
 def test_reports_are_replaced_on_rerun(spark, extracts, small_root):
     db = fresh_database(spark, "test_reports")
-    report_df = pipelines.publish_analytics_reports(spark, extracts, db, stage_above_bytes=0)
+    report_df = pipelines.publish_analytics_reports(spark, extracts, db)
     ok, msg = oracle.compare(report_df, small_root, pipelines.PUBLISH_ANALYTICS_REPORTS_SQL)
     assert ok, msg
     first = {r["report"]: r["rows"] for r in report_df.collect()}

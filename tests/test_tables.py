@@ -80,3 +80,12 @@ def test_scale_settings_size_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text(
+        "customer_unique_id,extra,customer_id,customer_state,customer_city,customer_zip_code_prefix\n"
+        "person,x,account,SP,campinas,1234\n")
+    row = load_csv(spark, "customers", str(tmp_path / "customers.csv")).first()
+    assert (row["customer_id"], row["customer_unique_id"], row["customer_zip_code_prefix"]) == ("account", "person", 1234)
+    assert row["reject_reason"] is None
