@@ -10,9 +10,9 @@ another, and any change of score that this brings is charged.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -81,21 +81,20 @@ def swapped(text: str) -> str | None:
 def fit_words(texts: Sequence[str], labels: np.ndarray, fairness: float = 5.0, decay: float = 1e-5,
               steps: int = 400, rate: float = 0.1) -> WordModel:
     """Fit by gradient steps; ``fairness`` weighs the penalty on swapped identity terms."""
-    sets = [word_features(t) for t in texts]
-    names = _telling_features(sets, labels)
+    names = _telling_features(texts, labels)
     place = {f: i for i, f in enumerate(names)}
 
-    def matrix(rows: Sequence[set[str]]) -> np.ndarray:
+    def matrix(rows: Sequence[str]) -> np.ndarray:
         x = np.zeros((len(rows), len(names)), dtype=np.float32)
-        for row, features in zip(x, rows, strict=True):
-            row[[place[f] for f in features & place.keys()]] = 1
+        for row, text in zip(x, rows, strict=True):
+            row[[place[f] for f in word_features(text) & place.keys()]] = 1
         return x
 
-    x, y = matrix(sets), labels.astype(np.float32)
+    x, y = matrix(texts), labels.astype(np.float32)
     sentences = [s for t in texts if any(w in t.lower() for w in _TERMS)
                  for s in _SENTENCE.split(t)]
     pairs = [(s, o) for s in sentences if (o := swapped(s)) is not None]
-    change = matrix([word_features(s) for s, _ in pairs]) - matrix([word_features(o) for _, o in pairs])
+    change = matrix([s for s, _ in pairs]) - matrix([o for _, o in pairs])
     # Both classes weigh the same, else a single insult would hardly count where most texts are clean.
     weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) if len(y) else y
     w, b = np.zeros(len(names), dtype=np.float32), 0.0
@@ -111,24 +110,31 @@ def fit_words(texts: Sequence[str], labels: np.ndarray, fairness: float = 5.0, d
     return WordModel(dict(zip(names, w.tolist(), strict=True)), b)
 
 
-def _telling_features(sets: Sequence[set[str]], labels: np.ndarray) -> list[str]:
-    """Features that occur in one class far more often than chance allows, by the G-test."""
-    ones, both = Counter(), Counter()
-    for features, label in zip(sets, labels, strict=True):
-        both.update(features)
-        if label:
-            ones.update(features)
-    names = sorted(f for f, n in both.items() if n > 2)
-    with_one, n = np.array([ones[f] for f in names]), np.array([both[f] for f in names])
+def _telling_features(texts: Sequence[str], labels: np.ndarray) -> list[str]:
+    """Features that occur in one class far more often than chance allows, by the G-test.
+
+    They are counted by 32-bit hashes, since the strings of all texts would take far more memory.
+    """
+    def hashes(chosen: Sequence[str]) -> np.ndarray:
+        parts = [np.fromiter((crc32(f.encode()) for f in word_features(t)), dtype=np.uint32) for t in chosen]
+        return np.concatenate([np.zeros(0, dtype=np.uint32), *parts])
+
+    keys, n = np.unique(hashes(texts), return_counts=True)
+    found, count = np.unique(hashes([t for t, y in zip(texts, labels, strict=True) if y]), return_counts=True)
+    with_one = np.zeros(len(keys), dtype=np.int64)
+    with_one[np.searchsorted(keys, found)] = count
+    often = n > 2
+    keys, n, with_one = keys[often], n[often], with_one[often]
     all_ones, rows = int(labels.sum()), len(labels)
-    g = np.zeros(len(names))
+    g = np.zeros(len(keys))
     for seen, label_total, feature_total in (
             (with_one, all_ones, n), (n - with_one, rows - all_ones, n),
             (all_ones - with_one, all_ones, rows - n), (rows - all_ones - n + with_one, rows - all_ones, rows - n)):
         expected = np.maximum(label_total * feature_total / max(rows, 1), 1e-9)
         g += 2 * seen * np.log(np.maximum(seen, 1e-9) / expected)
     best = np.argsort(-g, kind="stable")[:MAX_FEATURES]
-    return [names[i] for i in sorted(best) if g[i] > MIN_G]
+    telling = set(keys[best][g[best] > MIN_G].tolist())
+    return sorted({f for t in texts for f in word_features(t) if crc32(f.encode()) in telling}) if telling else []
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column,
