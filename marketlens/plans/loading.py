@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.keys import assign_geolocation_ids
 from marketlens.plans.pipelines import write_tables
-from marketlens.plans.warehouse import cut_lineage, save_table, table_name
+from marketlens.plans.warehouse import cut_lineage, table_name
 from marketlens.schema import (
     CATALOG_TABLES, EXTRACT_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS,
 )
