@@ -1,7 +1,8 @@
 """One job per report, taking a session and the folder that holds the extracts.
 
 Each job reads only the extracts it needs (Parquet, one file or folder per
-extract) and returns a lazy DataFrame; nothing runs until the caller acts.
+extract) and returns a DataFrame.  Jobs that write tables, cut their lineage
+or train a model do that when called; the rest run when the caller acts.
 """
 
 from __future__ import annotations
@@ -9,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
-    approx, categories, cleaning, customers, delivery, imputation, keys, products, quality, sales,
+    approx, categories, cleaning, customers, delivery, dictionary, imputation, keys, lateness, persons,
+    products, quality, sales,
 )
-from marketlens.plans import loading, pipelines
-from marketlens.plans.warehouse import fresh_database, lasting_database
+from marketlens.plans import loading, pipelines, refresh
+from marketlens.plans.warehouse import fresh_database, lasting_database, save_table
 from marketlens.schema import CATALOG_TABLES, PRIMARY_KEYS
 from marketlens.sources.extracts import read_extract
 from marketlens.streaming import feed as fs
@@ -443,3 +445,36 @@ def review_score_by_delay(spark, root):
 def repeat_purchase_rate_by_category(spark, root):
     return customers.repeat_purchase_rate_by_category(
         *_x(spark, root, "customer_orders", "order_items", "products", "customers"))
+
+
+# Persons, dictionary and CSV loads ---------------------------------------------
+
+def customer_rfm_scores(spark, root):
+    return persons.customer_rfm_scores(*_x(spark, root, "customers", "customer_orders", "order_payments"))
+
+
+def customer_place_history(spark, root):
+    """Written as a table and read back."""
+    history = persons.customer_place_history(*_x(spark, root, "customers", "customer_orders"))
+    return spark.table(save_table(history, lasting_database(spark, "places"), "customer_place_history"))
+
+
+def publish_data_dictionary(spark, root):
+    """Written as a table and read back."""
+    entries = dictionary.data_dictionary(_catalog_extracts(spark, root))
+    return spark.table(save_table(entries, lasting_database(spark, "dictionary"), "data_dictionary"))
+
+
+def predict_late_deliveries(spark, root):
+    return lateness.predict_late_deliveries(
+        *_x(spark, root, "customer_orders", "order_items", "customers", "sellers"))
+
+
+def load_csv_extracts(spark, root):
+    return loading.load_csv_extracts(spark, *_x(spark, root, "extract_files"), fresh_database(spark, "load"))
+
+
+def refresh_marketplace_from_csv(spark, root):
+    return refresh.refresh_marketplace(
+        spark, *_x(spark, root, "extract_files", "discount_requests"),
+        *(lasting_database(spark, f"refresh_{part}") for part in ("raw", "cleaned", "reports")))

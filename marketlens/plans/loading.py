@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.keys import assign_geolocation_ids
-from marketlens.plans.pipelines import write_tables
-from marketlens.plans.warehouse import cut_lineage, table_name
+from marketlens.plans.warehouse import cut_lineage, fill_catalog_tables, save_table, table_name
 from marketlens.schema import (
     CATALOG_TABLES, EXTRACT_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS,
 )
+from marketlens.sources.csv_texts import parse_files, typed_rows
 from marketlens.sources.feed import LINE_FIELDS, parse_feed
 
 
@@ -65,8 +65,8 @@ def load_typed_extracts(spark: SparkSession, tables: dict[str, DataFrame],
                 F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
                 F.to_json(F.struct(*cols)).alias("row_json"))
         )
-    accepted["load_rejects"] = reduce(DataFrame.unionByName, rejects)
-    quarantine = write_tables(accepted, database)[-1]
+    fill_catalog_tables(spark, accepted, database)
+    quarantine = save_table(reduce(DataFrame.unionByName, rejects), database, "load_rejects")
     return spark.table(quarantine).groupBy("table_name", "reason") \
         .agg(F.count(F.lit(1)).alias("rejected"))
 
@@ -91,6 +91,21 @@ def _reject_sql() -> str:
 LOAD_TYPED_EXTRACTS_SQL = _reject_sql()
 
 
+def load_csv_extracts(spark: SparkSession, files: DataFrame, database: str) -> DataFrame:
+    """Load CSV files, one per row of ``files``, into the eight declared tables.
+
+    Accepted records go to their tables, rejected ones with their reason to
+    ``load_rejects``; a later run into the same database replaces both.
+    Returns every record: ``file_id, table_name, fields, reject_reason``.
+    """
+    records = cut_lineage(parse_files(files))
+    accepted = {t: typed_rows(records, t) for t in CATALOG_TABLES}
+    accepted["geolocation"] = assign_geolocation_ids(accepted["geolocation"])
+    fill_catalog_tables(spark, accepted, database)
+    save_table(records.where(F.col("reject_reason").isNotNull()), database, "load_rejects")
+    return records
+
+
 def load_order_item_feed(feed: DataFrame) -> DataFrame:
     """Every feed row parsed, with the first failing field in ``reject_reason``."""
     return parse_feed(feed)

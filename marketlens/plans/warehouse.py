@@ -11,6 +11,7 @@ mode ``overwrite``, ``ALTER TABLE ... RENAME``).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,6 +97,18 @@ def create_catalog_tables(spark: SparkSession, database: str) -> list[str]:
     return names
 
 
+def fill_catalog_tables(spark: SparkSession, rows: dict[str, DataFrame], database: str) -> None:
+    """Put ``rows`` into the eight declared tables of ``database`` in place of what these hold."""
+    names = dict(zip(CATALOG_TABLES, create_catalog_tables(spark, database), strict=True))
+
+    def fill(table: str) -> None:
+        columns = spark.table(names[table]).columns
+        rows[table].select(*columns).write.insertInto(names[table], overwrite=True)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(fill, CATALOG_TABLES))
+
+
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
                   backup: str) -> str:
     """Swap ``df`` in as ``database.table``, keeping the current table as ``backup``.

@@ -35,7 +35,7 @@ def _parse_line_number(c: Column) -> Column:
     return F.when((value >= 1) & (value <= 2147483647), value.cast("int"))
 
 
-def _parse_time(c: Column) -> Column:
+def parse_time(c: Column) -> Column:
     def part(start: int, n: int) -> Column:
         return F.substring(c, start, n).try_cast("int")
 
@@ -67,7 +67,7 @@ def parse_feed(feed: DataFrame, keep_text: bool = False) -> DataFrame:
         return F.when(~_blank(c) & (F.length(c) <= ID_LIMIT), c)
 
     item = _parse_line_number(raw["order_item_id"])
-    ship = _parse_time(raw["shipping_limit_date"])
+    ship = parse_time(raw["shipping_limit_date"])
     price = _parse_money(raw["price"])
     freight = _parse_money(raw["freight_value"])
     checks = [

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 from marketlens.operators import (
-    categories, cleaning, customers, delivery, keys, products, quality, sales,
+    categories, cleaning, customers, delivery, dictionary, keys, persons, products, quality, sales,
 )
 from marketlens.plans import loading, pipelines
 from marketlens.sources import feed
@@ -21,7 +21,7 @@ EXTRACTS = (
     "products", "sellers", "geolocation", "category_edges", "discount_requests",
     "order_item_feed",
 )
-_MODULES = (quality, cleaning, sales, customers, products, categories, keys, delivery, loading,
+_MODULES = (quality, cleaning, sales, customers, products, categories, keys, delivery, persons, dictionary, loading,
             pipelines, feed, feed_stream)
 
 
