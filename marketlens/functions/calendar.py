@@ -25,3 +25,13 @@ def week_sunday(day: Column) -> Column:
     floor((day_of_year + 7 - w) / 7) with w = 1 for Sunday to 7 for Saturday.
     """
     return F.floor((F.dayofyear(day) + F.lit(7) - F.dayofweek(day)) / 7).cast("int")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour that a timestamp_ntz falls in, also where the session's time zone skips that hour."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one timestamp_ntz to another, independent of the session time zone."""
+    return ((end - start).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

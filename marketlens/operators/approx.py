@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import micros_between
 from marketlens.functions.text import clean_state
 from marketlens.sources.extracts import distinct_rows
 
@@ -58,8 +59,8 @@ def approx_delivery_days_percentiles(orders: DataFrame, customers: DataFrame) ->
     o = distinct_rows(delivered, "customer_orders", [
         "customer_id", "order_purchase_timestamp", "order_delivered_customer_date"])
     c = distinct_rows(customers, "customers", ["customer_state"])
-    days = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
-                            F.col("order_delivered_customer_date")).cast("double") / F.lit(86400e6)
+    days = micros_between(F.col("order_purchase_timestamp"),
+                          F.col("order_delivered_customer_date")).cast("double") / F.lit(86400e6)
     q = F.percentile_approx(days, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
         o.join(c, "customer_id")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import month_text
+from marketlens.functions.calendar import micros_between, month_text
 from marketlens.functions.text import clean_state
 from marketlens.operators.cleaning import orders_by_person, rekey_to_persons
 from marketlens.operators.keys import assign_surrogate_ids
@@ -539,8 +539,8 @@ def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     c = distinct_rows(customers, "customers", ["customer_state"])
     # Summed as decimal(38,0): a sum of microseconds overflows a long
     # after some billions of orders.
-    micros = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
-                              F.col("order_delivered_customer_date")).cast("decimal(38,0)")
+    micros = micros_between(F.col("order_purchase_timestamp"),
+                            F.col("order_delivered_customer_date")).cast("decimal(38,0)")
     late = (F.col("order_delivered_customer_date")
             > F.col("order_estimated_delivery_date")).cast("int")
     return (

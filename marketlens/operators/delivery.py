@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import micros_between
 from marketlens.sources.extracts import distinct_rows
 
 
@@ -30,8 +31,8 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
         "order_delivered_carrier_date", "order_delivered_customer_date",
         "order_estimated_delivery_date"])
     lines = distinct_rows(items, "order_items", ["seller_id", "shipping_limit_date"]).join(o, "order_id")
-    handover = F.timestamp_diff("MICROSECOND", F.col("shipping_limit_date"),
-                                F.col("order_delivered_carrier_date")).cast("decimal(38,0)")
+    handover = micros_between(F.col("shipping_limit_date"),
+                              F.col("order_delivered_carrier_date")).cast("decimal(38,0)")
     delivered = F.col("order_delivered_customer_date").isNotNull()
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
     handed = F.col("order_delivered_carrier_date").isNotNull()

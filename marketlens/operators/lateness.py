@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import micros_between
 from marketlens.functions.text import clean_state
 from marketlens.sources.extracts import distinct_rows
 
@@ -22,7 +23,7 @@ FEATURES = ["promised_days", "log_promised", "handover_days", "lines", "log_valu
 
 
 def _days(start: str, end: str) -> Column:
-    return F.timestamp_diff("HOUR", F.col(start), F.col(end)) / F.lit(24)
+    return micros_between(F.col(start), F.col(end)) / F.lit(86_400_000_000)
 
 
 def _order_features(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import month_text
+from marketlens.functions.calendar import micros_between, month_text
 from marketlens.functions.geo import haversine_km
 from marketlens.functions.text import clean_state
 from marketlens.operators.cleaning import clean_consolidate_geolocation
@@ -155,6 +155,10 @@ WHERE rk <= 3
 """
 
 
+#: Products of an order that are paired with the rest of it in one task.
+CHUNK_PRODUCTS = 1000
+
+
 def _order_products(items: DataFrame) -> DataFrame:
     """Lines per (order, product) for non-NULL products, hash-laid-out by order."""
     return (
@@ -171,14 +175,17 @@ def product_pair_counts(items: DataFrame) -> DataFrame:
 
     Lines are first collapsed to a count per (order, product), so an order
     with many lines of few products emits few pairs; ``freq`` adds the
-    product of the two counts (two lines of A and three of B add 6).  Both
-    sides of the self-join share the order_id layout, so it needs no
-    further exchange.
+    product of the two counts (two lines of A and three of B add 6).  An order
+    with very many products is cut into chunks of about ``CHUNK_PRODUCTS``, and
+    each chunk meets the whole order in a task of its own.
     """
-    per = _order_products(items)
-    a = per.select("order_id", F.col("product_id").alias("product_A"), F.col("k").alias("ka"))
-    b = per.select("order_id", F.col("product_id").alias("product_B"), F.col("k").alias("kb"))
-    pairs = a.join(b, "order_id").where(F.col("product_A") < F.col("product_B"))
+    chunks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / CHUNK_PRODUCTS)
+    per = _order_products(items).withColumn("chunks", chunks)
+    a = per.select("order_id", F.pmod(F.xxhash64("product_id"), "chunks").alias("chunk"),
+                   F.col("product_id").alias("product_A"), F.col("k").alias("ka"))
+    b = per.select("order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"),
+                   F.col("product_id").alias("product_B"), F.col("k").alias("kb"))
+    pairs = a.join(b, ["order_id", "chunk"]).where(F.col("product_A") < F.col("product_B"))
     return pairs.groupBy("product_A", "product_B").agg(
         F.sum(F.col("ka") * F.col("kb")).alias("freq"),
         F.count(F.lit(1)).alias("orders"),
@@ -357,8 +364,8 @@ GROUP BY 1
 def review_response_times(reviews: DataFrame) -> DataFrame:
     """Per month of review creation: reviews, answered reviews and mean hours to answer."""
     r = distinct_rows(reviews, "order_reviews")
-    micros = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"),
-                              F.col("review_answer_timestamp")).cast("decimal(38,0)")
+    micros = micros_between(F.col("review_creation_date"),
+                            F.col("review_answer_timestamp")).cast("decimal(38,0)")
     return (
         r.groupBy(month_text(F.col("review_creation_date")).alias("month"))
         .agg(F.count(F.lit(1)).alias("reviews"),

@@ -380,33 +380,42 @@ def publish_analytics_reports(spark, root):
 
 
 # Streaming -------------------------------------------------------------------
-# The extract folder stands in for the landing folder: the feed extract is the
-# file that has landed.  Each job runs its streams until they have consumed
-# it, then reads the result from the streams' logs.
+# The extract folder stands in for the landing folder: the feed extract, one
+# file or a folder of files, has landed.  Each job reads what has landed since
+# its last run with the same ``state`` folder and returns the result over the
+# whole feed.  Without ``state`` it starts anew.
 
-def _run_feed(spark, root, which):
-    out = fs.new_stream_folder(spark, "feed")
+def _run_feed(spark, root, which, state):
+    out = state or fs.new_stream_folder(spark, "feed")
     # As a pattern, the path may name one file or a folder of files.
     raw = fs.feed_stream(spark, f"{root}/order_item_feed.parque[t]")
     fs.await_all(fs.run_feed_streams(raw, out, which=which))
     return out
 
 
-def stream_order_item_feed(spark, root):
-    out = _run_feed(spark, root, ("quarantine", "lines"))
+def stream_order_item_feed(spark, root, state=None):
+    out = _run_feed(spark, root, ("quarantine", "lines"), state)
     return fs.publish_lines(spark, out, fresh_database(spark, "lines"))
 
 
-def streaming_seller_totals(spark, root):
-    return fs.seller_totals(spark, _run_feed(spark, root, ("lines",)))
+def streaming_seller_totals(spark, root, state=None):
+    return fs.seller_totals(spark, _run_feed(spark, root, ("lines",), state))
 
 
-def streaming_feed_hourly_revenue(spark, root):
-    return fs.hourly_revenue(spark, _run_feed(spark, root, ("copies",)))
+def streaming_feed_hourly_revenue(spark, root, state=None):
+    """The lines set aside as late are written as a table of their own."""
+    out = _run_feed(spark, root, ("copies",), state)
+    fs.publish_late_lines(spark, out, fresh_database(spark, "late"))
+    return fs.hourly_revenue(spark, out)
 
 
-def streaming_feed_file_stats(spark, root):
-    return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copies")))
+def streaming_feed_file_stats(spark, root, state=None):
+    return fs.file_stats(spark, _run_feed(spark, root, ("parsed", "copies"), state))
+
+
+def streaming_feed_late_lines(spark, root, state=None):
+    out = _run_feed(spark, root, ("copies",), state)
+    return fs.publish_late_lines(spark, out, fresh_database(spark, "late"))
 
 
 # Approximate aggregates and the category model --------------------------------
@@ -428,10 +437,6 @@ def impute_missing_categories(spark, root):
     return imputation.impute_missing_categories(*_x(spark, root, "products"))
 
 
-def streaming_feed_late_lines(spark, root):
-    return fs.late_lines(spark, _run_feed(spark, root, ("copies",)))
-
-
 # Delivery ----------------------------------------------------------------------
 
 def seller_delivery_performance(spark, root):

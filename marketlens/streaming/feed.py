@@ -10,6 +10,9 @@ and restart with no row lost or doubled:
   the valid row with the highest feed_offset.  A later row replaces the
   earlier one in the state store, so it stops counting for its former
   seller.
+* ``seller_changes``: what each micro-batch changes in the sellers' totals.  A
+  line's new row counts for its seller, and the row it replaces is taken off
+  that row's seller.
 * ``copies``: a streaming aggregation keeping, per distinct text of the
   seven line fields, the copy with the lowest feed_offset; the others are
   re-deliveries.
@@ -26,13 +29,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from marketlens.plans.warehouse import save_table
+from marketlens.functions.calendar import hour_start
+from marketlens.plans.warehouse import checkpoint_folder, save_table
 from marketlens.schema import MONEY_TOTAL
 from marketlens.sources.feed import LINE_FIELDS, parse_feed
 
@@ -42,15 +47,10 @@ FEED_SCHEMA = StructType(
     + [StructField(f, StringType()) for f in LINE_FIELDS]
 )
 
-CSV_FEED_SCHEMA = StructType(
-    [StructField("feed_offset", LongType()), StructField("received_at", TimestampNTZType()),
-     StructField("file_name", StringType())]
-    + [StructField(f, StringType()) for f in LINE_FIELDS]
-)
-
 # Lines count for their event hour when they arrive at most this long after the hour ends.
 ALLOWED_LATENESS = dt.timedelta(hours=48)
 TEXT_FIELDS = [f"text_{f}" for f in LINE_FIELDS]
+SELLER_SUMS = ["lines", "priced", "revenue"]
 LINE_VALUES = ["product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]
 
 
@@ -71,7 +71,7 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
         return reader.schema(FEED_SCHEMA).parquet(folder)
     if file_format != "csv":
         raise ValueError(f"unsupported feed format: {file_format}")
-    text = (reader.schema(CSV_FEED_SCHEMA).option("header", True).option("escape", '"')
+    text = (reader.schema(FEED_SCHEMA).option("header", True).option("escape", '"')
             .option("nullValue", "\u0000").option("emptyValue", "")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(folder))
     landed = F.element_at(F.split(F.input_file_name(), "/"), -1)
@@ -89,12 +89,15 @@ def _file_sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> Stream
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
-def _update_sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> StreamingQuery:
-    """Append each micro-batch's changed groups under ``out/name``."""
+def _update_sink(df: DataFrame, out: str, name: str, trigger_once: bool,
+                 then: Callable[[SparkSession, str, int], None] | None = None) -> StreamingQuery:
+    """Append each micro-batch's changed groups under ``out/name``; ``then`` follows each append."""
     path = f"{out}/{name}"
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        if then:
+            then(batch.sparkSession, out, batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", f"{out}/_checkpoints/{name}")
@@ -102,6 +105,30 @@ def _update_sink(df: DataFrame, out: str, name: str, trigger_once: bool) -> Stre
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
+def _append_seller_changes(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Add what one micro-batch of ``lines`` changes in each seller's totals.
+
+    A repeated micro-batch adds the same rows again; readers count them once.
+    """
+    log = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") <= batch_id)
+    key = ["order_id", "order_item_id"]
+    lines = (log.join(log.where(F.col("batch_id") == batch_id).select(*key), key, "left_semi").groupBy(*key)
+             .agg(F.max("cur").alias("now"),
+                  F.max(F.when(F.col("batch_id") < batch_id, F.col("cur"))).alias("before")))
+
+    def counted(row: str, sign: int) -> Column:
+        price = F.col(f"{row}.price")
+        return F.struct(F.col(f"{row}.seller_id").alias("seller_id"), F.lit(sign).alias("lines"),
+                        F.when(price.isNotNull(), sign).otherwise(0).alias("priced"),
+                        (F.coalesce(price, F.lit(0)) * sign).cast(MONEY_TOTAL).alias("revenue"))
+
+    replaced = F.when(F.col("before").isNull(), F.array(counted("now", 1))).otherwise(
+        F.array(counted("now", 1), counted("before", -1)))
+    (lines.select(F.inline(replaced)).groupBy("seller_id")
+     .agg(*(F.sum(c).alias(c) for c in SELLER_SUMS))
+     .withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/seller_changes"))
+
+
 def current_lines(parsed: DataFrame) -> DataFrame:
     """Per line key, the valid row with the highest feed_offset (streaming or batch)."""
     return (
@@ -135,7 +162,8 @@ def run_feed_streams(raw: DataFrame, out: str, trigger_once: bool = True,
         "parsed": lambda: _file_sink(plain, out, "parsed", trigger_once),
         "quarantine": lambda: _file_sink(plain.where(F.col("reject_reason").isNotNull()), out,
                                          "quarantine", trigger_once),
-        "lines": lambda: _update_sink(current_lines(plain), out, "lines", trigger_once),
+        "lines": lambda: _update_sink(current_lines(plain), out, "lines", trigger_once,
+                                      _append_seller_changes),
         "copies": lambda: _update_sink(first_copies(parsed), out, "copies", trigger_once),
     }
     return [starters[name]() for name in which]
@@ -164,23 +192,21 @@ def order_item_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def seller_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Per seller in the current line table: line count and price revenue.
-
-    Only each key's current row counts, so a replaced row no longer counts
-    for its former seller.
-    """
-    return _latest_lines(spark, out).groupBy(F.col("cur.seller_id").alias("seller_id")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("cur.price").cast(MONEY_TOTAL).alias("revenue"))
+    """Per seller in the current line table: line count and price revenue, summed from the changes."""
+    once = spark.read.parquet(f"{out}/seller_changes").groupBy("batch_id", "seller_id").agg(
+        *(F.max(c).alias(c) for c in SELLER_SUMS))
+    return (once.groupBy("seller_id").agg(*(F.sum(c).alias(c) for c in SELLER_SUMS))
+            .where(F.col("lines") > 0)
+            .select("seller_id", "lines",
+                    F.when(F.col("priced") > 0, F.col("revenue")).cast(MONEY_TOTAL).alias("revenue")))
 
 
 def _event_hours(spark: SparkSession, out: str) -> DataFrame:
-    start = F.date_trunc("hour", F.col("shipping_limit_date")).cast("timestamp_ntz")
     limit = F.expr(f"INTERVAL {int(ALLOWED_LATENESS.total_seconds() // 3600) + 1} HOURS")
     return (
         _first_copies(spark, out)
         .where(F.col("reject_reason").isNull() & F.col("shipping_limit_date").isNotNull())
-        .withColumn("window_start", start)
+        .withColumn("window_start", hour_start(F.col("shipping_limit_date")))
         .withColumn("late", F.col("received_at") > F.col("window_start") + limit)
     )
 
@@ -232,10 +258,15 @@ def publish_lines(spark: SparkSession, out: str, database: str,
     return spark.table(save_table(order_item_lines(spark, out), database, table))
 
 
+def publish_late_lines(spark: SparkSession, out: str, database: str,
+                       table: str = "order_item_late_lines") -> DataFrame:
+    """Write the lines set aside as late as a table and return it."""
+    return spark.table(save_table(late_lines(spark, out), database, table))
+
+
 def new_stream_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one stream's logs and checkpoints, under the session's warehouse."""
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/marketlens/{purpose}_{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one stream's logs and checkpoints, under the shared checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/marketlens/{purpose}_{uuid.uuid4().hex[:12]}"
 
 
 # The same results stated over the whole feed at once, in DuckDB SQL.

@@ -258,3 +258,12 @@ def test_seller_customer_distance_matches_haversine(spark, data_dir):
         h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * \
             math.sin(math.radians(b[1] - a[1]) / 2) ** 2
         assert d == pytest.approx(2 * 6371 * math.asin(math.sqrt(h)), rel=1e-9, abs=1e-9)
+
+
+def test_pairs_of_an_order_cut_into_chunks(spark, monkeypatch):
+    lines = [("o1", i, f"p{i % 40:02}") for i in range(60)] + [("o2", 1, "p00"), ("o2", 2, "p01")]
+    items = spark.createDataFrame(lines, "order_id string, order_item_id int, product_id string")
+    whole = sorted(map(tuple, products.product_pair_counts(items).collect()))
+    monkeypatch.setattr(products, "CHUNK_PRODUCTS", 7)
+    assert sorted(map(tuple, products.product_pair_counts(items).collect())) == whole
+    assert len(whole) == 40 * 39 // 2 and whole[0] == ("p00", "p01", 5, 2)

@@ -1,11 +1,14 @@
 """Feed streams: results equal the whole-feed statements after stops, restarts
 and files landing out of order."""
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pytest
 
+from marketlens.functions.calendar import hour_start, micros_between
+from marketlens.plans import jobs
 from marketlens.streaming import feed as fs
 from tests import oracle
 
@@ -80,3 +83,31 @@ def test_csv_landing_folder(spark, feed_parts, odd_root, tmp_path):
         read, sql = REPORTS[name]
         ok, msg = oracle.compare(read(spark, out), odd_root, sql)
         assert ok, f"{name}: {msg}"
+
+
+def test_jobs_resume_from_their_state_folder(spark, feed_parts, odd_root, tmp_path):
+    parts, _ = feed_parts
+    root, state = str(tmp_path), str(tmp_path / "state")
+    landing = str(tmp_path / "order_item_feed.parquet")
+    _land(parts[2], landing, "part-2.parquet")
+    before = jobs.streaming_seller_totals(spark, root, state).collect()
+    for k in (3, 0, 1):
+        _land(parts[k], landing, f"part-{k}.parquet")
+    after = jobs.streaming_seller_totals(spark, root, state)
+    assert before != after.collect()
+    ok, msg = oracle.compare(after, odd_root, fs.STREAMING_SELLER_TOTALS_SQL)
+    assert ok, msg
+    # Each file was read once: two micro-batches, the second with the later files.
+    assert spark.read.parquet(f"{state}/lines").select("batch_id").distinct().count() == 2
+
+
+def test_event_hours_do_not_depend_on_the_time_zone(spark):
+    # 02:30 does not exist on this day in New York.
+    times = spark.sql("SELECT timestamp_ntz'2023-03-12 01:00:00' AS a, timestamp_ntz'2023-03-12 02:30:10' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = times.select(hour_start(times["b"]), micros_between(times["a"], times["b"])).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (dt.datetime(2023, 3, 12, 2), 5_410_000_000)
