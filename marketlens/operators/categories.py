@@ -101,14 +101,10 @@ def category_subtree_revenue(spark: SparkSession, edges: DataFrame, items: DataF
         .groupBy(F.col("product_category_name").alias("cat"))
         .agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     )
-    nodes = paths.select(F.col("category").alias("node")).distinct()
-    totals = under.join(per_cat, "cat").groupBy("node").agg(
-        F.sum("n").alias("lines"), F.sum("rev").alias("revenue"))
-    return nodes.join(totals, "node", "left").select(
-        F.col("node").alias("category"),
-        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"),
-    )
+    # Every node is under itself, so the pairs list all nodes.
+    return under.join(per_cat, "cat", "left").groupBy(F.col("node").alias("category")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("rev"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"))
 
 
 CATEGORY_SUBTREE_REVENUE_SQL = """

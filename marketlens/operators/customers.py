@@ -486,26 +486,25 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     ``cohort_month, month_offset, cohort_size, active``.  Orders are re-keyed
     to persons; orders without customer or purchase time are ignored.
     """
-    person_months = (
+    month = F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1
+    # A person's months are a short list, whatever the number of orders.
+    persons = (
         rekey_to_persons(orders.select("customer_id", "order_purchase_timestamp"), customers)
         .where(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-        .select("customer_id",
-                (F.year("order_purchase_timestamp") * 12
-                 + F.month("order_purchase_timestamp") - 1).alias("m"))
-        .distinct()
+        .groupBy("customer_id").agg(F.collect_set(month).alias("months"))
     )
-    first = person_months.groupBy("customer_id").agg(F.min("m").alias("cohort"))
     active = (
-        person_months.join(first, "customer_id")
+        persons.select(F.array_min("months").alias("cohort"), F.explode("months").alias("m"))
         .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset"))
         .agg(F.count(F.lit(1)).alias("active"))
     )
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # Everyone of a cohort is active in its first month.
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
     cohort_text = F.format_string(
         "%04d-%02d", (F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"))
-    return active.join(sizes, "cohort").select(
+    return active.select(
         cohort_text.alias("cohort_month"), F.col("month_offset").cast("int"),
-        "cohort_size", "active",
+        size.alias("cohort_size"), "active",
     )
 
 

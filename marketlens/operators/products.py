@@ -432,20 +432,18 @@ def seller_customer_distance(orders: DataFrame, items: DataFrame, customers: Dat
     A prefix's point is its consolidated geolocation row (one per prefix),
     so the two lookups never multiply lines.
     """
-    lines = _lines_with_places(orders, items, customers, sellers,
-                               ["seller_zip_code_prefix"], ["customer_zip_code_prefix"])
-    points = clean_consolidate_geolocation(geo).select(
-        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
-    sp = points.select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
-                       F.col("geolocation_lat").alias("_slat"),
-                       F.col("geolocation_lng").alias("_slng"))
-    cp = points.select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
-                       F.col("geolocation_lat").alias("_clat"),
-                       F.col("geolocation_lng").alias("_clng"))
-    return (
-        lines.join(sp, "seller_zip_code_prefix", "left")
-        .join(cp, "customer_zip_code_prefix", "left")
-        .select("order_id", "order_item_id", "seller_id",
-                haversine_km(F.col("_slat"), F.col("_slng"), F.col("_clat"), F.col("_clng"))
-                .alias("distance_km"))
-    )
+    points = clean_consolidate_geolocation(geo)
+
+    def located(rows: DataFrame, side: str) -> DataFrame:
+        return rows.join(points.select(
+            F.col("geolocation_zip_code_prefix").alias(f"{side}_zip_code_prefix"),
+            F.col("geolocation_lat").alias(f"{side}_lat"), F.col("geolocation_lng").alias(f"{side}_lng")),
+            f"{side}_zip_code_prefix", "left")
+
+    # Sellers and customers get their points first: there are fewer of them than lines.
+    lines = _lines_with_places(orders, items, located(customers, "customer"), located(sellers, "seller"),
+                               ["seller_lat", "seller_lng"], ["customer_lat", "customer_lng"])
+    return lines.select(
+        "order_id", "order_item_id", "seller_id",
+        haversine_km(*(F.col(c) for c in ("seller_lat", "seller_lng", "customer_lat", "customer_lng")))
+        .alias("distance_km"))

@@ -126,25 +126,18 @@ def sales_calendar_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     that lies in the previous month or year, which a roll-up cannot express.
     Payments of orders without a purchase time count only in the total.
     """
-    daily = _daily_revenue(orders, payments)
-    dated = daily.where(F.col("day").isNotNull())
-    grains = [
-        ("day", F.col("day")),
-        ("week", F.date_sub(F.col("day"), F.weekday(F.col("day")))),
-        ("month", F.trunc(F.col("day"), "month")),
-    ]
-    parts = [
-        dated.groupBy(expr.alias("period_start")).agg(F.sum("revenue").alias("revenue"))
-        .select(F.lit(name).alias("grain"), "period_start", "revenue")
-        for name, expr in grains
-    ]
-    total = daily.agg(F.sum("revenue").alias("revenue")).select(
-        F.lit("total").alias("grain"), F.lit(None).cast("date").alias("period_start"), "revenue"
+    # The extra row without revenue keeps the total when there are no payments.
+    daily = _daily_revenue(orders, payments).select("day", "revenue").union(
+        orders.sparkSession.range(1).select(F.lit(None).cast("date"), F.lit(None).cast(MONEY_TOTAL)))
+    day = F.col("day")
+    starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "month": F.trunc(day, "month"),
+              "total": F.lit(None).cast("date")}
+    return (
+        daily.select("revenue", F.inline(F.array(*(
+            F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))))
+        .where((F.col("grain") == "total") | F.col("period_start").isNotNull())
+        .groupBy("grain", "period_start").agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
     )
-    out = parts[0]
-    for p in parts[1:] + [total]:
-        out = out.unionByName(p)
-    return out.select("grain", "period_start", F.col("revenue").cast(MONEY_TOTAL).alias("revenue"))
 
 
 SALES_CALENDAR_TOTALS_SQL = """
