@@ -100,13 +100,12 @@ RANKINGS = ("top_products_per_category", "nth_product_per_category", "seller_bes
 def test_plans_stay_in_the_jvm(spark, small_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for name in sorted(n for n in dir(jobs) if not n.startswith("_") and n.islower()
-                           and callable(getattr(jobs, n))):
+        for name in sorted(n for n, job in vars(jobs).items() if not n.startswith("_")
+                           and getattr(job, "__module__", None) == jobs.__name__):
             if name in PLAN_EXEMPT or name.startswith("stream") or name in (
-                    "read_extract", "fresh_database", "save_table", "append_feed_batches",
                     "load_typed_extracts", "audit_data_quality", "clean_marketplace",
-                    "publish_consolidated_geolocation", "cluster_order_tables",
-                    "publish_analytics_reports", "assign_geolocation_ids"):
+                    "cluster_order_tables", "publish_analytics_reports", "assign_geolocation_ids",
+                    "refresh_marketplace_from_csv"):
                 continue
             df = getattr(jobs, name)(spark, small_root)
             plan = df._jdf.queryExecution().executedPlan().toString()
