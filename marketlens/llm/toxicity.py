@@ -1,7 +1,9 @@
 """A toxicity classifier that mentions of groups of people do not sway.
 
 A logistic model over words and word beginnings, which also catch inflected
-and compounded insults.  Classifiers of this kind tend to hold the mere
+and compounded insults.  A word counts by its presence, a beginning by its
+share of the text, since harmless words have the same beginnings now and then.
+Classifiers of this kind tend to hold the mere
 mention of a group against a text, because insults often mention one.  So
 training adds a penalty: in labelled sentences the group named is swapped for
 another, and any change of score that this brings is charged.
@@ -10,6 +12,7 @@ another, and any change of score that this brings is charged.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
@@ -31,6 +34,12 @@ MIN_G = 21.0
 #: Holds the bias back, so that one insult is enough even where most toxic texts have many.
 BIAS_DECAY = 0.01
 
+#: One word in so many makes the value of a beginning 1.
+FULL_SHARE = 50
+
+#: From this value on, a text counts as having a feature when features are chosen.
+LEAST_VALUE = 0.25
+
 #: Neutral names of groups of people, exchangeable within a line.
 IDENTITY_TERMS = [
     ["women", "men", "girls", "boys"],
@@ -53,14 +62,23 @@ class WordModel:
     bias: float
 
     def score(self, text: str) -> float:
-        logit = self.bias + sum(self.weights[f] for f in word_features(text) & self.weights.keys())
+        values = word_features(text)
+        logit = self.bias + sum(self.weights[f] * values[f] for f in values.keys() & self.weights.keys())
         return float(1 / (1 + np.exp(-logit)))
 
 
-def word_features(text: str) -> set[str]:
-    """Distinct words of a text, and their beginnings marked by a hyphen."""
-    words = set(_WORD.findall(text.lower()))
-    return words.union(*({f"{w[:n]}-" for w in words} for n in _BEGINNINGS))
+def word_features(text: str) -> dict[str, float]:
+    """Values from 0 to 1 for the words of a text, and for their beginnings, marked by a hyphen.
+
+    A word has 1.  A beginning has 1 if at least one word in ``FULL_SHARE`` starts with it, else in proportion.
+    """
+    words = Counter(_WORD.findall(text.lower()))
+    beginnings: Counter[str] = Counter()
+    for word, n in words.items():
+        for length in _BEGINNINGS:
+            beginnings[f"{word[:length]}-"] += n
+    unit = FULL_SHARE / max(words.total(), 1)
+    return dict.fromkeys(words, 1.0) | {b: min(1.0, n * unit) for b, n in beginnings.items()}
 
 
 def swapped(text: str) -> str | None:
@@ -87,7 +105,9 @@ def fit_words(texts: Sequence[str], labels: np.ndarray, fairness: float = 5.0, d
     def matrix(rows: Sequence[str]) -> np.ndarray:
         x = np.zeros((len(rows), len(names)), dtype=np.float32)
         for row, text in zip(x, rows, strict=True):
-            row[[place[f] for f in word_features(text) & place.keys()]] = 1
+            for f, value in word_features(text).items():
+                if f in place:
+                    row[place[f]] = value
         return x
 
     x, y = matrix(texts), labels.astype(np.float32)
@@ -116,7 +136,7 @@ def _telling_features(texts: Sequence[str], labels: np.ndarray) -> list[str]:
     They are counted by 32-bit hashes, since the strings of all texts would take far more memory.
     """
     def hashes(chosen: Sequence[str]) -> np.ndarray:
-        parts = [np.fromiter((crc32(f.encode()) for f in word_features(t)), dtype=np.uint32) for t in chosen]
+        parts = [np.fromiter((crc32(f.encode()) for f, v in word_features(t).items() if v >= LEAST_VALUE), dtype=np.uint32) for t in chosen]
         return np.concatenate([np.zeros(0, dtype=np.uint32), *parts])
 
     keys, n = np.unique(hashes(texts), return_counts=True)

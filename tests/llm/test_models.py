@@ -50,6 +50,21 @@ def test_mentions_of_groups_do_not_raise_toxicity():
     assert gap(20.0) < 0.5 * gap(0.0)
 
 
+def test_beginnings_of_insults_count_by_their_share():
+    # Made-up language: toxic lines hold many words that start with "grobal", long clean ones hold one by chance.
+    rng = np.random.default_rng(2)
+
+    def line(n, rude):
+        words = ["".join(rng.choice(["ka", "lo", "mi", "ren", "tu", "vas"], 3)) for _ in range(n)]
+        return " ".join([*words, *(f"grobal{w}" for w in words[:rude])])
+
+    texts = [line(60, 3) for _ in range(150)] + [line(400, 1) for _ in range(150)]
+    model = toxicity.fit_words(texts, np.array([1] * 150 + [0] * 150))
+    assert min(model.score(line(60, 3)) for _ in range(20)) > 0.7
+    assert max(model.score(line(400, 1)) for _ in range(20)) < 0.5
+    assert model.score("") < jobs.DECISION
+
+
 def test_language_model_prefers_text_to_shuffled_words(spark):
     rng = np.random.default_rng(0)
     line = "the cat sat on the mat and the dog ran to the door of the old house".split()
