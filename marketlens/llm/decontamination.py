@@ -8,7 +8,8 @@ finds every shared passage.  Where fingerprints meet, the match is extended:
 the windows of the run are compared as a whole, by the hashes of their first
 and last grams, which together cover all their words.
 
-All work is done by built-in DataFrame functions.
+Words are compared with A-Z in lower case; other letters keep their case.  All
+work is done by built-in DataFrame functions.
 """
 
 from __future__ import annotations

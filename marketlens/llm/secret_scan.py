@@ -59,22 +59,26 @@ def labelled_strings(documents: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
     """``value``, ``random``: samples for the models.
 
     Ordinary strings are the words of at most ``max_rows`` documents, alone
-    and joined to identifiers.  Random ones are digests of the same documents'
-    ids in base 64, in hexadecimal digits and in capitals.
+    and joined to identifiers and paths in the usual ways, and rulers.  Random
+    ones are digests of the same documents' ids in base 64, in hexadecimal
+    digits and in capitals.
     """
     ids = documents.where("doc_id is not null").select("doc_id").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{3,}\b"), F.lit(0))
+    low, high, capital = F.lower("word"), F.upper("word"), F.initcap("word")
+    joined = [F.col("word"), F.concat_ws("_", F.lit(""), low, low, F.lit("")), F.concat_ws("_", high, high),
+              F.concat(low, capital, capital, F.lit("Id2")), F.concat_ws("-", low, low), F.concat_ws("/", low, low)]
     ordinary = (documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").limit(max_rows)
                 .select(F.explode(words).alias("word"))
-                .select(F.explode(F.array("word", F.concat(F.lit("_"), F.lower("word"), F.lit("_")),
-                                          F.concat(F.initcap("word"), F.lit("Id2")))).alias("value"))
-                .withColumn("random", F.lit(False)))
+                .select(F.explode(F.array(*joined)).alias("value")))
+    rulers = ids.select(F.explode(F.array(*(F.lit(c * 40) for c in "+/_=-x"))).alias("value"))
     digest = F.sha2(F.col("doc_id").cast("string"), 512)
-    random = (ids.select(F.explode(F.array(
-        F.base64(F.unhex(digest)), digest, F.translate(F.upper(digest), "01234567", "GKMPRTXZ"))).alias("value"))
-        .withColumn("random", F.lit(True)))
-    return ordinary.union(random)
+    random = ids.select(F.explode(F.array(
+        F.rtrim(F.base64(F.unhex(digest)), F.lit("=")), digest,
+        F.translate(F.upper(digest), "01234567", "GKMPRTXZ"))).alias("value"))
+    return (ordinary.union(rulers).withColumn("random", F.lit(False))
+            .union(random.withColumn("random", F.lit(True))))
 
 
 def fit_ratios(samples: DataFrame) -> list[float]:
