@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -56,29 +56,57 @@ _TERMS = {term: group for group in IDENTITY_TERMS for term in group}
 _SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 
 
+class KnownFeatures:
+    """Looks up chosen features in texts, without listing all features of a text."""
+
+    def __init__(self, names: Iterable[str]) -> None:
+        names = set(names)
+        self.beginnings = {n[:-1] for n in names if n.endswith("-")}
+        self.words = {n for n in names if not n.endswith("-")}
+        # Few words start like a known beginning; only these need a closer look.
+        self.starts = {n[:_BEGINNINGS[0]] for n in self.beginnings}
+
+    def values(self, text: str) -> dict[str, float]:
+        """The known ones of ``word_features`` with their values."""
+        words = Counter(_WORD.findall(text.lower()))
+        counts: Counter[str] = Counter()
+        for word in words:
+            if word[:_BEGINNINGS[0]] in self.starts:
+                for length in _BEGINNINGS:
+                    if word[:length] in self.beginnings:
+                        counts[f"{word[:length]}-"] += words[word]
+        return dict.fromkeys(words.keys() & self.words, 1.0) | _shares(counts, words.total())
+
+
 @dataclass
 class WordModel:
     weights: dict[str, float]
     bias: float
 
+    def __post_init__(self) -> None:
+        self.known = KnownFeatures(self.weights)
+
     def score(self, text: str) -> float:
-        values = word_features(text)
-        logit = self.bias + sum(self.weights[f] * values[f] for f in values.keys() & self.weights.keys())
+        # In a fixed order, so that equal texts have equal scores in every process.
+        logit = self.bias + sum(self.weights[f] * v for f, v in sorted(self.known.values(text).items()))
         return float(1 / (1 + np.exp(-logit)))
 
 
+def _shares(counts: Mapping[str, int], words: int) -> dict[str, float]:
+    return {b: min(1.0, n * FULL_SHARE / words) for b, n in counts.items()}
+
+
 def word_features(text: str) -> dict[str, float]:
     """Values from 0 to 1 for the words of a text, and for their beginnings, marked by a hyphen.
 
     A word has 1.  A beginning has 1 if at least one word in ``FULL_SHARE`` starts with it, else in proportion.
     """
     words = Counter(_WORD.findall(text.lower()))
-    beginnings: Counter[str] = Counter()
+    counts: Counter[str] = Counter()
     for word, n in words.items():
         for length in _BEGINNINGS:
-            beginnings[f"{word[:length]}-"] += n
-    unit = FULL_SHARE / max(words.total(), 1)
-    return dict.fromkeys(words, 1.0) | {b: min(1.0, n * unit) for b, n in beginnings.items()}
+            counts[f"{word[:length]}-"] += n
+    return dict.fromkeys(words, 1.0) | _shares(counts, words.total())
 
 
 def swapped(text: str) -> str | None:
@@ -100,14 +128,13 @@ def fit_words(texts: Sequence[str], labels: np.ndarray, fairness: float = 5.0, d
               steps: int = 400, rate: float = 0.1) -> WordModel:
     """Fit by gradient steps; ``fairness`` weighs the penalty on swapped identity terms."""
     names = _telling_features(texts, labels)
-    place = {f: i for i, f in enumerate(names)}
+    place, known = {f: i for i, f in enumerate(names)}, KnownFeatures(names)
 
     def matrix(rows: Sequence[str]) -> np.ndarray:
         x = np.zeros((len(rows), len(names)), dtype=np.float32)
         for row, text in zip(x, rows, strict=True):
-            for f, value in word_features(text).items():
-                if f in place:
-                    row[place[f]] = value
+            for f, value in known.values(text).items():
+                row[place[f]] = value
         return x
 
     x, y = matrix(texts), labels.astype(np.float32)
