@@ -89,15 +89,40 @@ def test_main_text_of_held_out_layouts_and_broken_pages():
     assert main_text.main_text("", model) == "" and main_text.main_text("<" * 5000 + "<p 'a", model) is not None
 
 
-def test_schedule_stays_within_a_block_of_its_targets():
-    weights = {"a": 0.5, "b": 0.3, "c": 0.137, None: 0.063}
-    shares = mixing.rounded_shares(weights, 1000)
-    slots = mixing.period_slots(shares)
-    order = {s: source for source, own in slots.items() for s in own}
-    seen = Counter()
-    for slot in range(1000):
-        seen[order[slot]] += 1
-        assert all(abs(seen[s] - (slot + 1) * shares[s] / 1000) < 1 for s in weights)
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.3, "c": 0.137, None: 0.063}, {"big": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)},
+    {"big": 0.9995, "small": 0.0004, "least": 0.0001}])
+def test_schedule_stays_within_a_block_of_the_given_weights(weights):
+    whole = mixing.whole_weights(weights)
+    names, slots = list(weights), 20_000
+    # Every source has so many blocks that none runs out.
+    order = mixing.place_blocks([10 * w for w in whole.values()], list(whole.values()), [0] * len(names), slots)
+    total, seen = sum(weights.values()), Counter()
+    for slot, s in enumerate(order):
+        seen[s] += 1
+        assert all(abs(seen[i] - (slot + 1) * weights[n] / total) < 1 + 1e-9 for i, n in enumerate(names))
+
+
+def test_slots_in_chunks_follow_targets_to_the_end(spark):
+    sizes, weights = {"a": (1, 900), None: (901, 300), "b": (1201, 40), "c": (1241, 1)}, {"a": 0.2, None: 0.5, "b": 0.29, "c": 0.01}
+    whole, chunked = (sorted(map(tuple, mixing.block_slots(spark, sizes, weights, 1, chunk).collect()), key=lambda r: r[1])
+                      for chunk in (5000, 100))
+    assert whole == chunked and sorted(r[0] for r in whole) == list(range(1, 1242))
+    assert [r[1] for r in whole] == list(range(1241)) and whole[-1][2] == 3
+    targets, seen = dict.fromkeys(sizes, 0.0), Counter()
+    for rank, _, _ in whole:
+        seen[max((s for s in sizes if sizes[s][0] <= rank), key=lambda s: sizes[s][0])] += 1
+        left = 1.0
+        while left > 1e-12:
+            active = {s: weights[s] for s in sizes if targets[s] < sizes[s][1] - 1e-9}
+            if not active:
+                break
+            share = sum(active.values())
+            step = min(left, *((sizes[s][1] - targets[s]) * share / w for s, w in active.items()))
+            for s, w in active.items():
+                targets[s] += step * w / share
+            left -= step
+        assert all(abs(seen[s] - targets[s]) < 1 + 1e-6 for s in sizes)
 
 
 def test_mix_places_every_document_once(spark):
