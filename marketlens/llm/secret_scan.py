@@ -3,7 +3,9 @@
 Passwords and keys are random characters, identifiers and words are not.  Two
 Markov models of characters, one learned from random strings and one from
 ordinary words and identifiers, tell how likely a string is under either; a
-string is reported if the random model explains it far better.
+string is reported if the random model explains it far better.  Of a string
+that is ordinary as a whole, such as a path that ends in a key, the stretches
+that look random are reported.
 
 All work is done by built-in DataFrame functions.
 """
@@ -26,6 +28,8 @@ PATTERNS = [
 RANDOM = "random"
 
 ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_=-"
+#: Characters of a random string, at least.
+LEAST = 16
 #: Strings of at least 16 characters of the alphabet with a letter; looked for at their beginning only.
 _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 #: Documents whose words are samples of ordinary strings, at most.
@@ -99,13 +103,53 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     return out
 
 
-def random_ratio(value: Column, ratios: list[float]) -> Column:
-    """Log-likelihood ratio of a string over ``ALPHABET``: positive if it looks random."""
+def pair_ratios(value: Column, ratios: list[float]) -> Column:
+    """Log-likelihood ratio of each pair of neighbours in a string over ``ALPHABET``: positive if it looks random."""
     table, size = F.lit(ratios), len(ALPHABET)
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     places = F.sequence(F.lit(0), F.length(value) - 2)
-    return F.aggregate(F.transform(places, lambda i: F.get(table, F.get(codes, i) * size + F.get(codes, i + 1))),
-                       F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+    return F.transform(places, lambda i: F.coalesce(
+        F.get(table, F.get(codes, i) * size + F.get(codes, i + 1)), F.lit(0.0)))
+
+
+def _stretches(pairs: Column, min_ratio: float) -> Column:
+    """Places (start, end) of the stretches whose ratios add up to ``min_ratio`` or more.
+
+    A running sum starts anew when it is used up or has fallen by
+    ``min_ratio`` from its peak; a stretch ends at the peak.
+    """
+    def state(at: Column, total: Column, start: Column, peak: Column, end: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), total.alias("total"), start.alias("start"), peak.alias("peak"),
+                        end.alias("end"), found.alias("found"))
+
+    def closed(s: Column) -> Column:
+        return F.when(s["peak"] >= min_ratio, F.concat(s["found"], F.array(F.struct(
+            s["start"].alias("start"), s["end"].alias("end"))))).otherwise(s["found"])
+
+    def step(s: Column, x: Column) -> Column:
+        total, after = s["total"] + x, s["at"] + 1
+        return (F.when((total <= 0) | (total <= s["peak"] - min_ratio),
+                       state(after, F.lit(0.0), after, F.lit(0.0), after, closed(s)))
+                .when(total > s["peak"], state(after, total, s["start"], total, after + 1, s["found"]))
+                .otherwise(state(after, total, s["start"], s["peak"], s["end"], s["found"])))
+
+    zero, none = F.lit(0), F.array().cast("array<struct<start: int, end: int>>")
+    return F.aggregate(pairs, state(zero, F.lit(0.0), zero, F.lit(0.0), zero, none), step, closed)
+
+
+def _whole_words(run: Column, stretch: Column) -> Column:
+    """The span of a stretch of ``run``, without separators at its ends and with the rest of its first and last word."""
+    def count(text: Column, pattern: str) -> Column:
+        return F.length(F.regexp_extract(text, pattern, 0))
+
+    value = run["value"]
+    inside = F.substring(value, stretch["start"] + 1, stretch["end"] - stretch["start"])
+    start = stretch["start"] + count(inside, "^[+/_=-]*")
+    end = stretch["end"] - count(inside, "[+/_=-]*$")
+    start = start - count(F.substring(value, F.lit(1), start), "[A-Za-z0-9]*$")
+    end = end + count(F.substring(value, end + 1, F.length(value)), "^[A-Za-z0-9]*")
+    return F.struct(run["kind"].alias("kind"), (run["start"] + start).alias("start"), (run["start"] + end).alias("end"),
+                    F.substring(value, start + 1, end - start).alias("value"))
 
 
 def find_secrets(documents: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -118,8 +162,25 @@ def find_secrets(documents: DataFrame, ratios: list[float], min_ratio: float = M
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select("doc_id", F.concat(*(_matches(text, *p) for p in PATTERNS)).alias("known"),
-                             _matches(text, RANDOM, _CANDIDATE, 0, 16).alias("candidates"))
-    apart = F.filter("candidates", lambda c: ~F.exists(
-        "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    return found.select("doc_id", "known", F.filter(
-        apart, lambda c: random_ratio(c["value"], ratios) >= min_ratio).alias("random"))
+                             _matches(text, RANDOM, _CANDIDATE, 0, LEAST).alias("candidates"))
+
+    def apart(span: Column) -> Column:
+        return ~F.exists("known", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+
+    def total(pairs: Column) -> Column:
+        return F.aggregate(pairs, F.lit(0.0), lambda s, x: s + x)
+
+    def random_spans(c: Column) -> Column:
+        run, pairs = c["run"], c["pairs"]
+        parts = F.transform(_stretches(pairs, min_ratio), lambda s: F.struct(
+            _whole_words(run, s).alias("span"), (s["end"] - s["start"]).alias("length")))
+        # A few odd letters do not make an ordinary word random.
+        parts = F.filter(parts, lambda p: (p["length"] >= LEAST) | (total(F.slice(
+            pairs, p["span"]["start"] - run["start"] + 1, F.greatest(F.length(p["span"]["value"]) - 1, F.lit(0)))) >= min_ratio))
+        spans = F.array_distinct(F.transform(parts, lambda p: p["span"]))
+        return F.when((total(pairs) >= min_ratio) & apart(run), F.array(run)).otherwise(
+            F.filter(spans, lambda s: (s["end"] - s["start"] >= LEAST) & apart(s)))
+
+    scored = F.transform("candidates", lambda c: F.struct(
+        c.alias("run"), pair_ratios(c["value"], ratios).alias("pairs")))
+    return found.select("doc_id", "known", F.flatten(F.transform(scored, random_spans)).alias("random"))
