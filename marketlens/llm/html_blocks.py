@@ -11,7 +11,9 @@ import re
 from dataclasses import dataclass
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)\b
+    r"""<!--.*?(?:-->|\Z)
+        |<svg\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>     # closed by itself: what follows is not part of it
+        |<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)\b
         (?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)
         |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
         |<[!?][^>]*+>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlens.llm import jobs, language_model, main_text, mixing, quality, toxicity
 from marketlens.llm.boosting import fit_trees
+from marketlens.llm.html_blocks import leaf_blocks
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,12 @@ def test_main_text_of_held_out_layouts_and_broken_pages():
     assert main_text.main_text("", model) == "" and main_text.main_text("<" * 5000 + "<p 'a", model) is not None
 
 
+def test_text_after_a_self_closed_icon_is_kept():
+    page = ("<article><h1>One <svg class='i' data-x='a>b'/>two</h1><SVG />"
+            "<p>Three.</p><svg><title>no</title><path d='M0'/></svg><p>Four.</p></article>")
+    assert [b.text for b in leaf_blocks(page)] == ["One two", "Three.", "Four."]
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 0.5, "b": 0.3, "c": 0.137, None: 0.063}, {"big": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)},
     {"big": 0.9995, "small": 0.0004, "least": 0.0001}])
