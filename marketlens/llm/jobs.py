@@ -58,12 +58,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-likelihood of every document under a model trained on all of them."""
     documents = _table(spark, root, "documents")
-    vocabulary = language_model.build_vocabulary(documents)
+    counts = language_model.word_counts(documents)
+    vocabulary = language_model.build_vocabulary(documents, counts)
     network = language_model.fit_network(documents, vocabulary)
-    scored = documents.select("doc_id", language_model.likelihood(
-        documents, network, vocabulary, F.col("text")).alias("score"))
-    return scored.select("doc_id", "score.n_tokens", "score.log_likelihood",
-                         F.try_divide("score.log_likelihood", "score.n_tokens").alias("per_token"))
+    return language_model.score_documents(documents, network, vocabulary, counts).withColumn(
+        "per_token", F.try_divide("log_likelihood", "n_tokens"))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,10 @@
 A small network predicts each word from the two words on either side.  A
 document's score is the sum of the log-probabilities of all its words, each
 given its neighbours (pseudo-likelihood): fluent text scores high, word salad
-low.  Frequent words are tokens of their own, others share a token with words
-of the same ending.
+low.  The most frequent words are tokens of their own, others share a token
+with words of the same ending.  The network predicts the token, and a word's
+share of its token follows from how often all documents use it: these counts
+cover every word, stay in Spark and are joined to the words of the texts.
 
 Every document takes part in training.  In each round, tasks start from the
 same network, train on a share of masked words from all over their texts, and
@@ -21,35 +23,56 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.plans.warehouse import cut_lineage
+
 WORDS, ENDINGS, HIDDEN = 190, 64, 32
 #: Token 0 stands for the outside of a text, token 1 for words with a rare ending.
 TOKENS = 2 + WORDS + ENDINGS
 _AROUND = (-2, -1, 1, 2)
 _SHAPES = ((len(_AROUND) * TOKENS, HIDDEN), (1, HIDDEN), (HIDDEN, TOKENS), (1, TOKENS))
 _CHUNK = 4096
+#: White space as ``str.split`` sees it.
+_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 
 @dataclass
 class Vocabulary:
     words: dict[str, int]
     endings: dict[str, int]
+    sizes: np.ndarray   # logarithm of how many words share each token, one more for unknown ones
 
     def encode(self, text: str) -> list[int]:
         words, endings = self.words.get, self.endings.get
         return [words(w) or endings(w[-2:], 1) for w in text.lower().split()]
 
 
-def build_vocabulary(documents: DataFrame) -> Vocabulary:
-    """The most frequent words and word endings of all documents."""
-    words = (documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-             .where("word <> ''").groupBy("word").count())
-    endings = words.groupBy(F.expr("right(word, 2)").alias("word")).agg(F.sum("count").alias("count"))
+def _words(text: str) -> Column:
+    return F.split(F.lower(text), _SPACE)
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word``, ``count`` of every word of all documents."""
+    return cut_lineage(documents.select(F.explode(_words("text")).alias("word"))
+                       .where("word <> ''").groupBy("word").count())
+
+
+def build_vocabulary(documents: DataFrame, counts: DataFrame | None = None) -> Vocabulary:
+    """The most frequent words and word endings of all documents; ``counts`` are their ``word_counts``."""
+    words = word_counts(documents) if counts is None else counts
+    ending = F.expr("right(word, 2)")
 
     def most(counts: DataFrame, n: int, first: int) -> dict[str, int]:
         rows = counts.orderBy(F.desc("count"), "word").limit(n).collect()
         return {r["word"]: first + i for i, r in enumerate(rows)}
 
-    return Vocabulary(most(words, WORDS, 2), most(endings, ENDINGS, 2 + WORDS))
+    own = most(words, WORDS, 2)
+    endings = most(words.groupBy(ending.alias("word")).agg(F.sum("count").alias("count")), ENDINGS, 2 + WORDS)
+    shared = F.when(ending.isin(list(endings)), ending)
+    sizes = np.zeros(TOKENS)
+    for r in (words.where(~F.col("word").isin(list(own))).groupBy(shared.alias("ending"))
+              .agg(F.sum("count").alias("count")).collect()):
+        sizes[endings.get(r["ending"], 1)] = np.log(r["count"] + 1)
+    return Vocabulary(own, endings, sizes)
 
 
 def _unpack(flat: np.ndarray) -> list[np.ndarray]:
@@ -138,20 +161,23 @@ def fit_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, m
 
 
 def text_scores(texts: pd.Series, network: np.ndarray, vocabulary: Vocabulary) -> pd.DataFrame:
-    """``n_tokens`` and ``log_likelihood`` of each text; zero for texts without words."""
+    """``n_tokens`` and ``log_likelihood`` of each text; zero for texts without words.
+
+    Words that share a token count as if all documents had used them once.
+    """
     layers = _unpack(network)
     tokens, lengths = _stream(texts.fillna(""), vocabulary)
     at, log_p = np.flatnonzero(tokens), np.empty(int(lengths.sum()))
     for begin in range(0, len(at), _CHUNK):
         part = at[begin:begin + _CHUNK]
         log_p[begin:begin + _CHUNK] = _forward(layers, _around(tokens, part))[1][
-            np.arange(len(part)), tokens[part]]
+            np.arange(len(part)), tokens[part]] - vocabulary.sizes[tokens[part]]
     text = np.repeat(np.arange(len(lengths)), lengths)
     return pd.DataFrame({"n_tokens": lengths, "log_likelihood": np.bincount(text, log_p, len(lengths))})
 
 
 def likelihood(documents: DataFrame, network: np.ndarray, vocabulary: Vocabulary, texts: Column) -> Column:
-    """``n_tokens`` and ``log_likelihood`` of a text column; a NULL text counts as empty."""
+    """``text_scores`` of a text column; a NULL text counts as empty."""
     shared = documents.sparkSession.sparkContext.broadcast((network, vocabulary))
 
     @F.pandas_udf("n_tokens long, log_likelihood double")
@@ -160,3 +186,19 @@ def likelihood(documents: DataFrame, network: np.ndarray, vocabulary: Vocabulary
             yield text_scores(batch, *shared.value)
 
     return score(texts)
+
+
+def score_documents(documents: DataFrame, network: np.ndarray, vocabulary: Vocabulary, counts: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``log_likelihood`` of every document, each word with its own probability."""
+    own = list(vocabulary.words)
+    # Words used once add nothing to ``text_scores``.
+    used = counts.where((F.col("count") > 1) & ~F.col("word").isin(own)).select("word", F.ln("count").alias("more"))
+    scored = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", likelihood(
+        documents, network, vocabulary, F.col("text")).alias("score"))
+    # No word holds a space: this one keeps documents without words.
+    none = F.array(F.concat(F.lit(" "), F.col("row").cast("string")))
+    words = scored.select("row", "doc_id", "score.n_tokens", "score.log_likelihood", F.explode(
+        F.concat(none, F.coalesce(_words("text"), F.array().cast("array<string>")))).alias("word"))
+    return (words.where(~F.col("word").isin(own)).join(used, "word", "left")
+            .groupBy("row", "doc_id", "n_tokens", "log_likelihood").agg(F.sum("more").alias("more"))
+            .select("doc_id", "n_tokens", (F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood")))

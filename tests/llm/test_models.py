@@ -80,6 +80,25 @@ def test_language_model_prefers_text_to_shuffled_words(spark):
     assert rows[2] == rows[3] and rows[2]["n_tokens"] == 0 == rows[2]["log_likelihood"]
 
 
+def test_every_word_has_its_own_probability(spark):
+    # Made-up words, far more than the network has tokens, of which many share an ending.
+    lines = [" ".join(f"w{i * j % 1009}ing" for j in range(1, 30)) + " common\u2003running" * 3 for i in range(1, 60)]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    counts = language_model.word_counts(documents)
+    vocabulary = language_model.build_vocabulary(documents, counts)
+    network = language_model.new_network()
+    seen = {r["word"]: r["count"] for r in counts.collect()}
+    rare = sorted((w for w in seen if w not in vocabulary.words), key=lambda w: (seen[w], w))
+    probes = spark.createDataFrame([(0, rare[0]), (1, rare[-1]), (2, "nonsensing"), (3, None), (3, ""), (4, "common")],
+                                   "doc_id long, text string")
+    rows = [tuple(r) for r in language_model.score_documents(probes, network, vocabulary, counts).collect()]
+    score = {i: s for i, _, s in rows}
+    assert len(rows) == 6 and sorted(n for _, n, _ in rows) == [0, 0, 1, 1, 1, 1] and score[3] == 0
+    assert score[1] - score[0] == pytest.approx(np.log(seen[rare[-1]] / seen[rare[0]])) and score[1] > score[2]
+    # The words of a token and one unknown word together are as likely as the token.
+    assert sum(seen[w] for w in rare) + 1 == pytest.approx(np.exp(vocabulary.sizes[vocabulary.endings["ng"]]))
+
+
 def test_main_text_of_held_out_layouts_and_broken_pages():
     model = main_text.default_model()
     pages = main_text.sample_pages(100, seed=5)
