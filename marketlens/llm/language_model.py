@@ -8,9 +8,10 @@ with words of the same ending.  The network predicts the token, and a word's
 share of its token follows from how often all documents use it: these counts
 cover every word, stay in Spark and are joined to the words of the texts.
 
-Every document takes part in training.  In each round, tasks start from the
-same network, train on a share of masked words from all over their texts, and
-their networks are averaged by the number of words they saw.
+Training predicts every word of every document once.  In each round, tasks
+start from the same network, train on that round's share of the words, taken
+from all over their texts, and their networks are averaged by the number of
+words they saw.
 """
 
 from __future__ import annotations
@@ -121,21 +122,31 @@ def train(network: np.ndarray, tokens: np.ndarray, at: np.ndarray, squares: np.n
         part = at[begin:begin + batch]
         near = _around(tokens, part)
         hidden, log_p = _forward(layers, near)
-        off = np.exp(log_p)
+        off = np.exp(log_p, out=log_p)
         off[np.arange(len(part)), tokens[part]] -= 1
         off /= len(part)
         back = (off @ layers[2].T) * (hidden > 0)
-        first = np.zeros_like(layers[0])
-        np.add.at(first, near.ravel(), np.repeat(back, near.shape[1], axis=0))
-        slopes = (first, back.sum(axis=0, keepdims=True), hidden.T @ off, off.sum(axis=0, keepdims=True))
-        for layer, seen, slope in zip(layers, sums, slopes, strict=True):
+        # Only the neighbours' rows of the first layer change.
+        order = np.argsort(near, axis=None, kind="stable")
+        rows, starts = np.unique(near.ravel()[order], return_index=True)
+        slope = np.add.reduceat(back[order // near.shape[1]], starts, axis=0)
+        sums[0][rows] += slope ** 2
+        layers[0][rows] -= rate * slope / np.sqrt(sums[0][rows] + 1e-8)
+        slopes = (back.sum(axis=0, keepdims=True), hidden.T @ off, off.sum(axis=0, keepdims=True))
+        for layer, seen, slope in zip(layers[1:], sums[1:], slopes, strict=True):
             seen += slope ** 2
             layer -= rate * slope / np.sqrt(seen + 1e-8)
 
 
-def fit_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, masked: float = 0.05,
-                seed: int = 0) -> np.ndarray:
-    """A network trained on all documents; each round masks the share ``masked`` of all words."""
+def round_targets(tokens: np.ndarray, lengths: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """Places of the words that a round predicts: every ``rounds``-th word of each text, from another one each round."""
+    at = np.flatnonzero(tokens)
+    place = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return at[place % rounds == turn]
+
+
+def fit_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, seed: int = 0) -> np.ndarray:
+    """A network trained on all words of all documents, a share of them in each round."""
     context, network = documents.sparkSession.sparkContext, new_network(seed)
     for turn in range(rounds):
         shared = context.broadcast((network, vocabulary))
@@ -145,9 +156,8 @@ def fit_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, m
             own, squares, seen = start.copy(), np.zeros_like(start), 0
             rng = np.random.default_rng([seed, turn])
             for batch in batches:
-                tokens, _ = _stream(batch["text"].fillna(""), words)
-                at = np.flatnonzero(tokens)
-                at = rng.permutation(at[rng.random(len(at)) < masked])
+                tokens, lengths = _stream(batch["text"].fillna(""), words)
+                at = rng.permutation(round_targets(tokens, lengths, turn, rounds))
                 train(own, tokens, at, squares)
                 seen += len(at)
             if seen:

@@ -71,7 +71,7 @@ def test_language_model_prefers_text_to_shuffled_words(spark):
     line = "the cat sat on the mat and the dog ran to the door of the old house".split()
     documents = spark.createDataFrame([(i, " ".join(line * 20)) for i in range(800)], "doc_id long, text string")
     vocabulary = language_model.build_vocabulary(documents)
-    network = language_model.fit_network(documents, vocabulary, masked=0.5)
+    network = language_model.fit_network(documents, vocabulary)
     shuffled = " ".join(rng.permutation(line * 20))
     probes = spark.createDataFrame([(0, " ".join(line * 3)), (1, shuffled), (2, None), (3, "")], "doc_id long, text string")
     rows = {r["doc_id"]: r["s"] for r in probes.select(
@@ -80,6 +80,13 @@ def test_language_model_prefers_text_to_shuffled_words(spark):
     assert rows[2] == rows[3] and rows[2]["n_tokens"] == 0 == rows[2]["log_likelihood"]
 
 
+def test_every_word_is_predicted_in_one_round():
+    lengths = np.array([5, 0, 1, 8])
+    tokens = np.array([0, 0] + [t for n in lengths for t in [*range(1, n + 1), 0, 0]])
+    targets = np.concatenate([language_model.round_targets(tokens, lengths, turn, 2) for turn in range(2)])
+    assert sorted(targets) == np.flatnonzero(tokens).tolist()
+
+
 def test_every_word_has_its_own_probability(spark):
     # Made-up words, far more than the network has tokens, of which many share an ending.
     lines = [" ".join(f"w{i * j % 1009}ing" for j in range(1, 30)) + " common\u2003running" * 3 for i in range(1, 60)]
