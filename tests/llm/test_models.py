@@ -158,6 +158,15 @@ def test_slots_in_chunks_follow_targets_to_the_end(spark):
         assert all(abs(seen[s] - targets[s]) < 1 + 1e-6 for s in sizes)
 
 
+def test_plan_for_thousands_of_sources_has_a_row_for_each_block(spark):
+    sizes, first = {}, 1
+    for i in range(2000):
+        sizes[f"site{i}"] = (first, 1 + i % 7)
+        first += 1 + i % 7
+    plan = mixing.block_slots(spark, sizes, dict.fromkeys(sizes, 1 / 2000), 1)
+    assert plan.count() == plan.select("slot").distinct().count() == first - 1
+
+
 def test_mix_places_every_document_once(spark):
     sources = ["hot"] * 700 + ["a"] * 200 + [None] * 99 + ["b"]
     documents = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string").withColumn("rank", F.lit(1))
