@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontamination, embeddings, language_model, main_text, mixing, pii, quality, secret_scan,
-    simhash, toxicity,
+    decontamination, embeddings, language_model, lexical_search, main_text, mixing, pii, quality, secret_scan,
+    sharding, simhash, toxicity,
 )
 from marketlens.llm.labelled import fold
+from marketlens.plans.warehouse import checkpoint_folder
 
 #: A document counts as of the predicted class from this score on.
 DECISION = 0.7
+SHARDS = 16
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -117,3 +121,18 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [_count(base, k).alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(_digest(base), 256).alias("base_sha256"),
                         _digest(F.col("found")).alias("spans"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the shuffled shards, with its size and checksum as written there."""
+    folder = f"{checkpoint_folder(spark)}/shards-{uuid.uuid4().hex}"
+    written = sharding.write_shards(_table(spark, root, "documents"), folder, SHARDS)
+    doc_id, text = F.col("document.doc_id"), F.coalesce("document.text", F.lit(""))
+    return written.select(
+        doc_id, (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(doc_id, SHARDS + 1).alias("grown_shard"))
