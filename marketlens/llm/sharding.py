@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.plans.warehouse import cut_lineage
+
 #: Bytes of text in a bucket.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def shard_of(doc_id: Column, shards: int, seed: int = 0) -> Column:
@@ -65,7 +67,8 @@ def write_shards(documents: DataFrame, folder: str, shards: int = 16, seed: int
      .write.partitionBy("shard").parquet(folder))
     written = spark.read.schema(scattered.schema).parquet(folder)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = written.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
-        "shard", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    # Written first, so that Spark knows that it is small and leaves the documents where they are.
+    starts = cut_lineage(written.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
+        "shard", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
     return written.join(starts, ["shard", "bucket"]).select(
         "document", "shard", (F.col("start") + F.col("place")).alias("slot"))
