@@ -108,8 +108,9 @@ def pair_ratios(value: Column, ratios: list[float]) -> Column:
     table, size = F.lit(ratios), len(ALPHABET)
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     places = F.sequence(F.lit(0), F.length(value) - 2)
-    return F.transform(places, lambda i: F.coalesce(
-        F.get(table, F.get(codes, i) * size + F.get(codes, i + 1)), F.lit(0.0)))
+    # Named by a lambda, or the codes of the whole string would be made again for every pair.
+    return F.get(F.transform(F.array(codes), lambda known: F.transform(places, lambda i: F.coalesce(
+        F.get(table, F.get(known, i) * size + F.get(known, i + 1)), F.lit(0.0)))), F.lit(0))
 
 
 def _stretches(pairs: Column, min_ratio: float) -> Column:
