@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,8 @@ _TRIGGER = re.compile(r"[0-9@]")
 
 #: Tokens of the longest entity, and tokens of context on each side of these.
 LONGEST, CONTEXT = 16, 6
+#: Tokens that the model decodes at a time.
+PIECE = 1024
 
 
 def passes_luhn(digits: str) -> bool:
@@ -55,7 +59,8 @@ def pattern_spans(text: str) -> list[Span]:
             done = m.end()
         at = text.find("@", max(at + 1, done))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0])
@@ -134,12 +139,23 @@ def _regions(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def model_spans(text: str, model: SegmentModel) -> list[Span]:
-    """Spans that the model finds."""
+    """Spans that the model finds.
+
+    Of a long region it decodes one piece at a time, and keeps what begins well
+    before the end of the piece; the next piece starts there.
+    """
     found: list[Span] = []
     if _TRIGGER.search(text) or " dot " in text:
-        for tokens in _regions(text):
-            for begin, end, kind in model.decode(len(tokens), _candidates(text, tokens)):
-                found.append((kind, tokens[begin][0], tokens[end - 1][1]))
+        for region in _regions(text):
+            at = 0
+            while at < len(region):
+                tokens = region[at:at + PIECE]
+                done = len(tokens) if at + PIECE >= len(region) else len(tokens) - LONGEST - CONTEXT
+                for begin, end, kind in model.decode(len(tokens), _candidates(text, tokens)):
+                    if begin < done:
+                        found.append((kind, tokens[begin][0], tokens[end - 1][1]))
+                        done = max(done, end)
+                at += done
     return found
 
 
@@ -149,7 +165,10 @@ def all_spans(text: str, model: SegmentModel) -> list[tuple[str, int, int, bool]
     The last value tells whether a span comes from a pattern.
     """
     base = pattern_spans(text)
-    more = [s for s in model_spans(text, model) if all(s[2] <= a or b <= s[1] for _, a, b in base)]
+    by_start = sorted((start, end) for _, start, end in base)
+    # The furthest end of all pattern spans up to one.
+    reach = list(accumulate((end for _, end in by_start), max, initial=0))
+    more = [s for s in model_spans(text, model) if reach[bisect_left(by_start, (s[2],))] <= s[1]]
     return sorted([(*s, True) for s in base] + [(*s, False) for s in more],
                   key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
