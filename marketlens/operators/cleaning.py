@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import city_key
 from marketlens.operators.quality import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from marketlens.operators.references import unique_keys, with_parent
+from marketlens.plans.warehouse import cut_lineage
 from marketlens.sources.extracts import distinct_rows
 
 
@@ -176,24 +178,20 @@ def quarantine_flags(orders: DataFrame, items: DataFrame, customers: DataFrame,
 
     Orders: 'missing_customer' when customer_id is NULL or unknown.  Lines:
     the first of 'missing_order', 'order_quarantined', 'missing_product'.
-    The parent key sets are de-duplicated before the outer joins, so the
-    joins never multiply rows.
+    The parents' keys are written once when this is called.
     """
-    known_customers = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
-    order_rows = (
-        (orders if distinct_orders else distinct_rows(orders, "customer_orders"))
-        .join(known_customers, "customer_id", "left")
-        .withColumn("reason", F.when(F.col("_c").isNull(), F.lit("missing_customer")))
-        .drop("_c")
-    )
+    known_customers = unique_keys(customers, "customer_id").withColumn("_c", F.lit(True))
+    order_rows = with_parent(
+        orders if distinct_orders else distinct_rows(orders, "customer_orders"),
+        "customer_id", known_customers, "order_id",
+    ).withColumn("reason", F.when(F.col("_c").isNull(), F.lit("missing_customer"))).drop("_c")
     order_state = order_rows.select(
         "order_id", F.col("reason").isNotNull().alias("_quarantined")
     )
-    known_products = products.select("product_id").distinct().withColumn("_p", F.lit(True))
+    known_products = unique_keys(products, "product_id").withColumn("_p", F.lit(True))
     line_rows = (
-        distinct_rows(items, "order_items")
+        with_parent(distinct_rows(items, "order_items"), "product_id", known_products, "order_id")
         .join(order_state, "order_id", "left")
-        .join(known_products, "product_id", "left")
         .withColumn(
             "reason",
             F.when(F.col("_quarantined").isNull(), F.lit("missing_order"))
@@ -255,14 +253,16 @@ def clean_reconcile_orphans(child: DataFrame, parent: DataFrame, raw_parent: Dat
     key, meaning cleaning (not the source) lost the parent.  Returns
     ``child_keys..., missing_key, recoverable``.
     """
-    orphans = child.where(F.col(key).isNotNull()).join(
-        parent.select(key).distinct(), key, "left_anti"
-    )
-    raw_keys = raw_parent.select(key).distinct().withColumn("_raw", F.lit(True))
-    return orphans.join(raw_keys, key, "left").select(
+    # One row for each key that either table has, so that the child is joined once.
+    states = cut_lineage(
+        parent.select(key, F.lit(True).alias("_kept"), F.lit(False).alias("_raw"))
+        .unionByName(raw_parent.select(key, F.lit(False).alias("_kept"), F.lit(True).alias("_raw")))
+        .groupBy(key).agg(F.max("_kept").alias("_kept"), F.max("_raw").alias("_raw")))
+    return with_parent(child.where(F.col(key).isNotNull()), key, states, child_keys[0]).where(
+        ~F.coalesce("_kept", F.lit(False))).select(
         *child_keys,
         F.col(key).alias("missing_key"),
-        F.col("_raw").isNotNull().alias("recoverable"),
+        F.coalesce("_raw", F.lit(False)).alias("recoverable"),
     )
 
 

@@ -4,9 +4,8 @@ Each check returns the offending rows (or a single count) so that it can be
 read on its own or counted by the audit job.  Anti joins are written as
 ``left_anti`` joins: Catalyst keeps ``LEFT JOIN ... IS NULL`` as an outer join,
 while an anti join streams the child side and never materialises the match.
-The parent side of an anti join is first reduced to its distinct keys: the
-exchange that does so is the one the join needs anyway, and a key repeated
-very often then costs one row instead of a skewed join partition.
+References that may be NULL, or that very many rows share, are joined as
+described in ``references.py``.
 
 Every check has a DuckDB statement beside it that states the same result over
 views named after the extracts; the tests compare the two.
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import city_key
+from marketlens.operators.references import without_parent
 from marketlens.schema import FOREIGN_KEYS, MONEY_TOTAL, PRIMARY_KEYS
 from marketlens.sources.extracts import distinct_rows
 
@@ -130,8 +130,7 @@ GROUP BY customer_unique_id HAVING count(*) > 1
 
 def dq_orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders whose customer_id is NULL or names no customer."""
-    ids = customers.select("customer_id").distinct()
-    return distinct_rows(orders, "customer_orders").join(ids, "customer_id", "left_anti") \
+    return without_parent(distinct_rows(orders, "customer_orders"), "customer_id", customers, "order_id") \
         .select(*ORDER_COLUMNS)
 
 
@@ -156,8 +155,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)
 
 def dq_items_missing_product(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines whose product_id is NULL or unknown."""
-    return distinct_rows(items, "order_items") \
-        .join(products.select("product_id"), "product_id", "left_anti") \
+    return without_parent(distinct_rows(items, "order_items"), "product_id", products, "order_id") \
         .select(*ITEM_COLUMNS)
 
 
