@@ -3,8 +3,8 @@
 The reader applies the declared schema instead of inferring one, keeps
 malformed lines in a corrupt-record column instead of failing the job, and
 marks over-long text, so the load never stops on dirty input and never
-drops a row silently.  Review text may hold quoted line breaks, so that
-extract is read in multi-line mode.
+drops a row silently.  Review text may hold quoted line breaks, so the files
+of that extract are cut into records first, as ``csv_records.py`` describes.
 """
 
 from __future__ import annotations
@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.schema import EXTRACT_SCHEMAS, TEXT_LIMITS
+from marketlens.sources.csv_records import read_records
 
 CORRUPT = "_corrupt_record"
 MULTILINE_EXTRACTS = frozenset({"order_reviews"})
 
 
+def _parsed(records: DataFrame, schema: StructType, header: list[str], options: dict[str, str]) -> DataFrame:
+    """``records`` as columns; fails if a file has another header."""
+    names = F.from_csv("record", ", ".join(f"_{i} string" for i in range(len(header) + 1)), {"escape": '"'})
+    same = F.array(*(names[f"_{i}"] for i in range(len(header)))) == F.array(*map(F.lit, header))
+    is_row = F.when(~F.col("header"), True).when(same & names[f"_{len(header)}"].isNull(), False).otherwise(
+        F.raise_error(F.concat(F.lit("The header differs from that of other files: "), "file")).cast("boolean"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    return records.where(is_row).select(F.from_csv("record", fields, {**options, "multiLine": "true"}).alias("row")).select("row.*")
+
+
 def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Rows of a CSV extract typed by its declared schema, plus ``reject_reason``.
 
@@ -36,17 +47,12 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     found = [schema[c] if c in schema.names else StructField(c, StringType()) for c in header]
     with_corrupt = StructType([*found, StructField(CORRUPT, StringType())])
-    df = (
-        spark.read.schema(with_corrupt)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("multiLine", table in MULTILINE_EXTRACTS)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
+    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+    if table in MULTILINE_EXTRACTS:
+        df = _parsed(read_records(spark, path), with_corrupt, header, options)
+    else:
+        df = spark.read.schema(with_corrupt).options(header=True, enforceSchema=False, **options).csv(path)
     reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed"))
     for col, limit in TEXT_LIMITS.get(table, {}).items():
         reason = reason.when(F.length(F.col(col)) > limit, F.lit(f"too_long:{col}"))
