@@ -18,6 +18,7 @@ from marketlens.functions.calendar import micros_between, month_text
 from marketlens.functions.text import clean_state
 from marketlens.operators.cleaning import orders_by_person, rekey_to_persons
 from marketlens.operators.keys import assign_surrogate_ids
+from marketlens.operators.neighbours import with_previous
 from marketlens.plans.warehouse import cut_lineage
 from marketlens.operators.quality import CUSTOMER_COLUMNS
 from marketlens.operators.sales import paid_orders
@@ -308,22 +309,15 @@ def order_gaps(orders: DataFrame) -> DataFrame:
 
     Orders are ordered by customer, purchase time (NULL first) and order_id;
     the gap ignores time of day and is NULL for a customer's first order or
-    a NULL time.  Rather than a window per customer, which would put an
-    account with a large share of all orders in one task, every order gets
-    its position in that global order (range-partitioned dense ids) and
-    meets its predecessor through an equi-join on position, which spreads
-    evenly whatever the customers look like.
+    a NULL time.  An account with a large share of all orders is spread over
+    many tasks.
     """
     o = distinct_rows(orders, "customer_orders", ["customer_id", "order_purchase_timestamp"])
-    placed = assign_surrogate_ids(o, "_pos", ["customer_id", "order_purchase_timestamp",
-                                              "order_id"])
-    prev = placed.select((F.col("_pos") + 1).alias("_pos"),
-                         F.col("customer_id").alias("_prev_customer"),
-                         F.col("order_purchase_timestamp").alias("_prev_ts"))
-    same = F.col("customer_id").eqNullSafe(F.col("_prev_customer"))
-    gap = F.datediff(F.to_date("order_purchase_timestamp"), F.to_date("_prev_ts"))
-    return placed.join(prev, "_pos", "left").select(
-        "customer_id", "order_id", F.when(same, gap).cast("int").alias("gap_days"))
+    placed = with_previous(o, ["customer_id", "order_purchase_timestamp", "order_id"],
+                           ["order_id", "customer_id", "order_purchase_timestamp"])
+    same = F.col("previous.order_id").isNotNull() & F.col("customer_id").eqNullSafe(F.col("previous.customer_id"))
+    gap = F.datediff(F.to_date("order_purchase_timestamp"), F.to_date("previous.order_purchase_timestamp"))
+    return placed.select("customer_id", "order_id", F.when(same, gap).cast("int").alias("gap_days"))
 
 
 ORDER_GAPS_SQL = """

@@ -16,6 +16,7 @@ from marketlens.functions.calendar import micros_between, month_text
 from marketlens.functions.geo import haversine_km
 from marketlens.functions.text import clean_state
 from marketlens.operators.cleaning import clean_consolidate_geolocation
+from marketlens.plans.warehouse import cut_lineage
 from marketlens.schema import MONEY_TOTAL
 from marketlens.sources.extracts import distinct_rows
 
@@ -157,6 +158,8 @@ WHERE rk <= 3
 
 #: Products of an order that are paired with the rest of it in one task.
 CHUNK_PRODUCTS = 1000
+#: Products whose pairs are counted first, for each pair of the report.
+LEADERS = 10
 
 
 def _order_products(items: DataFrame) -> DataFrame:
@@ -179,8 +182,13 @@ def product_pair_counts(items: DataFrame) -> DataFrame:
     with very many products is cut into chunks of about ``CHUNK_PRODUCTS``, and
     each chunk meets the whole order in a task of its own.
     """
+    return _pair_counts(_order_products(items))
+
+
+def _pair_counts(lines: DataFrame) -> DataFrame:
+    """The counts of ``product_pair_counts`` from lines per order and product."""
     chunks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / CHUNK_PRODUCTS)
-    per = _order_products(items).withColumn("chunks", chunks)
+    per = lines.withColumn("chunks", chunks)
     a = per.select("order_id", F.pmod(F.xxhash64("product_id"), "chunks").alias("chunk"),
                    F.col("product_id").alias("product_A"), F.col("k").alias("ka"))
     b = per.select("order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"),
@@ -202,10 +210,30 @@ GROUP BY 1, 2
 
 
 def product_pairs(items: DataFrame, limit: int | None = 100) -> DataFrame:
-    """The ``limit`` most frequent product pairs, ties broken by product_A then product_B."""
-    ordered = product_pair_counts(items).select("product_A", "product_B", "freq").orderBy(
-        F.col("freq").desc(), "product_A", "product_B")
-    return ordered.limit(limit) if limit is not None else ordered
+    """The ``limit`` most frequent product pairs, ties broken by product_A then product_B.
+
+    Few products can be in a frequent pair.  In an order, a product meets none
+    with more lines than the order's largest count, so its lines times that
+    count, added up, bound the frequency of all its pairs.  Pairs of the
+    products with the highest bounds are counted first; their ``limit``-th
+    frequency is the least that counts, and products bounded below it are left
+    out of the full count.
+    """
+    order = [F.col("freq").desc(), "product_A", "product_B"]
+    if limit is None:
+        return product_pair_counts(items).select("product_A", "product_B", "freq").orderBy(*order)
+    in_order = Window.partitionBy("order_id")
+    lines = _order_products(items)
+    bounded = cut_lineage(lines.withColumn("most", F.max("k").over(in_order))
+                          .withColumn("products", F.count(F.lit(1)).over(in_order)).where("products > 1"))
+    bounds = cut_lineage(bounded.groupBy("product_id").agg(F.sum(F.col("k") * F.col("most")).alias("bound")))
+    lines = bounded.select("order_id", "product_id", "k")
+    first = bounds.orderBy(F.col("bound").desc(), "product_id").limit(LEADERS * limit)
+    top = _pair_counts(lines.join(first, "product_id", "left_semi")).orderBy(F.col("freq").desc()).limit(limit)
+    found, least = top.agg(F.count(F.lit(1)), F.min("freq")).first()
+    able = bounds.where(F.col("bound") >= (least if found == limit else 1))
+    return _pair_counts(lines.join(able, "product_id", "left_semi")).select(
+        "product_A", "product_B", "freq").orderBy(*order).limit(limit)
 
 
 PRODUCT_PAIRS_SQL = """
