@@ -17,56 +17,15 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, customers, products, quality, sales
 from marketlens.operators import categories
+from marketlens.operators.audit import audit_counts
 from marketlens.operators.quality import ITEM_COLUMNS, ORDER_COLUMNS
 from marketlens.plans.warehouse import cut_lineage, replace_table, save_table, table_name
 
 
-def _count(df: DataFrame, label: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(label).alias("check_name"), "violations")
-
-
-def audit_checks(t: dict[str, DataFrame]) -> DataFrame:
-    """One row per data-quality check: ``check_name, violations``.
-
-    Row-returning checks count their rows; the two counting checks report
-    their count; the city list counts every distinct city (no limit).  The
-    key check counts raw rows, every other check distinct ones.
-    """
-    o, i, p = t["customer_orders"], t["order_items"], t["order_payments"]
-    c, pr, s, g, r = t["customers"], t["products"], t["sellers"], t["geolocation"], \
-        t["order_reviews"]
-    counted = [
-        ("primary_key_violations", quality.primary_key_violations(t)),
-        ("foreign_key_violations", quality.foreign_key_violations(t)),
-        ("dq_duplicate_customers", quality.dq_duplicate_customers(c)),
-        ("dq_orphan_orders", quality.dq_orphan_orders(o, c)),
-        ("dq_orders_without_items", quality.dq_orders_without_items(o, i)),
-        ("dq_items_missing_product", quality.dq_items_missing_product(i, pr)),
-        ("dq_distinct_cities", quality.dq_distinct_cities(c, limit=None)),
-        ("dq_payment_mismatch_joined", quality.dq_payment_mismatch_joined(o, i, p)),
-        ("dq_delivery_before_purchase", quality.dq_delivery_before_purchase(o)),
-        ("dq_idle_sellers", quality.dq_idle_sellers(s, i)),
-        ("dq_duplicate_zip_prefixes", quality.dq_duplicate_zip_prefixes(g)),
-        ("dq_incomplete_geolocation", quality.dq_incomplete_geolocation(g)),
-        ("dq_items_missing_order", quality.dq_items_missing_order(i, o)),
-        ("city_spelling_variants", quality.city_spelling_variants(c)),
-        ("identity_conflicts", quality.identity_conflicts(c)),
-    ]
-    parts = [_count(df, name) for name, df in counted]
-    parts.append(quality.dq_null_categories(pr).select(
-        F.lit("dq_null_categories").alias("check_name"),
-        F.col("null_category_count").alias("violations")))
-    parts.append(quality.dq_reviews_without_comment(r).select(
-        F.lit("dq_reviews_without_comment").alias("check_name"),
-        F.col("reviews_null_comments").alias("violations")))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def audit_data_quality(spark: SparkSession, tables: dict[str, DataFrame],
                        database: str) -> DataFrame:
     """Run every check, write the report as table ``audit_data_quality`` and return it."""
-    name = save_table(audit_checks(tables), database, "audit_data_quality")
+    name = save_table(audit_counts(tables), database, "audit_data_quality")
     return spark.table(name)
 
 

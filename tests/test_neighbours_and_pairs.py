@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers, products
+from marketlens.operators import customers, neighbours, products
 from marketlens.operators.neighbours import with_previous
 from tests.test_references import filled
 
@@ -25,7 +25,7 @@ def test_every_row_meets_the_one_before(spark, batch):
     assert with_previous(rows.limit(0), ["n"], ["n"]).count() == 0
 
 
-def test_gaps_of_an_account_with_most_orders(spark):
+def test_gaps_of_an_account_with_most_orders(spark, monkeypatch):
     n = F.col("id")
     hot = F.when(n % 10 < 7, "hot").when(n % 10 < 9, F.concat(F.lit("c"), n % 5))
     time = F.to_timestamp_ntz(F.lit("2022-01-01")) + F.make_dt_interval(n / 10)
@@ -33,9 +33,11 @@ def test_gaps_of_an_account_with_most_orders(spark):
                                              hot.alias("customer_id"), time.alias("order_purchase_timestamp")),
                     "customer_orders")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    written, write = [], neighbours.cut_lineage
+    monkeypatch.setattr(neighbours, "cut_lineage", lambda df: written.append(write(df)) or written[-1])
     gaps = customers.order_gaps(orders.union(orders.limit(50)))
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert gaps.where("customer_id = 'hot'").select(F.input_file_name()).distinct().count() > 3
+    assert written[0].where("customer_id = 'hot'").select("_range").distinct().count() > 3
     totals = {r["customer_id"]: (r["first"], r["days"]) for r in gaps.groupBy("customer_id").agg(
         F.count_if(F.col("gap_days").isNull()).alias("first"), F.sum("gap_days").alias("days")).collect()}
     assert len(totals) == 4 and all(first == 1 for first, _ in totals.values()) and totals["hot"][1] == totals[None][1] == 499
