@@ -8,13 +8,16 @@ order-line table one file at a time, all or nothing per file.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.keys import assign_geolocation_ids
-from marketlens.plans.warehouse import cut_lineage, fill_catalog_tables, save_table, table_name
+from marketlens.plans.warehouse import (
+    checkpoint_folder, cut_lineage, fill_catalog_tables, save_table, table_name,
+)
 from marketlens.schema import (
     CATALOG_TABLES, EXTRACT_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS,
 )
@@ -157,45 +160,34 @@ def resolve_batch_order(candidates: DataFrame, holdings: DataFrame) -> DataFrame
     row per (file_name, first_offset, order_id, order_item_id) for the keys
     held by two or more candidates; other keys never block anything.
 
-    Each round works per key, never per pair of files: for every contested
-    key it finds the earliest committed holder and the earliest undecided
-    holder.  An undecided file is rejected when an earlier holder of one of
-    its keys has committed, and commits when it is the earliest undecided
-    holder of each of its keys (everything before it was rejected).  The
-    earliest undecided file is always decided, so the loop ends; the round
-    count is the longest chain of files blocking each other.  Each round's
-    state is checkpointed to keep the plan short.
+    Each round works per key, never per pair of files, and only on files that
+    are still undecided.  A file commits when it is the earliest of these for
+    each of its keys; every other file with one of these keys is then rejected,
+    and both leave the round's table, so a long chain of files that block each
+    other costs as much as its open part.  The earliest undecided file is
+    always decided, so the loop ends.  Decisions are written as they are made.
     """
     key = ["order_id", "order_item_id"]
-    contested = holdings.select("file_name").distinct().withColumn("_contested", F.lit(True))
-    state = cut_lineage(
-        candidates.join(contested, "file_name", "left").select(
-            "file_name", "first_offset",
-            F.when(F.col("_contested").isNull(), F.lit(True)).alias("committed")))
-    undecided = state.where(F.col("committed").isNull()).count()
-    while undecided:
-        held = holdings.join(state.select("file_name", "committed"), "file_name")
-        per_key = held.groupBy(*key).agg(
-            F.min(F.when(F.col("committed"), F.col("first_offset"))).alias("_c"),
-            F.min(F.when(F.col("committed").isNull(), F.col("first_offset"))).alias("_u"),
-        )
-        per_file = held.where(F.col("committed").isNull()).join(per_key, key).groupBy(
-            "file_name").agg(
-            F.max((F.col("_c") < F.col("first_offset")).cast("int")).alias("_blocked"),
-            F.min((F.col("_u") == F.col("first_offset")).cast("int")).alias("_first"),
-        )
-        state = cut_lineage(
-            state.join(per_file, "file_name", "left").select(
-                "file_name", "first_offset",
-                F.when(F.col("committed").isNotNull(), F.col("committed"))
-                .when(F.col("_blocked") == 1, F.lit(False))
-                .when(F.col("_first") == 1, F.lit(True))
-                .alias("committed")))
-        left = state.where(F.col("committed").isNull()).count()
-        if left >= undecided:
-            raise RuntimeError(f"{left} feed files cannot be ordered; their first offsets are not distinct")
-        undecided = left
-    return state.select("file_name", "committed")
+    spark = candidates.sparkSession
+    folder = f"{checkpoint_folder(spark)}/marketlens/{uuid.uuid4().hex}"
+    candidates.join(holdings.select("file_name").distinct(), "file_name", "left_anti").select(
+        "file_name", F.lit(True).alias("committed")).write.parquet(folder)
+    undecided, left = holdings, holdings.count()
+    while left:
+        earliest = undecided.groupBy(*key).agg(F.min("first_offset").alias("_earliest"))
+        held = cut_lineage(undecided.join(earliest, key))
+        is_earliest = F.col("first_offset") == F.col("_earliest")
+        ready = held.groupBy("first_offset").agg(F.bool_and(is_earliest).alias("_ready")).where("_ready").select(
+            F.col("first_offset").alias("_earliest"), "_ready")
+        # True for a file that commits, false for one that such a file blocks, else NULL.
+        decided = cut_lineage(held.join(ready, "_earliest", "left").groupBy("file_name").agg(
+            F.max(F.when(F.col("_ready"), is_earliest)).alias("committed")))
+        decided.where("committed is not null").write.mode("append").parquet(folder)
+        undecided = cut_lineage(undecided.join(decided.where("committed is null"), "file_name", "left_semi"))
+        before, left = left, undecided.count()
+        if left == before:
+            raise RuntimeError(f"feed files with {left} keys cannot be ordered; their first offsets are not distinct")
+    return spark.read.parquet(folder)
 
 
 def append_feed_batches(spark: SparkSession, feed: DataFrame, database: str,
