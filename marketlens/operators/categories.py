@@ -1,15 +1,18 @@
 """Category lists and the category tree.
 
 The tree is an edge table (category, parent_category).  Paths from the roots
-are expanded with a recursive CTE, Spark's own fixed-point iteration, with a
-depth bound and a visited-node check so that cycles terminate.
+are expanded one level at a time, and each level is written before the next
+one starts, so neither their number nor their depth has a limit of its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.plans.warehouse import checkpoint_folder, cut_lineage
 from marketlens.schema import MONEY_TOTAL
 from marketlens.sources.extracts import distinct_rows
 
@@ -33,28 +36,28 @@ FROM products
 """
 
 
-_HIERARCHY = """
-WITH RECURSIVE tree (category, parent_category, root, depth, nodes) AS (
-  SELECT category, parent_category, category, 0, array(category)
-  FROM {edges} WHERE parent_category IS NULL
-  UNION ALL
-  SELECT e.category, e.parent_category, t.root, t.depth + 1, concat(t.nodes, array(e.category))
-  FROM tree t JOIN {edges} e ON e.parent_category = t.category
-  WHERE t.depth < {max_depth} AND NOT array_contains(t.nodes, e.category)
-)
-SELECT category, parent_category, root, CAST(depth AS INT) AS depth, nodes FROM tree
-"""
-
-
 def category_paths(spark: SparkSession, edges: DataFrame, max_depth: int = 20) -> DataFrame:
     """Every root-to-node path: ``category, parent_category, root, depth, nodes``.
 
     Edges are compared exactly and de-duplicated.  A path never revisits a
     node and stops at ``max_depth``; nodes only on cycles or under a parent
-    that is never reached do not appear.
+    that is never reached do not appear.  Paths are written when this is called.
     """
-    e = distinct_rows(edges, "category_edges")
-    return spark.sql(_HIERARCHY.format(edges="{edges}", max_depth=int(max_depth)), edges=e)
+    edges = cut_lineage(distinct_rows(edges, "category_edges").select("category", "parent_category"))
+    folder = f"{checkpoint_folder(spark)}/marketlens/{uuid.uuid4().hex}"
+    level = edges.where("parent_category is null").select(
+        "category", "parent_category", F.col("category").alias("root"), F.lit(0).alias("depth"),
+        F.array("category").alias("nodes"))
+    for depth in range(max_depth + 1):
+        level.write.parquet(f"{folder}/level={depth}")
+        reached = spark.read.parquet(f"{folder}/level={depth}")
+        if reached.isEmpty():
+            break
+        above = reached.select(F.col("category").alias("parent_category"), "root", "depth", "nodes")
+        level = edges.join(above, "parent_category").where(~F.array_contains("nodes", F.col("category"))).select(
+            "category", "parent_category", "root", (F.col("depth") + 1).alias("depth"),
+            F.concat("nodes", F.array("category")).alias("nodes"))
+    return spark.read.parquet(folder).drop("level")
 
 
 def category_hierarchy(spark: SparkSession, edges: DataFrame, max_depth: int = 20) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import week_monday, week_sunday
-from marketlens.operators import cleaning, customers, products, quality, sales
+from marketlens.operators import categories, cleaning, customers, products, quality, sales
 from marketlens.schema import (
     CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, PRODUCTS, SELLERS,
 )
@@ -267,3 +267,22 @@ def test_pairs_of_an_order_cut_into_chunks(spark, monkeypatch):
     monkeypatch.setattr(products, "CHUNK_PRODUCTS", 7)
     assert sorted(map(tuple, products.product_pair_counts(items).collect())) == whole
     assert len(whole) == 40 * 39 // 2 and whole[0] == ("p00", "p01", 5, 2)
+
+
+def test_category_tree_with_over_a_million_paths(spark):
+    # Seven layers of eleven categories, each of which lies under all of the layer above.
+    layers = [[f"{layer}-{i}" for i in range(11 if layer < 6 else 1)] for layer in range(7)]
+    edges = [(c, None) for c in layers[0]]
+    edges += [(c, above) for upper, lower in zip(layers, layers[1:]) for c in lower for above in upper]
+    paths = categories.category_hierarchy(spark, spark.createDataFrame(edges, "category string, parent_category string"))
+    counts = {r["depth"]: r["count"] for r in paths.groupBy("depth").count().collect()}
+    assert counts == {d: 11 ** (d + 1) for d in range(6)} | {6: 11 ** 6}
+    assert paths.schema["depth"].dataType.simpleString() == "int"
+
+
+def test_category_paths_end_at_the_depth_limit(spark):
+    chain = spark.createDataFrame([("0", None)] + [(str(i + 1), str(i)) for i in range(9)] + [("0", "9")],
+                                  "category string, parent_category string")
+    assert categories.category_hierarchy(spark, chain, max_depth=4).count() == 5
+    assert categories.category_hierarchy(spark, chain).count() == 10
+    assert categories.category_hierarchy(spark, chain.limit(0)).count() == 0
