@@ -126,9 +126,7 @@ def sales_calendar_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     that lies in the previous month or year, which a roll-up cannot express.
     Payments of orders without a purchase time count only in the total.
     """
-    # The extra row without revenue keeps the total when there are no payments.
-    daily = _daily_revenue(orders, payments).select("day", "revenue").union(
-        orders.sparkSession.range(1).select(F.lit(None).cast("date"), F.lit(None).cast(MONEY_TOTAL)))
+    daily = _daily_revenue(orders, payments).select("day", "revenue")
     day = F.col("day")
     starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "month": F.trunc(day, "month"),
               "total": F.lit(None).cast("date")}
@@ -154,7 +152,7 @@ UNION ALL
 SELECT 'month', CAST(date_trunc('month', day) AS DATE), CAST(sum(payment_value) AS DECIMAL(38,2))
 FROM shop_d WHERE day IS NOT NULL GROUP BY 2
 UNION ALL
-SELECT 'total', CAST(NULL AS DATE), CAST(sum(payment_value) AS DECIMAL(38,2)) FROM shop_d
+SELECT 'total', CAST(NULL AS DATE), CAST(sum(payment_value) AS DECIMAL(38,2)) FROM shop_d HAVING count(*) > 0
 """
 
 
