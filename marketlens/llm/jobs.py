@@ -63,9 +63,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-likelihood of every document under a model trained on all of them."""
     documents = _table(spark, root, "documents")
     counts = language_model.word_counts(documents)
-    vocabulary = language_model.build_vocabulary(documents, counts)
-    network = language_model.fit_network(documents, vocabulary)
-    return language_model.score_documents(documents, network, vocabulary, counts).withColumn(
+    vocabulary = language_model.build_vocabulary(counts)
+    encoded = language_model.encode_documents(documents, vocabulary)
+    network = language_model.fit_network(encoded)
+    return language_model.score_documents(encoded, network, vocabulary, counts).withColumn(
         "per_token", F.try_divide("log_likelihood", "n_tokens"))
 
 

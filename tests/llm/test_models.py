@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,14 +71,39 @@ def test_language_model_prefers_text_to_shuffled_words(spark):
     rng = np.random.default_rng(0)
     line = "the cat sat on the mat and the dog ran to the door of the old house".split()
     documents = spark.createDataFrame([(i, " ".join(line * 20)) for i in range(800)], "doc_id long, text string")
-    vocabulary = language_model.build_vocabulary(documents)
-    network = language_model.fit_network(documents, vocabulary)
+    counts = language_model.word_counts(documents)
+    vocabulary = language_model.build_vocabulary(counts)
+    network = language_model.fit_network(language_model.encode_documents(documents, vocabulary))
     shuffled = " ".join(rng.permutation(line * 20))
     probes = spark.createDataFrame([(0, " ".join(line * 3)), (1, shuffled), (2, None), (3, "")], "doc_id long, text string")
-    rows = {r["doc_id"]: r["s"] for r in probes.select(
-        "doc_id", language_model.likelihood(probes, network, vocabulary, F.col("text")).alias("s")).collect()}
+    rows = {r["doc_id"]: r for r in language_model.score_documents(
+        language_model.encode_documents(probes, vocabulary), network, vocabulary, counts).collect()}
     assert rows[0]["log_likelihood"] / rows[0]["n_tokens"] > rows[1]["log_likelihood"] / rows[1]["n_tokens"] + 1
-    assert rows[2] == rows[3] and rows[2]["n_tokens"] == 0 == rows[2]["log_likelihood"]
+    assert rows[2][1:] == rows[3][1:] == (0, 0.0)
+
+
+def test_scores_match_a_plain_softmax(spark):
+    rng = np.random.default_rng(1)
+    network = language_model.new_network(3) * 5
+    texts = [bytes(rng.integers(1, language_model.TOKENS, n).tolist()) for n in (0, 1, 7, 3000)]
+    sizes = rng.random(language_model.TOKENS)
+    found = language_model.token_scores(pd.Series(texts), network, sizes)
+    first, bias, groups, group_bias, members, member_bias = (a.astype(float) for a in language_model._unpack(network))
+
+    def softmax(logits):
+        return np.exp(logits) / np.exp(logits).sum()
+
+    for text, score in zip(texts[:3], found["log_likelihood"], strict=False):
+        padded, total = [0, 0, *text, 0, 0], 0.0
+        for i in range(2, len(text) + 2):
+            near = [padded[i - 2], padded[i - 1], padded[i + 1], padded[i + 2]]
+            hidden = np.maximum(bias[0] + sum(first[k * language_model.TOKENS + t] for k, t in enumerate(near)), 0)
+            every = [p * q for g, p in enumerate(softmax(hidden @ groups + group_bias[0])) for q in softmax(
+                hidden @ members[g] + member_bias[0].reshape(language_model.GROUPS, -1)[g])]
+            assert sum(every) == pytest.approx(1)
+            total += np.log(every[padded[i]]) - sizes[padded[i]]
+        assert score == pytest.approx(total, rel=1e-4)
+    assert found["n_tokens"].tolist() == [0, 1, 7, 3000]
 
 
 def test_every_word_is_predicted_in_one_round():
@@ -87,18 +113,22 @@ def test_every_word_is_predicted_in_one_round():
     assert sorted(targets) == np.flatnonzero(tokens).tolist()
 
 
-def test_every_word_has_its_own_probability(spark):
+@pytest.mark.parametrize("known", [200_000, 300])
+def test_every_word_has_its_own_probability(spark, monkeypatch, known):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", known)
     # Made-up words, far more than the network has tokens, of which many share an ending.
     lines = [" ".join(f"w{i * j % 1009}ing" for j in range(1, 30)) + " common\u2003running" * 3 for i in range(1, 60)]
     documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     counts = language_model.word_counts(documents)
-    vocabulary = language_model.build_vocabulary(documents, counts)
+    vocabulary = language_model.build_vocabulary(counts)
     network = language_model.new_network()
     seen = {r["word"]: r["count"] for r in counts.collect()}
-    rare = sorted((w for w in seen if w not in vocabulary.words), key=lambda w: (seen[w], w))
+    own = set(list(vocabulary.places)[:language_model.WORDS])
+    rare = sorted((w for w in seen if w not in own), key=lambda w: (seen[w], w))
     probes = spark.createDataFrame([(0, rare[0]), (1, rare[-1]), (2, "nonsensing"), (3, None), (3, ""), (4, "common")],
                                    "doc_id long, text string")
-    rows = [tuple(r) for r in language_model.score_documents(probes, network, vocabulary, counts).collect()]
+    rows = [tuple(r) for r in language_model.score_documents(
+        language_model.encode_documents(probes, vocabulary), network, vocabulary, counts).collect()]
     score = {i: s for i, _, s in rows}
     assert len(rows) == 6 and sorted(n for _, n, _ in rows) == [0, 0, 1, 1, 1, 1] and score[3] == 0
     assert score[1] - score[0] == pytest.approx(np.log(seen[rare[-1]] / seen[rare[0]])) and score[1] > score[2]
