@@ -26,7 +26,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.plans.warehouse import cut_lineage
@@ -88,13 +88,19 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     def most(counts: DataFrame, n: int) -> list[tuple[str, int]]:
         return [tuple(r) for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
 
-    known = most(counts, KNOWN_WORDS)
+    first = most(counts, WORDS)
+    own = [w for w, _ in first]
+    others = counts.where(~F.col("word").isin(own))
+    # All words used more often than some number, so that no more than these reach the driver.
+    up_to = Window.orderBy(F.desc("count"))
+    least = (others.groupBy("count").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(up_to))
+             .where(F.col("words") <= KNOWN_WORDS).agg(F.min("count")).first()[0])
+    known = first + sorted(map(tuple, others.where(F.col("count") >= least).collect() if least else []))
     common = most(counts.groupBy(ending.alias("word")).agg(F.sum("count").alias("count")), ENDINGS)
     endings = {e: 2 + WORDS + i for i, (e, _) in enumerate(common)}
-    own = [w for w, _ in known[:WORDS]]
     shared = F.when(ending.isin(list(endings)), ending)
     sizes = np.zeros(TOKENS)
-    for r in (counts.where(~F.col("word").isin(own)).groupBy(shared.alias("ending"))
+    for r in (others.groupBy(shared.alias("ending"))
               .agg(F.sum("count").alias("count")).collect()):
         sizes[endings.get(r["ending"], 1)] = np.log(r["count"] + 1)
     tokens = [2 + i if i < WORDS else endings.get(w[-2:], 1) for i, (w, _) in enumerate(known)]
