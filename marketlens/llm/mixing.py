@@ -157,7 +157,10 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
 
 def mixed_corpus(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
                  block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """``documents`` in the order of the mix."""
+    """``documents`` in the order of the mix, which ``position`` keeps when they are written and read again.
+
+    A column of that name that ``documents`` already has is replaced.
+    """
     mixed = mix_sources(documents, weights, block_documents)
     return (mixed.repartitionByRange("position").sortWithinPartitions("position")
-            .select("document.*"))
+            .select(*(F.col("document")[c].alias(c) for c in documents.columns if c != "position"), "position"))

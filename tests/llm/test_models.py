@@ -206,14 +206,27 @@ def test_mix_places_every_document_once(spark):
     assert max(Counter((r["source"], r["block"]) for r in rows).values()) == 4
     slots = sorted({(r["slot"], r["source"] or "") for r in rows})
     assert [s for s, _ in slots] == list(range(len(slots)))
-    assert mixing.mixed_corpus(documents.limit(0)).columns == documents.columns
+    assert mixing.mixed_corpus(documents.limit(0)).columns == [*documents.columns, "position"]
+
+
+def test_order_of_the_mix_survives_writing(spark, tmp_path):
+    rows = [(i, "a" if i % 4 else "b") for i in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    mixing.mixed_corpus(documents, {"a": 0.5, "b": 0.5}).write.parquet(str(tmp_path / "corpus"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "corpus").glob("*.parquet"))) > 3
+    sources = [r["source"] for r in spark.read.parquet(str(tmp_path / "corpus")).orderBy("position").collect()]
+    # Half of any stretch while both sources last, then the larger one alone.
+    shares = [sources[i:i + 200].count("b") for i in range(0, 2000, 200)]
+    assert len(sources) == 4000 and all(84 <= n <= 116 for n in shares[:9]) and set(sources[2100:]) == {"a"}
 
 
 def test_pipeline_keeps_columns_and_drops_what_it_should(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     documents = spark.read.parquet(f"{root}/documents.parquet")
     corpus = corpus_pipeline.run(spark, root)
-    assert corpus.columns == documents.columns
+    assert corpus.columns == [*documents.columns, "position"]
     kept = corpus.count()
     assert documents.count() / 2 < kept < documents.count() and corpus.select("doc_id").distinct().count() == kept
 
@@ -225,5 +238,6 @@ def test_stages_stand_odd_rows(spark, data_dir, stage):
     rows = [(None, None, None, None, None, 1.0, "x"), (1, "", None, None, 0, 1.0, "x"), (1, "", None, None, 0, 1.0, "x"),
             (2, "word " * 50_000, "en", "s", 9, 1.0, "x")]
     odd = spark.createDataFrame(rows, schema)
-    assert stage(spark, odd, root).columns == odd.columns
+    added = ["position"] if stage is corpus_pipeline.mix_sources else []
+    assert stage(spark, odd, root).columns == odd.columns + added
     assert stage(spark, odd.limit(0), root).count() == 0
