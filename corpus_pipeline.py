@@ -39,7 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order in which small and large sources alternate by weight."""
+    """All documents, with their ``position`` in an order in which small and large sources alternate by weight."""
     return mixing.mixed_corpus(docs)
 
 
