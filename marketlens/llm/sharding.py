@@ -36,7 +36,10 @@ def shard_of(doc_id: Column, shards: int, seed: int = 0) -> Column:
 
 def write_shards(documents: DataFrame, folder: str, shards: int = 16, seed: int = 0,
                  bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Write ``documents`` to a new ``folder``, one sub-folder for each shard, and return what it holds.
+    """Write ``documents`` to a new ``folder``, in shuffled order, and return what it holds.
+
+    Files keep the buckets of a shard together, so reading one shard, as in
+    ``where("shard = 3")``, skips nearly all others.
 
     The result has ``document`` (all columns), ``shard`` and ``slot``, which
     counts the documents of a shard from 0 in shuffled order.  Every row is
@@ -62,10 +65,9 @@ def write_shards(documents: DataFrame, folder: str, shards: int = 16, seed: int
         places = pa.array(np.arange(len(bucket)), pa.int64())
         return bucket.take(order).set_column(bucket.schema.get_field_index("place"), "place", places)
 
-    (scattered.groupBy("shard", "bucket").applyInArrow(shuffle, scattered.schema)
-     .sortWithinPartitions("shard", "bucket", "place")
-     .write.partitionBy("shard").parquet(folder))
-    written = spark.read.schema(scattered.schema).parquet(folder)
+    # Written as the buckets come: a sort after the Python step would contend with the one before it for memory.
+    scattered.groupBy("shard", "bucket").applyInArrow(shuffle, scattered.schema).write.parquet(folder)
+    written = spark.read.parquet(folder)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # Written first, so that Spark knows that it is small and leaves the documents where they are.
     starts = cut_lineage(written.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
