@@ -25,12 +25,9 @@ MAIN = "main"
 
 
 def _features(block: Block) -> list[str]:
-    tags = [name for name, _ in block.path]
-    words = {w for _, names in block.path for w in names}
     length = int(np.log2(len(block.text)))
     ends = block.text[-1] in ".!?\"'”»"
-    return ["block", *{f"in:{t}" for t in tags}, *{f"named:{w}" for w in words},
-            f"own:{tags[-1] if tags else ''}", f"linked:{round(block.linked, 1)}",
+    return ["block", *sorted(block.element.marks), f"own:{block.element.block}", f"linked:{round(block.linked, 1)}",
             f"length:{min(length, 9)}", f"ends:{ends}:{length > 5}", f"rights:{block.text[0] == '©'}"]
 
 
@@ -82,29 +79,51 @@ def sample_pages(n: int = 240, seed: int = 11) -> list[tuple[str, str]]:
         ("div", ["comments", "comment-list", "reader-comments", "comment", "responses"], lambda: line() + line()),
         ("section", ["comments", "comment", "discussion"], lambda: f"<h2>{words(1, 3)}</h2>" + line() + line()),
         ("ol", ["comments", "commentlist"], lambda: f"<li>{line()}</li><li>{line()}</li>"),
+        ("div", ["comments", "responses"], lambda: f"<article class='comment'><header>{words(1, 3)}</header>{line()}</article>"),
         ("div", ["related", "share", "social", "subscribe", "recommended"], links),
     ]
-    holders = [("article", ""), ("article", ""), ("main", ""), ("div", "content"), ("div", "article-body"),
-               ("div", "post"), ("div", "entry-content"), ("section", "story"), ("div", "main-text")]
+    # An article's own header is main text.
+    inner = [(tag, names, content) for tag, names, content in others if "header" not in (tag, *names)]
+    holders = [("article", ""), ("article", ""), ("main", ""), ("main", ""), ("div", "content"), ("div", "article-body"),
+               ("div", "post"), ("div", "entry-content"), ("section", "story"), ("div", "main-text"), ("", ""), ("", "")]
 
-    def other() -> str:
-        tag, names, content = rng.choice(others)
+    def other(parts: Sequence[tuple] = others) -> str:
+        tag, names, content = rng.choice(parts)
         name = rng.choice(names)
         return f"<{tag}{rng.choice([' class', ' id']) + f'="{name}"' if name else ''}>{content()}</{tag}>"
 
+    def title(text: str, main: list[str]) -> str:
+        """A heading, often with a line on the author, at times in a header of its own."""
+        main.append(text)
+        heading = f"<h1>{text}</h1>"
+        if rng.random() < 0.5:
+            author, date = words(1, 3), rng.choice(["", f" {rng.randint(1, 28)} {words(1, 1)} 2021"])
+            main.append(f"{author}{date}")
+            name = rng.choice(["", "", " class='byline'", " class='author'", " class='meta'", " class='entry-meta'"])
+            heading += f"<{(tag := rng.choice(['p', 'p', 'div', 'address']))}{name}>" \
+                       f"{rng.choice([author, f'<a href=/x>{author}</a>'])}{date}</{tag}>"
+        if rng.random() < 0.5:
+            tag, name = rng.choice([("header", ""), ("header", ""), ("header", "entry-header"), ("header", "article-header"),
+                                    ("div", "entry-header"), ("div", "post-header")])
+            heading = f"<{tag} class='{name}'>{heading}</{tag}>"
+        return heading
+
     pages = []
     for _ in range(n):
-        main, body = [], ""
-        for i in range(rng.randint(1, 9)):
+        main: list[str] = []
+        tag, name = rng.choice(holders)
+        body = title(words(1, 12), main) if tag and rng.random() < 0.8 else ""
+        for _ in range(rng.randint(1, 8)):
             text = words(1, 60) + rng.choice([".", ".", "", "!"])
-            tag = "h1" if i == 0 and rng.random() < 0.8 else rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "td", "pre", "div"])
+            part = rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "td", "pre", "div"])
             main.append(text)
-            body += f"<{tag}>{text}</{tag}>" + (other() if rng.random() < 0.12 else "")
-        tag, name = rng.choice(holders)
+            body += f"<{part}>{f'<a href=/x>{text}</a>' if rng.random() < 0.1 else text}</{part}>"
+            body += other(inner) if rng.random() < 0.12 else ""
         if rng.random() < 0.2:
             body = f"<div class='{rng.choice(['wrap', 'inner', 'row'])}'>{body}</div>"
         before, after = ("".join(other() for _ in range(rng.randint(0, 4))) for _ in range(2))
-        pages.append((f"<html><body>{before}<{tag} class='{name}'>{body}</{tag}>{after}</body></html>", "\n".join(main)))
+        held = f"<{tag} class='{name}'>{body}</{tag}>" if tag else body
+        pages.append((f"<html><body>{before}{held}{after}</body></html>", "\n".join(main)))
     return pages
 
 

@@ -1,6 +1,7 @@
 """Classifiers, the language model, page extraction, mixing and the pipeline."""
 
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -136,6 +137,40 @@ def test_every_word_has_its_own_probability(spark, monkeypatch, known):
     assert sum(seen[w] for w in rare) + 1 == pytest.approx(np.exp(vocabulary.sizes[vocabulary.endings["ng"]]))
 
 
+# Pages as they are often written; their texts are made up for this test.
+PAGES = [
+    ("<nav><ul><li><a href=/>Home</a></li></ul></nav><main><h1>Tides</h1><p>The sea rose.</p>"
+     "<p><a href=/r>Read the whole report on the harbour</a></p><p>It fell again.</p></main><footer>All rights reserved</footer>",
+     "Tides\nThe sea rose.\nRead the whole report on the harbour\nIt fell again."),
+    ("<header class='site-header'><p>Daily News</p></header><article><header><h1>Tides</h1>"
+     "<p class='byline'>By <a href=/j>Jane Roe</a></p></header><p>The sea rose.</p></article>"
+     "<div id='comments'><p>I saw it too!</p></div>", "Tides\nBy Jane Roe\nThe sea rose."),
+    ("<html><body><p>The sea rose, and nobody knew why.</p><p>It fell again.</p></body></html>",
+     "The sea rose, and nobody knew why.\nIt fell again."),
+    ("<article><p>The sea rose.</p><p>It fell <!-- cut off", "The sea rose.\nIt fell"),
+    ("<article><p>The sea rose.</p><p>It fell <a href='x", "The sea rose.\nIt fell"),
+    ("<article><p>Is 3 < 4?</p></article><script>let a = '<p>no</p>'", "Is 3 < 4?"),
+]
+
+
+def test_main_text_of_handwritten_pages():
+    model = main_text.default_model()
+    assert [main_text.main_text(page, model) for page, _ in PAGES] == [text for _, text in PAGES]
+
+
+@pytest.mark.parametrize("part", ["<div ", "<div>x", "<b>x", "<a '", "<svg ", "<div><p>x</span>", "<!-- ", "<li>x<ul>"])
+def test_broken_pages_take_linear_time(part):
+    started = time.monotonic()
+    blocks = leaf_blocks(part * 40_000)
+    assert time.monotonic() - started < 10
+    assert "".join(b.text for b in blocks).count("x") == 40_000 * part.count("x")
+
+
+def test_main_text_of_no_pages(spark):
+    none = spark.createDataFrame([], "html string, text long")
+    assert none.select(main_text.extracted_text(spark, none["html"])).collect() == []
+
+
 def test_main_text_of_held_out_layouts_and_broken_pages():
     model = main_text.default_model()
     pages = main_text.sample_pages(100, seed=5)
