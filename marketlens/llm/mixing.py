@@ -140,14 +140,14 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
         F.struct(*documents.columns).alias("document"), F.col("source"),
         F.xxhash64("doc_id", F.lit("mix")).alias("_order"))
     ranked = assign_surrogate_ids(shuffled, "rank", ["source", "_order"])
-    sizes = {r["source"]: (r["first"], r["n"]) for r in
-             ranked.groupBy("source").agg(F.min("rank").alias("first"), F.count("*").alias("n")).collect()}
+    # Written first, so that Spark knows the sizes of these tables and broadcasts them only if they are small.
+    sources = cut_lineage(ranked.groupBy(F.col("source").alias("name")).agg(
+        F.min("rank").alias("first_rank"), F.count("*").alias("n")))
+    sizes = {r["name"]: (r["first_rank"], r["n"]) for r in sources.collect()}
     weights = weights or tempered_weights({s: n for s, (_, n) in sizes.items()})
-    firsts = spark.createDataFrame([(s, first) for s, (first, _) in sizes.items()], "name string, first_rank long")
-    # Written first, so that Spark knows its size and broadcasts it only if it is small.
     slots = cut_lineage(block_slots(spark, sizes, weights, block_documents))
     within = (F.col("rank") - F.col("first_rank")) % block_documents
-    return (ranked.join(F.broadcast(firsts), F.col("source").eqNullSafe(F.col("name")))
+    return (ranked.join(sources, F.col("source").eqNullSafe(F.col("name")))
             .withColumn("block", F.floor((F.col("rank") - F.col("first_rank")) / block_documents))
             .withColumn("within", within).withColumn("block_rank", F.col("rank") - F.col("within"))
             .join(slots, "block_rank")
