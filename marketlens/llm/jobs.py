@@ -11,7 +11,7 @@ from marketlens.llm import (
     decontamination, embeddings, language_model, lexical_search, main_text, mixing, pii, quality, secret_scan,
     sharding, simhash, toxicity,
 )
-from marketlens.llm.labelled import fold
+from marketlens.llm.labelled import in_fold
 from marketlens.plans.warehouse import checkpoint_folder
 
 #: A document counts as of the predicted class from this score on.
@@ -37,7 +37,7 @@ def _count(spans: Column, kind: str) -> Column:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a quarter of the labels is held out for evaluation."""
-    documents, held_out = _table(spark, root, "documents"), fold(F.col("doc_id"), 4) == 2
+    documents, held_out = _table(spark, root, "documents"), in_fold(F.col("doc_id"), 4, 2)
     model = quality.fit_quality(documents, _table(spark, root, "labels"), ~held_out)
     return (documents.select("doc_id", held_out.alias("held_out"),
                              quality.quality_score(spark, model, F.col("text")).alias("score"))
@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out for evaluation."""
-    documents, held_out = _table(spark, root, "documents"), fold(F.col("doc_id"), 3) == 1
+    documents, held_out = _table(spark, root, "documents"), in_fold(F.col("doc_id"), 3, 1)
     model = toxicity.fit_toxicity(documents, _table(spark, root, "labels"), ~held_out)
     return (documents.select("doc_id", held_out.alias("held_out"),
                              toxicity.toxicity_score(spark, model, F.col("text")).alias("score"))

@@ -11,6 +11,11 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def in_fold(doc_id: Column, folds: int, chosen: int) -> Column:
+    """Whether a document is in fold ``chosen``; one without an id is in none."""
+    return fold(doc_id, folds).eqNullSafe(chosen)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable: Column,
                    max_rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` labelled documents for which ``usable`` holds.

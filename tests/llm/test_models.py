@@ -2,6 +2,7 @@
 
 import os
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import corpus_pipeline
 from marketlens.llm import jobs, language_model, main_text, mixing, quality, toxicity
 from marketlens.llm.boosting import fit_trees
 from marketlens.llm.html_blocks import leaf_blocks
+from marketlens.llm.labelled import in_fold
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +22,12 @@ def tables(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+def test_documents_without_id_are_in_no_fold(spark):
+    rows = spark.createDataFrame([(None,), *((i,) for i in range(40))], "doc_id long")
+    found = {r[0]: r[1] for r in rows.select("doc_id", in_fold(F.col("doc_id"), 4, 2)).collect()}
+    assert found == {None: False} | {i: zlib.crc32(str(i).encode()) % 4 == 2 for i in range(40)}
+
+
 @pytest.mark.parametrize("job, label", [(jobs.quality_scores, "quality"), (jobs.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, tables, job, label):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
