@@ -19,7 +19,7 @@ from marketlens.operators import cleaning, customers, products, quality, sales
 from marketlens.operators import categories
 from marketlens.operators.audit import audit_counts
 from marketlens.operators.quality import ITEM_COLUMNS, ORDER_COLUMNS
-from marketlens.plans.warehouse import cut_lineage, replace_table, save_table, table_name
+from marketlens.plans.warehouse import cut_lineage, fresh_database, replace_table, save_table, table_name
 
 
 def audit_data_quality(spark: SparkSession, tables: dict[str, DataFrame],
@@ -204,15 +204,46 @@ def write_tables(frames: dict[str, DataFrame], database: str, parallel: int = 4)
                              frames.items()))
 
 
+#: What the reports read of the extracts that they join and group by order.
+BY_ORDER = {
+    "customer_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                        "order_delivered_customer_date", "order_estimated_delivery_date"],
+    "order_items": ITEM_COLUMNS,
+    "order_payments": ["order_id", "payment_sequential", "payment_value"],
+}
+
+
+def _clustered_by_order(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> dict[str, DataFrame]:
+    """``tables`` with orders, lines and payments read from copies in ``database``, bucketed by order_id.
+
+    Each of the three is shuffled once, here.  What reads the copies drops
+    repeated rows, joins and groups by order without another exchange.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(table: str) -> DataFrame:
+        rows = tables[table].select(*BY_ORDER[table]).repartition(n, "order_id").distinct()
+        return spark.table(save_table(rows, database, table, bucket_by=(n, "order_id"), compression="zstd"))
+
+    with ThreadPoolExecutor(max_workers=len(BY_ORDER)) as pool:
+        return tables | dict(zip(BY_ORDER, pool.map(write, BY_ORDER), strict=True))
+
+
 def publish_analytics_reports(spark: SparkSession, tables: dict[str, DataFrame],
                               database: str, parallel: int = 8) -> DataFrame:
     """Write each report as a table named after it, replacing an earlier run's.
 
-    Several reports are written at a time.  Returns ``report, rows`` with the
-    row count of each written table.
+    Most reports join or group by order, so they share copies of the extracts
+    that are laid out for it; these are dropped at the end.  Several reports
+    are written at a time.  Returns ``report, rows`` with the row count of
+    each written table.
     """
-    reports = analytics_reports(spark, tables)
-    written = write_tables(reports, database, parallel)
+    copies = fresh_database(spark, "by_order")
+    try:
+        reports = analytics_reports(spark, _clustered_by_order(spark, tables, copies))
+        written = write_tables(reports, database, parallel)
+    finally:
+        spark.sql(f"DROP DATABASE `{copies}` CASCADE")
     out = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
            .select(F.lit(report).alias("report"), "rows")
            for report, name in zip(reports, written)]

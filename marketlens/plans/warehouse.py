@@ -43,14 +43,14 @@ def table_name(database: str, table: str) -> str:
 
 
 def save_table(df: DataFrame, database: str, table: str, mode: str = "overwrite",
-               bucket_by: tuple[int, str] | None = None) -> str:
+               bucket_by: tuple[int, str] | None = None, **options: str) -> str:
     """Write ``df`` as managed table ``database.table`` and return its qualified name.
 
     ``bucket_by=(n, column)`` lays the table out in ``n`` hash buckets of
-    ``column``, sorted within each bucket.
+    ``column``, sorted within each bucket.  ``options`` go to the writer.
     """
     name = table_name(database, table)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**options)
     if bucket_by is not None:
         n, col = bucket_by
         writer = writer.bucketBy(n, col).sortBy(col)
@@ -73,11 +73,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     after a lost executor, read them instead of recomputing the plan.  A
     reliable ``checkpoint()`` does the same but stores uncompressed
     serialized rows; compressed Parquet costs less I/O on large inputs and is
-    read back column-pruned.
+    read back column-pruned.  Most of the bytes are hexadecimal ids, which
+    zstd halves and the default codec leaves as they are.
     """
     spark = df.sparkSession
     path = f"{checkpoint_folder(spark)}/marketlens/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 

@@ -122,6 +122,23 @@ def test_reports_are_replaced_on_rerun(spark, extracts, small_root):
     assert second == first
 
 
+def test_reports_by_order_share_one_shuffle(spark, extracts, monkeypatch):
+    plans, write = {}, pipelines.write_tables
+
+    def watched(frames, *args):
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in frames.items()})
+        return write(frames, *args)
+
+    monkeypatch.setattr(pipelines, "write_tables", watched)
+    db = fresh_database(spark, "test_shared")
+    before = {d.name for d in spark.catalog.listDatabases()}
+    pipelines.publish_analytics_reports(spark, extracts, db)
+    for name in ("payment_mismatch", "order_totals_joined", "late_deliveries"):
+        assert "Exchange hashpartitioning" not in plans[name], name
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+    assert len(spark.catalog.listTables(db)) == 24
+
+
 def test_typed_load_rejects_and_ids(spark, extracts, small_root):
     db = fresh_database(spark, "test_load")
     got = loading.load_typed_extracts(spark, extracts, db)
